@@ -25,6 +25,9 @@ WRITE_OPTIONS = {
     "nanValue": "NaN",
 }
 
+# The writer leaves NULL as an unquoted empty field and the empty string as
+# "". The reader's null marker is a lone NUL character, which unquoted empty
+# fields map to, so a quoted "" stays an empty string instead of turning NULL.
 READ_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
@@ -33,7 +36,7 @@ READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\u0000",
     "emptyValue": "",
     "nanValue": "NaN",
     "mode": "FAILFAST",
