@@ -40,3 +40,22 @@ def hour_of(ts: Column | str = "ts") -> Column:
 
 def day_of(ts: Column | str = "ts") -> Column:
     return _bucket(ts, "1 day")
+
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def ntz_to_instant(ts: Column | str) -> Column:
+    """Read a wall-clock TIMESTAMP_NTZ as a UTC instant (TIMESTAMP).
+
+    Event-time watermarks need TIMESTAMP. The conversion goes through
+    microseconds since the epoch, so it does not depend on the session time
+    zone and keeps the order of the values.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), _col(ts)))
+
+
+def instant_to_ntz(ts: Column | str) -> Column:
+    """Inverse of ``ntz_to_instant``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), _epoch_ntz())
