@@ -417,3 +417,19 @@ SELECT word, count(*) AS word_count FROM toks WHERE word <> '' GROUP BY word
 """
 
 TOP_WORDS_SQL = WORD_COUNTS_SQL + " ORDER BY word_count DESC, word LIMIT 10"
+
+
+# Learned fills ---------------------------------------------------------------------
+
+def rating_score_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted scores for unscored films and held-out test films."""
+    from cinestat.operators import models
+
+    return models.score_model(read_films(spark, tables_dir))
+
+
+def genre_tagger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted first genre tag for untagged films and held-out test films."""
+    from cinestat.operators import models
+
+    return models.genre_tagger(read_films(spark, tables_dir))
