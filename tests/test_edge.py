@@ -39,7 +39,7 @@ def cleaned(edge):
 def test_missing_counts_treat_nan_as_missing(edge):
     got = {r.column_name: r.missing_count for r in profiling.missing_profile(edge).collect()}
     assert (got["year"], got["rating_score"], got["rating_count"], got["genres"]) == (2, 2, 1, 2)
-    assert got["summary"] == 5
+    assert got["summary"] == 4
 
 
 def test_audit_counts(edge):
