@@ -37,7 +37,7 @@ def approx_quantiles(df: DataFrame, group: Iterable[str], value: str, qs: Iterab
 
 
 def nearest_rank(df: DataFrame, group: Iterable[str], value: str, q: float, name: str,
-                 accuracy: int = 100000) -> DataFrame:
+                 accuracy: int = 10000) -> DataFrame:
     """Exact nearest-rank ``q`` quantile of ``value`` per group (NULL/NaN skipped)."""
     group = list(group)
     slack = 2.0 / accuracy
