@@ -1,9 +1,12 @@
 """Operators over the request log of the visit counter.
 
 Redelivered copies repeat a request with every value equal, so one row per
-``visit_id`` is the request. De-duplication is a grouped aggregate keyed by
-``visit_id``: one shuffle, with no hot key, because a key only repeats for its
-few copies. Queries project their columns before it so the shuffle stays narrow.
+``visit_id`` is the request. Because copies are equal, de-duplication is a
+``distinct`` over the projected columns (visit_id among them): a hash aggregate
+with map-side combine, one shuffle, no sort and no per-column ``first()``.
+Copies of one request collapse in the task that reads them, so even a request
+delivered a million times costs one row per task. Queries project only the
+columns they need, which keeps that shuffle narrow.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ def dedup_requests(df: DataFrame, columns: Iterable[str] | None = None) -> DataF
     cols = list(columns) if columns is not None else df.columns
     if "visit_id" not in cols:
         cols = ["visit_id", *cols]
-    return df.select(*cols).dropDuplicates(["visit_id"])
+    return df.select(*cols).distinct()
 
 
 def requests_by_path_status(df: DataFrame) -> DataFrame:

@@ -433,3 +433,24 @@ def genre_tagger(spark: SparkSession, tables_dir: str) -> DataFrame:
     from cinestat.operators import models
 
     return models.genre_tagger(read_films(spark, tables_dir))
+
+EXPLODE_TAGS_SQL = """
+SELECT movie_id, title, rating_score, rating_count, unnest(string_split(genres, '/')) AS genre_single
+FROM films
+"""
+
+TOP_WORDS_PER_TAG_SQL = _CLEANED + r"""
+, pairs AS (SELECT unnest(string_split(genres, '/')) AS genre_single, summary FROM cleaned)
+, toks AS (
+  SELECT genre_single, unnest(regexp_split_to_array(summary,
+    '[\x{09}-\x{0D}\x{1C}-\x{1F}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+')) AS word
+  FROM pairs
+)
+, counts AS (SELECT genre_single, word, count(*) AS word_count FROM toks WHERE word <> '' GROUP BY 1, 2)
+, ranked AS (
+  SELECT genre_single, word, word_count,
+         CAST(row_number() OVER (PARTITION BY genre_single ORDER BY word_count DESC, word) AS INTEGER) AS word_rank
+  FROM counts
+)
+SELECT * FROM ranked WHERE word_rank <= 5
+"""

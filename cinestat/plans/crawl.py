@@ -74,6 +74,18 @@ def crawl_merge_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_crawl_into_catalogue(read_films(spark, tables_dir), typed, f"{out}/films")
 
 
+def crawl_merge_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalogue after upserting the latest crawl record that passed validation.
+
+    Quarantined crawl rows (a missing movie_id or any invalid field) take no
+    part, so a film whose newest crawl was malformed keeps its newest valid
+    crawl, or its catalogue rows if it has none.
+    """
+    work = new_work_dir(spark, "catalogue-merged-valid")
+    typed, quarantined = load_crawl_drops(read_crawl_rows(spark, tables_dir), f"{work}/load")
+    return merge_crawl_into_catalogue(read_films(spark, tables_dir), typed, f"{work}/films", quarantined)
+
+
 def crawl_batch_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.batch_profile(read_crawl_rows(spark, tables_dir))
 
@@ -142,6 +154,18 @@ WITH b AS (
 SELECT * FROM b WHERE len(bad_columns) > 0
 """
 
+CRAWL_MERGE_VALID_SQL = f"""
+WITH typed AS ({CRAWL_TYPED_LOAD_SQL}),
+bad AS ({CRAWL_QUARANTINE_SQL}),
+latest AS (
+  SELECT * FROM typed WHERE movie_id IS NOT NULL AND line_id NOT IN (SELECT line_id FROM bad)
+  QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY crawled_at DESC, line_id DESC) = 1
+)
+SELECT {', '.join(FILM_COLUMNS)} FROM films WHERE movie_id NOT IN (SELECT movie_id FROM latest)
+UNION ALL
+SELECT {', '.join(FILM_COLUMNS)} FROM latest
+"""
+
 CRAWL_BATCH_PROFILE_SQL = "\nUNION ALL\n".join(
     f"""SELECT batch_id, '{c}' AS column_name, count(*) AS rows,
        count(*) FILTER (WHERE NOT {_present(c)}) AS missing_count,
