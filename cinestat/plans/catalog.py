@@ -196,7 +196,7 @@ def approx_median_rating_by_tag(spark: SparkSession, tables_dir: str, accuracy:
                     F.col("_q")[1].alias("p90_score")))
 
 
-# Reference SQL (DuckDB dialect) over a view ``films`` ------------------------------
+# Expected results as SQL (DuckDB dialect) over a view ``films`` ------------------------------
 
 _CLEANED = """
 WITH kept AS (

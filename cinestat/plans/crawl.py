@@ -90,7 +90,7 @@ def crawl_batch_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.batch_profile(read_crawl_rows(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect) over a view ``film_crawl_rows`` --------------------
+# Expected results as SQL (DuckDB dialect) over a view ``film_crawl_rows`` --------------------
 
 _TOKEN_LIST = ", ".join("'" + t.replace("'", "''") + "'" for t in [
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",

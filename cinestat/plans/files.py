@@ -65,7 +65,7 @@ def summary_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_count_job(spark, f"{work}/films", f"{work}/top_words")
 
 
-# Reference SQL (DuckDB dialect): what the read-back rows must equal ----------------
+# Expected results as SQL (DuckDB dialect): what the read-back rows must equal ----------------
 
 CSV_TYPED_SCAN_SQL = "SELECT * FROM films"
 

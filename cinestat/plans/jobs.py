@@ -100,7 +100,7 @@ def catalog_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return combined_job(read_films(spark, tables_dir), new_work_dir(spark, "report"))
 
 
-# Reference SQL (DuckDB dialect) ------------------------------------------------------
+# Expected results as SQL (DuckDB dialect) ------------------------------------------------------
 
 CLEAN_FILMS_SQL = _catalog_sql._CLEANED + "\nSELECT * FROM cleaned"
 

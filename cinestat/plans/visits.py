@@ -53,7 +53,7 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.late_arrival_profile(read_visits(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect) over a view ``visits`` -----------------------------
+# Expected results as SQL (DuckDB dialect) over a view ``visits`` -----------------------------
 
 _REQUESTS = """
 WITH req AS (
