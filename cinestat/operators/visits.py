@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinestat.functions.stats import exact_mean
-from cinestat.functions.web import base_path, counted_visit, day_of, hour_of, minute_of
+from cinestat.functions.web import COUNT_PATH, base_path, counted_visit, day_of, hour_of, minute_of
 from cinestat.operators.quantiles import approx_quantiles, nearest_rank
 from cinestat.operators.ranking import top_n
 
@@ -62,18 +62,25 @@ def failure_minutes(df: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("failed_calls")))
 
 
-def outages_from_minutes(minutes: DataFrame, gap_seconds: int = OUTAGE_GAP_SECONDS) -> DataFrame:
-    """Chain per-minute summaries whose gap is under ``gap_seconds`` into outages.
+def number_outages(minutes: DataFrame, gap_seconds: int = OUTAGE_GAP_SECONDS) -> DataFrame:
+    """Label per-minute summaries with an outage number (``_outage``).
 
-    The input has at most one row per minute of the log's time span, whatever
-    the number of requests, so ordering it in one window is bounded by time,
-    not by data volume.
+    A minute starts a new outage when its first failed call comes
+    ``gap_seconds`` or more after the previous minute's last one. The input
+    has at most one row per minute of the log's time span, whatever the number
+    of requests, so ordering it in one window is bounded by time, not by data
+    volume.
     """
     order = Window.orderBy("start_ts")
     gap = F.timestamp_diff("MICROSECOND", F.lag("end_ts").over(order), F.col("start_ts"))
     starts = minutes.withColumn(
         "_new", F.when(gap.isNull() | (gap >= F.lit(gap_seconds * 1_000_000)), 1).otherwise(0))
-    islands = starts.withColumn("_outage", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return starts.withColumn("_outage", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+
+
+def outages_from_minutes(minutes: DataFrame, gap_seconds: int = OUTAGE_GAP_SECONDS) -> DataFrame:
+    """Chain per-minute summaries whose gap is under ``gap_seconds`` into outages."""
+    islands = number_outages(minutes, gap_seconds)
     return (islands.groupBy("_outage")
             .agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"),
                  F.sum("failed_calls").alias("failed_calls"))
@@ -85,6 +92,25 @@ def store_outages(df: DataFrame, gap_seconds: int = OUTAGE_GAP_SECONDS) -> DataF
     return outages_from_minutes(failure_minutes(df), gap_seconds)
 
 
+def outage_impact(df: DataFrame, gap_seconds: int = OUTAGE_GAP_SECONDS) -> DataFrame:
+    """Per store outage: failed calls, counter increments lost, and the pods involved.
+
+    A lost visit is a failed call to the counter endpoint. The per-minute pod
+    sets hold at most one entry per backend instance.
+    """
+    failed = dedup_requests(df, ["ts", "store_ok", "path", "pod"]).filter(F.col("store_ok") == F.lit(False))
+    minutes = (failed.groupBy(minute_of("ts").alias("minute"))
+               .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
+                    F.count(F.lit(1)).alias("failed_calls"),
+                    F.count_if(base_path("path") == COUNT_PATH).alias("lost_visits"),
+                    F.collect_set("pod").alias("pods")))
+    return (number_outages(minutes, gap_seconds).groupBy("_outage")
+            .agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"),
+                 F.sum("failed_calls").alias("failed_calls"), F.sum("lost_visits").alias("lost_visits"),
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("pods")))).alias("pods"))
+            .select("start_ts", "end_ts", "failed_calls", "lost_visits", "pods"))
+
+
 def top_clients(df: DataFrame, n: int = 10) -> DataFrame:
     reqs = dedup_requests(df, ["client"]).filter(F.col("client").isNotNull())
     counts = reqs.groupBy("client").agg(F.count(F.lit(1)).alias("requests"))

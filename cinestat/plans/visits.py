@@ -33,6 +33,11 @@ def store_outage_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.store_outages(read_visits(spark, tables_dir))
 
 
+def outage_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store outage: failed calls, lost counter increments and the pods involved."""
+    return ops.outage_impact(read_visits(spark, tables_dir))
+
+
 def top_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.top_clients(read_visits(spark, tables_dir))
 
@@ -88,6 +93,21 @@ STORE_OUTAGE_WINDOWS_SQL = _REQUESTS + """
 SELECT min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS failed_calls FROM islands GROUP BY outage
 """
 
+OUTAGE_IMPACT_SQL = _REQUESTS + """
+, failed AS (
+  SELECT ts, path, pod,
+         CASE WHEN lag(ts) OVER (ORDER BY ts) IS NULL
+                OR ts - lag(ts) OVER (ORDER BY ts) >= INTERVAL 60 SECOND THEN 1 ELSE 0 END AS new
+  FROM req WHERE store_ok = false
+), islands AS (
+  SELECT ts, path, pod, sum(new) OVER (ORDER BY ts ROWS UNBOUNDED PRECEDING) AS outage FROM failed
+)
+SELECT min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS failed_calls,
+       count(*) FILTER (WHERE split_part(path, '?', 1) = '/api/count') AS lost_visits,
+       list_sort(list_distinct(list(pod))) AS pods
+FROM islands GROUP BY outage
+"""
+
 TOP_CLIENTS_SQL = _REQUESTS + """
 SELECT client, count(*) AS requests FROM req WHERE client IS NOT NULL
 GROUP BY client ORDER BY requests DESC, client LIMIT 10
