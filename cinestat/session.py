@@ -54,7 +54,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError(f"{CHECKPOINT_CONF} must name shared storage on a cluster")
     root = tempfile.mkdtemp(prefix="cinestat-")
-    spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
     return spark.sparkContext.getCheckpointDir() or root
 

@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -12,10 +11,8 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    root = tempfile.mkdtemp(prefix="cinestat-tests-")
-    session = build_session("local[*]", "cinestat-tests", 8, {
-        "spark.checkpoint.dir": root,
-        "spark.driver.memory": "6g",
-    })
+    # The work folder comes from spark.checkpoint.dir when the installation sets
+    # it; cinestat.session.checkpoint_root makes a local one otherwise.
+    session = build_session("local[*]", "cinestat-tests", 8, {"spark.driver.memory": "6g"})
     yield session
     session.stop()
