@@ -215,6 +215,14 @@ WITH kept AS (
 _ROUNDED_MEAN = """CAST((2 * sum(CAST(round(s * 1000000) AS HUGEINT)) + count(s) * 10000)
        // nullif(2 * count(s) * 10000, 0) AS DOUBLE) / 100"""
 
+
+
+def _exact_mean_sql(c: str) -> str:
+    """Mean of a column with at most six decimals, as one correctly rounded division."""
+    return (f"CAST(sum(CAST(round({c} * 1000000) AS HUGEINT)) AS DOUBLE)"
+            f" / CAST(nullif(count({c}), 0) * 1000000 AS DOUBLE)")
+
+
 _TAGGED = """, tagged AS (
   SELECT t.*, t.rating_score AS s, unnest(string_split(genres, '/')) AS tag FROM cleaned t
 )"""
@@ -243,14 +251,13 @@ SELECT tag AS genre_list, count(*) AS movie_count, {_ROUNDED_MEAN} AS avg_rating
 FROM tagged GROUP BY tag ORDER BY movie_count DESC, genre_list
 """
 
-TAG_STATS_SCORED_SQL = """
+TAG_STATS_SCORED_SQL = f"""
 WITH tagged AS (
   SELECT CASE WHEN isnan(rating_score) THEN NULL ELSE rating_score END AS s,
          unnest(string_split(coalesce(genres, '未知'), '/')) AS tag
   FROM films
 )
-SELECT tag AS genre_list, count(s) AS movie_count,
-       CAST(avg(CAST(round(s * 1000000) AS HUGEINT)) / 1000000 AS DOUBLE) AS avg_rating
+SELECT tag AS genre_list, count(s) AS movie_count, {_exact_mean_sql("s")} AS avg_rating
 FROM tagged GROUP BY tag ORDER BY movie_count DESC, genre_list
 """
 
@@ -299,9 +306,9 @@ SELECT genre_single, year, count(*) AS movie_count, {_ROUNDED_MEAN} AS avg_ratin
 FROM tagged GROUP BY genre_single, year
 """
 
-NUMERIC_SUMMARY_BY_TAG_SQL = _CLEANED + _TAGGED + """
+NUMERIC_SUMMARY_BY_TAG_SQL = _CLEANED + _TAGGED + f"""
 SELECT tag AS genre_single, count(rating_score) AS score_count,
-       CAST(avg(CAST(round(rating_score * 1000000) AS HUGEINT)) / 1000000 AS DOUBLE) AS score_mean,
+       {_exact_mean_sql("rating_score")} AS score_mean,
        stddev_samp(rating_score) AS score_stddev, min(rating_score) AS score_min,
        max(rating_score) AS score_max
 FROM tagged GROUP BY tag
@@ -385,7 +392,7 @@ FROM (
 
 NUMERIC_SUMMARY_SQL = _CLEANED + "\nSELECT column_name, count, mean, stddev, min, max FROM (\n" + "\nUNION ALL\n".join(
     f"""  SELECT {i} AS pos, '{name}' AS column_name, count({name}) AS count,
-         CAST(avg({name}) AS DOUBLE) AS mean, stddev_samp({name}) AS stddev,
+         {_exact_mean_sql(name)} AS mean, stddev_samp({name}) AS stddev,
          CAST(min({name}) AS DOUBLE) AS min, CAST(max({name}) AS DOUBLE) AS max FROM cleaned"""
     for i, name in enumerate(NUMERIC_FIELDS)
 ) + "\n) ORDER BY pos"

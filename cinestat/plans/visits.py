@@ -121,7 +121,8 @@ LATENCY_SUMMARY_SQL = _REQUESTS + """
   FROM req WHERE latency_ms IS NOT NULL
 ), p95 AS (SELECT pod, latency_ms AS p95_ms FROM ranked WHERE rn = ceil(0.95 * n))
 SELECT r.pod, count(*) AS requests,
-       CAST(avg(CAST(round(latency_ms * 1000000) AS HUGEINT)) / 1000000 AS DOUBLE) AS mean_ms,
+       CAST(sum(CAST(round(latency_ms * 1000000) AS HUGEINT)) AS DOUBLE)
+         / CAST(nullif(count(latency_ms), 0) * 1000000 AS DOUBLE) AS mean_ms,
        any_value(p95.p95_ms) AS p95_ms, max(latency_ms) AS max_ms
 FROM req r LEFT JOIN p95 ON r.pod = p95.pod GROUP BY r.pod
 """
