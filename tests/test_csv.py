@@ -36,3 +36,24 @@ def test_missing_tokens_match_exactly(spark):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     kept = [r.v for r in map_na_tokens(df).collect() if r.v is not None]
     assert sorted(kept) == sorted([" NA", "na", "x"])
+
+
+def test_line_scan_gives_one_record_per_physical_line(spark):
+    import glob
+    import re
+
+    from cinestat.sources.tables import FILM_COLUMNS, read_films
+    from tests.conftest import data_dir
+
+    films = read_films(spark, data_dir("odd"))
+    path = new_work_dir(spark, "line-scan") + "/films"
+    write_csv(films, path)
+    lines = 0
+    for name in glob.glob(f"{path}/*.csv"):
+        with open(name, encoding="utf-8", newline="") as fh:
+            physical = re.split(r"\r\n|\r|\n", fh.read())
+        lines += sum(1 for ln in physical if ln.strip()) - 1
+    scanned = read_csv(spark, path, None, multiline=False)
+    assert scanned.columns == FILM_COLUMNS
+    assert scanned.count() == lines
+    assert lines > films.count()
