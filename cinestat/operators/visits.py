@@ -133,9 +133,11 @@ def approx_latency_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def approx_distinct_clients(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct clients per day (HyperLogLog++; copies need no removal)."""
-    return (df.filter(F.col("client").isNotNull())
-            .groupBy(day_of("ts").alias("day_start"))
+    """Estimated distinct clients per day (HyperLogLog++; copies need no removal).
+
+    NULL clients are not counted; a day whose rows all lack a client shows 0.
+    """
+    return (df.groupBy(day_of("ts").alias("day_start"))
             .agg(F.approx_count_distinct("client", rsd).alias("clients")))
 
 

@@ -64,12 +64,13 @@ def heavy_hitters(words: DataFrame, capacity: int = 2000, column: str = "word")
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Self-contained, so Python workers need nothing beyond pandas.
         def misra_gries(counts: pd.Series) -> pd.Series:
-            # Subtract the (capacity+1)-th largest count and keep what stays positive.
+            # Keep the `capacity` largest counters, each lowered by the next
+            # largest count (never below zero): an undercount of at most
+            # total/(capacity+1), and still a candidate list when counts tie.
             if len(counts) <= capacity:
                 return counts
-            cut = counts.nlargest(capacity + 1).iloc[-1]
-            reduced = counts - cut
-            return reduced[reduced > 0]
+            top = counts.nlargest(capacity + 1)
+            return top.iloc[:capacity] - top.iloc[-1]
 
         counts: pd.Series | None = None
         for batch in batches:

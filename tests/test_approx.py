@@ -41,6 +41,14 @@ def test_heavy_hitters_with_tiny_summaries_per_task(spark):
         assert exact[w] - n / 51 <= est <= exact[w]
 
 
+def test_heavy_hitters_return_ten_tokens_when_all_counts_tie(spark):
+    # Invented text: 3,000 tokens seen once each, far more than the counters.
+    df = spark.createDataFrame([(f"t{i}",) for i in range(3000)], "summary string").repartition(4)
+    got = words.approx_top_words(df, capacity=100).collect()
+    assert len(got) == 10 and len({r.word for r in got}) == 10
+    assert all(0 <= r.word_count <= 1 for r in got)
+
+
 def test_distinct_words_within_two_percent(spark, tables):
     toks = words.explode_tokens(read_films(spark, tables))
     han = F.col("word").rlike(words.HAN_CHARACTER)
@@ -90,7 +98,7 @@ def test_latency_quantiles_ranks(spark, tables):
 
 
 def test_distinct_clients_within_five_percent(spark, tables):
-    v = read_visits(spark, tables).filter(F.col("client").isNotNull())
+    v = read_visits(spark, tables)
     exact = {r[0]: r[1] for r in v.groupBy(F.window("ts", "1 day").start).agg(F.countDistinct("client")).collect()}
     got = {r.day_start: r.clients for r in visits.approx_distinct_clients(spark, tables).collect()}
     assert set(got) == set(exact)
