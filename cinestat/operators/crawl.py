@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cinestat.functions.missing import NA_TOKENS, null_if_token
 from cinestat.functions.text import strip_ws
-from cinestat.sources.tables import FILM_COLUMNS, FILMS_SCHEMA, TEXT_FIELDS
+from cinestat.sources.tables import FILM_COLUMNS, FILMS_SCHEMA
 
 # Field -> (pattern of the trimmed text, target type).
 NUMERIC_RULES = {
