@@ -26,7 +26,7 @@ def running_tag_stats(drops: DataFrame, out: str, checkpoint: str) -> UpdateLog:
                           "rating_score")
     stats = tagged.groupBy("genre_list").agg(F.count(F.lit(1)).alias("movie_count"),
                                              rounded_mean("rating_score").alias("avg_rating"))
-    log = UpdateLog(f"{out}/tag_stats")
+    log = UpdateLog(f"{out}/tag_stats", ["genre_list"], TAG_STATS_SCHEMA)
     run_available(stats, checkpoint, "update", sink=log)
     return log
 
@@ -35,7 +35,7 @@ def running_word_counts(drops: DataFrame, out: str, checkpoint: str) -> UpdateLo
     """Running frequency of summary tokens; missing-value tokens give no words."""
     words = drops.select(F.explode(tokens(null_if_token("summary"))).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("word_count"))
-    log = UpdateLog(f"{out}/word_counts")
+    log = UpdateLog(f"{out}/word_counts", ["word"], WORD_SCHEMA)
     run_available(counts, checkpoint, "update", sink=log)
     return log
 

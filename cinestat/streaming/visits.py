@@ -39,7 +39,7 @@ def dedup_to_table(visits: DataFrame, out_path: str, checkpoint: str) -> None:
 
 def running_visit_count(visits: DataFrame, out: str, checkpoint: str) -> UpdateLog:
     counted = unique_requests(visits).filter(counted_visit())
-    log = UpdateLog(f"{out}/visit_count")
+    log = UpdateLog(f"{out}/visit_count", [], COUNT_SCHEMA)
     run_available(counted.groupBy().agg(F.count(F.lit(1)).alias("visits")), checkpoint, "update", sink=log)
     return log
 
@@ -47,7 +47,7 @@ def running_visit_count(visits: DataFrame, out: str, checkpoint: str) -> UpdateL
 def running_count_by_path(visits: DataFrame, out: str, checkpoint: str) -> UpdateLog:
     reqs = unique_requests(visits)
     counts = reqs.groupBy(base_path("path").alias("base_path")).agg(F.count(F.lit(1)).alias("requests"))
-    log = UpdateLog(f"{out}/by_path")
+    log = UpdateLog(f"{out}/by_path", ["base_path"], PATH_SCHEMA)
     run_available(counts, checkpoint, "update", sink=log)
     return log
 
@@ -69,7 +69,7 @@ def visits_per_minute(visits: DataFrame, out: str, checkpoint: str,
     counts = (on_time.groupBy(F.window("_event", "1 minute").alias("w"))
               .agg(F.count(F.lit(1)).alias("visits"))
               .select(instant_to_ntz(F.col("w.start")).alias("window_start"), "visits"))
-    log = UpdateLog(f"{out}/per_minute")
+    log = UpdateLog(f"{out}/per_minute", ["window_start"], MINUTE_COUNT_SCHEMA)
     run_available(counts, checkpoint, "update", sink=log)
     return log
 
@@ -84,14 +84,14 @@ class OutageSink:
     """Keeps per-minute failure summaries and rewrites the outage list after each batch."""
 
     def __init__(self, out: str, gap_seconds: int = OUTAGE_GAP_SECONDS):
-        self.minutes = UpdateLog(f"{out}/failure_minutes")
+        self.minutes = UpdateLog(f"{out}/failure_minutes", ["minute"], MINUTE_SCHEMA)
         self.out = out.rstrip("/")
         self.gap_seconds = gap_seconds
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.minutes(batch, batch_id)
         spark = batch.sparkSession
-        minutes = self.minutes.current(spark, ["minute"], MINUTE_SCHEMA)
+        minutes = self.minutes.current(spark)
         (outages_from_minutes(minutes, self.gap_seconds)
          .write.mode("overwrite").parquet(f"{self.out}/outages/_batch={batch_id}"))
 

@@ -58,7 +58,7 @@ def test_visit_count_resumes_without_double_counting(spark, landed_visits):
     visits, parts = landed_visits
     _, log = _resume(spark, parts, VISITS_SCHEMA,
                      lambda s, w: visit_streams.running_visit_count(s, w, w + "/ck"))
-    total = log.current(spark, [], visit_streams.COUNT_SCHEMA).first().visits
+    total = log.current(spark).first().visits
     expected = visit_ops.hourly_counted_visits(visits).agg(F.sum("visits")).first()[0]
     assert total == expected
 
@@ -97,8 +97,24 @@ def test_word_counts_resume_equals_batch(spark):
     raw = read_crawl_rows(spark, data_dir("sf0.01")).withColumn("_drop", F.col("batch_id"))
     parts = _land(raw, "_drop", new_work_dir(spark, "landed-drops"), 4)
     _, log = _resume(spark, parts, CRAWL_SCHEMA, lambda s, w: crawl_streams.running_word_counts(s, w, w + "/ck"))
-    got = log.current(spark, ["word"], crawl_streams.WORD_SCHEMA)
+    got = log.current(spark)
     from cinestat.functions.missing import null_if_token
     from cinestat.operators.words import word_counts
     expected = word_counts(raw.select(null_if_token("summary").alias("summary")))
     assert _rows(got) == _rows(expected)
+
+
+def test_update_log_compaction_keeps_the_newest_row_per_key(spark):
+    from cinestat.streaming.runtime import UpdateLog
+
+    path = new_work_dir(spark, "update-log") + "/log"
+    log = UpdateLog(path, ["word"], crawl_streams.WORD_SCHEMA, compact_every=2)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 1), ("a", 3)], [("b", 4)], [("d", 1)]]
+    for batch_id, rows in enumerate(batches):
+        log(spark.createDataFrame(rows, crawl_streams.WORD_SCHEMA), batch_id)
+        if batch_id == 1:
+            # A replayed batch rewrites the same folder and snapshot.
+            log(spark.createDataFrame(rows, crawl_streams.WORD_SCHEMA), batch_id)
+    assert _rows(log.current(spark)) == [("a", 3), ("b", 4), ("c", 1), ("d", 1)]
+    snapshot = spark.read.parquet(path + "_snapshots/upto=3")
+    assert _rows(snapshot) == [("a", 3), ("b", 4), ("c", 1)]
