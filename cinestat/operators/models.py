@@ -8,15 +8,19 @@ are averaged (score) or voted (tag), so each film gets one answer.
 * The score model is a linear regression on release year, vote count
   (log scale), running time, missing-value flags and multi-hot genre and
   region tags. The score itself is never a feature.
-* The genre tagger is a multinomial logistic regression on character bigrams
-  and trigrams of the summary and title, narrowed by a chi-squared test to the
-  most label-dependent n-grams, plus the other fields; genres are never a feature.
+* The genre tagger is a multinomial naive Bayes classifier on character
+  bigrams and trigrams of the summary and title, plus regions and directors,
+  narrowed by a chi-squared test to the most label-dependent features; genres
+  are never a feature. Naive Bayes fits in one pass over the training rows.
+
+Fitting a pipeline passes over the training rows once per stage, so the rows
+are persisted while the model is fitted and released afterwards.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import (
     CountVectorizer, IndexToString, NGram, StringIndexer, UnivariateFeatureSelector, VectorAssembler,
 )
@@ -71,7 +75,11 @@ def score_model(films: DataFrame, reg_param: float = 0.01) -> DataFrame:
                                    "f_minutes_na", "v_genres", "v_regions"], outputCol="features"),
         LinearRegression(labelCol="rating_score", regParam=reg_param),
     ])
-    model = pipeline.fit(train)
+    train = train.persist()
+    try:
+        model = pipeline.fit(train)
+    finally:
+        train.unpersist()
     predicted = model.transform(target)
     return (predicted.groupBy("movie_id")
             .agg(F.avg("prediction").alias("_p"), F.max("_has_score").alias("is_test"))
@@ -92,7 +100,7 @@ def _text_features(films: DataFrame) -> DataFrame:
     )
 
 
-def genre_tagger(films: DataFrame, selected_features: int = 4000, max_iter: int = 40) -> DataFrame:
+def genre_tagger(films: DataFrame, selected_features: int = 4000, smoothing: float = 1.0) -> DataFrame:
     """Predicted first genre tag per film without genres or held out for testing.
 
     Columns: movie_id, predicted_tag, is_test.
@@ -118,9 +126,13 @@ def genre_tagger(films: DataFrame, selected_features: int = 4000, max_iter: int
         UnivariateFeatureSelector(featuresCol="raw_features", outputCol="features", labelCol="label",
                                   selectionMode="numTopFeatures")
         .setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(selected_features),
-        LogisticRegression(maxIter=max_iter, regParam=0.001, family="multinomial"),
+        NaiveBayes(smoothing=smoothing, modelType="multinomial"),
     ])
-    model = pipeline.fit(train)
+    train = train.persist()
+    try:
+        model = pipeline.fit(train)
+    finally:
+        train.unpersist()
     labels = model.stages[0].labels
     predicted = IndexToString(inputCol="prediction", outputCol="tag", labels=labels).transform(
         model.transform(target.withColumn("label_tag", F.coalesce("label_tag", F.lit(labels[0])))))
