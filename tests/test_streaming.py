@@ -118,3 +118,28 @@ def test_update_log_compaction_keeps_the_newest_row_per_key(spark):
     assert _rows(log.current(spark)) == [("a", 3), ("b", 4), ("c", 1), ("d", 1)]
     snapshot = spark.read.parquet(path + "_snapshots/upto=3")
     assert _rows(snapshot) == [("a", 3), ("b", 4), ("c", 1)]
+
+
+def test_tag_stats_resume_equals_batch(spark):
+    from cinestat.operators import crawl as crawl_ops
+    from cinestat.operators import tags
+    from cinestat.operators.cleaning import UNKNOWN_GENRE
+
+    raw = read_crawl_rows(spark, data_dir("odd")).withColumn("_drop", F.col("batch_id"))
+    parts = _land(raw, "_drop", new_work_dir(spark, "landed-drops"), 4)
+    _, log = _resume(spark, parts, CRAWL_SCHEMA, lambda s, w: crawl_streams.running_tag_stats(s, w, w + "/ck"))
+    typed = crawl_ops.type_crawl_rows(raw.drop("_drop")).filter(F.col("rating_score").isNotNull())
+    expected = tags.tag_stats(typed.withColumn("genres", F.coalesce("genres", F.lit(UNKNOWN_GENRE))))
+    assert _rows(log.current(spark)) == _rows(expected)
+
+
+def test_visits_per_minute_resume_equals_batch(spark, landed_visits):
+    from cinestat.functions.web import counted_visit, minute_of
+
+    visits, parts = landed_visits
+    _, log = _resume(spark, parts, VISITS_SCHEMA, lambda s, w: visit_streams.visits_per_minute(s, w, w + "/ck"))
+    delay = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_at"))
+    on_time = (visits.drop("_day").filter((delay <= 600_000_000) & counted_visit())
+               .select("visit_id", "ts").distinct())
+    expected = on_time.groupBy(minute_of("ts").alias("window_start")).agg(F.count(F.lit(1)).alias("visits"))
+    assert _rows(log.current(spark)) == _rows(expected)
