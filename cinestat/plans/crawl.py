@@ -45,6 +45,10 @@ def merge_crawl_into_catalogue(catalogue: DataFrame, typed: DataFrame, out_path:
     table is read while the new one is written. Rerunning with the same drops
     rewrites the same rows.
     """
+    target = out_path.rstrip("/").removeprefix("file:")
+    for source in catalogue.inputFiles():
+        if source.removeprefix("file:").startswith(target + "/") or source.removeprefix("file:") == target:
+            raise ValueError(f"{out_path} holds the catalogue being read; write the merge elsewhere")
     ops.merge_latest(catalogue, typed, quarantined).write.mode("overwrite").parquet(out_path)
     return catalogue.sparkSession.read.parquet(out_path)
 

@@ -50,3 +50,15 @@ def test_dedup_keeps_one_row_per_request(spark):
     log = read_visits(spark, data_dir("odd"))
     unique = visits.dedup_requests(log)
     assert unique.count() == log.select("visit_id").distinct().count()
+
+
+def test_upsert_refuses_to_overwrite_its_input(spark):
+    from cinestat.operators import crawl as crawl_ops
+    from cinestat.plans.crawl import merge_crawl_into_catalogue
+    from cinestat.sources.tables import read_crawl_rows
+
+    folder = data_dir("sf0.001")
+    films = read_films(spark, folder)
+    typed = crawl_ops.type_crawl_rows(read_crawl_rows(spark, folder))
+    with pytest.raises(ValueError):
+        merge_crawl_into_catalogue(films, typed, f"{folder}/films.parquet")
