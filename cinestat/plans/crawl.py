@@ -35,6 +35,14 @@ def load_crawl_drops(raw: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame
             spark.read.parquet(f"{out_dir}/quarantine"))
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as its file system names it, scheme and authority included, no trailing '/'."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hadoop_path).toString().rstrip("/")
+
+
 def merge_crawl_into_catalogue(catalogue: DataFrame, typed: DataFrame, out_path: str,
                                quarantined: DataFrame | None = None) -> DataFrame:
     """Write the upserted catalogue to ``out_path`` as a whole (overwrite) and return it.
@@ -45,9 +53,11 @@ def merge_crawl_into_catalogue(catalogue: DataFrame, typed: DataFrame, out_path:
     table is read while the new one is written. Rerunning with the same drops
     rewrites the same rows.
     """
-    target = out_path.rstrip("/").removeprefix("file:")
+    spark = catalogue.sparkSession
+    target = _qualified(spark, out_path)
     for source in catalogue.inputFiles():
-        if source.removeprefix("file:").startswith(target + "/") or source.removeprefix("file:") == target:
+        source = _qualified(spark, source)
+        if source == target or source.startswith(target + "/"):
             raise ValueError(f"{out_path} holds the catalogue being read; write the merge elsewhere")
     ops.merge_latest(catalogue, typed, quarantined).write.mode("overwrite").parquet(out_path)
     return catalogue.sparkSession.read.parquet(out_path)

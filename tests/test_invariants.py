@@ -55,10 +55,16 @@ def test_dedup_keeps_one_row_per_request(spark):
 def test_upsert_refuses_to_overwrite_its_input(spark):
     from cinestat.operators import crawl as crawl_ops
     from cinestat.plans.crawl import merge_crawl_into_catalogue
+    from cinestat.session import new_work_dir
     from cinestat.sources.tables import read_crawl_rows
 
+    # The catalogue is first copied into the test's own folder; only that copy is targeted.
     folder = data_dir("sf0.001")
-    films = read_films(spark, folder)
+    own = new_work_dir(spark, "upsert-guard") + "/films"
+    read_films(spark, folder).write.parquet(own)
+    films = spark.read.parquet(own)
     typed = crawl_ops.type_crawl_rows(read_crawl_rows(spark, folder))
-    with pytest.raises(ValueError):
-        merge_crawl_into_catalogue(films, typed, f"{folder}/films.parquet")
+    for target in [own, own + "/", "file://" + own]:
+        with pytest.raises(ValueError):
+            merge_crawl_into_catalogue(films, typed, target)
+    assert spark.read.parquet(own).count() == read_films(spark, folder).count()
