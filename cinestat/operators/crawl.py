@@ -155,3 +155,28 @@ def merge_latest(catalogue: DataFrame, typed: DataFrame, quarantined: DataFrame
     latest = latest_per_film(typed).select(*FILM_COLUMNS)
     untouched = catalogue.select(*FILM_COLUMNS).join(latest.select("movie_id"), "movie_id", "left_anti")
     return untouched.unionByName(latest)
+
+
+def score_changes(typed: DataFrame) -> DataFrame:
+    """Per drop: films crawled again, how many changed score, and by how much.
+
+    Each scored crawl row is compared with the same film's previous scored
+    crawl (by crawled_at, then line_id). The window is partitioned by film,
+    so one partition holds one film's crawls: as many rows as drops that saw
+    it, however large the feed grows.
+    """
+    from pyspark.sql import Window
+
+    from cinestat.functions.stats import exact_mean
+
+    scored = typed.filter(F.col("movie_id").isNotNull() & F.col("rating_score").isNotNull())
+    order = Window.partitionBy("movie_id").orderBy("crawled_at", "line_id")
+    paired = scored.select("batch_id", "rating_score", F.lag("rating_score").over(order).alias("_prev"))
+    again = paired.filter(F.col("_prev").isNotNull())
+    delta = F.col("rating_score").cast("decimal(38,18)") - F.col("_prev").cast("decimal(38,18)")
+    return (again.groupBy("batch_id")
+            .agg(F.count(F.lit(1)).alias("recrawled"),
+                 F.count_if(F.col("rating_score") != F.col("_prev")).alias("score_changed"),
+                 exact_mean(delta.cast("double")).alias("mean_change"),
+                 F.max(F.abs(delta)).cast("double").alias("max_abs_change")))
+

@@ -100,6 +100,11 @@ def crawl_merge_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_crawl_into_catalogue(read_films(spark, tables_dir), typed, f"{work}/films", quarantined)
 
 
+def crawl_score_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per crawl drop: films seen again, how many changed score, mean and largest change."""
+    return ops.score_changes(ops.type_crawl_rows(read_crawl_rows(spark, tables_dir)))
+
+
 def crawl_batch_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.batch_profile(read_crawl_rows(spark, tables_dir))
 
@@ -180,6 +185,22 @@ UNION ALL
 SELECT {', '.join(FILM_COLUMNS)} FROM latest
 """
 
+CRAWL_SCORE_CHANGES_SQL = f"""
+WITH typed AS ({CRAWL_TYPED_LOAD_SQL}),
+paired AS (
+  SELECT batch_id, rating_score,
+         lag(rating_score) OVER (PARTITION BY movie_id ORDER BY crawled_at, line_id) AS prev
+  FROM typed WHERE movie_id IS NOT NULL AND rating_score IS NOT NULL
+)
+SELECT batch_id, count(*) AS recrawled,
+       count(*) FILTER (WHERE rating_score <> prev) AS score_changed,
+       CAST(sum(CAST(round((rating_score - prev) * 1000000) AS HUGEINT)) AS DOUBLE)
+         / CAST(count(*) * 1000000 AS DOUBLE) AS mean_change,
+       CAST(max(abs(CAST(rating_score AS DECIMAL(18, 6)) - CAST(prev AS DECIMAL(18, 6)))) AS DOUBLE)
+         AS max_abs_change
+FROM paired WHERE prev IS NOT NULL GROUP BY batch_id
+"""
+
 CRAWL_BATCH_PROFILE_SQL = "\nUNION ALL\n".join(
     f"""SELECT batch_id, '{c}' AS column_name, count(*) AS rows,
        count(*) FILTER (WHERE NOT {_present(c)}) AS missing_count,
