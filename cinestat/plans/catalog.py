@@ -20,6 +20,7 @@ TREND_SINCE = 1990
 
 
 def cleaned_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalogue after the three cleaning rules (drop unscored, modal year, unknown genre)."""
     return cleaning.clean(read_films(spark, tables_dir))
 
 
@@ -117,22 +118,27 @@ def tag_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Cleaning and profiling ----------------------------------------------------------
 
 def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of rows of the raw catalogue, repeated rows included."""
     return profiling.row_count(read_films(spark, tables_dir))
 
 
 def drop_missing_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw catalogue rows whose score is neither NULL nor NaN."""
     return cleaning.drop_missing(read_films(spark, tables_dir), ["rating_score"])
 
 
 def fill_year_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every catalogue row, missing years replaced by the modal year (ties to the smallest)."""
     return cleaning.fill_mode(read_films(spark, tables_dir), "year")
 
 
 def fill_genre_unknown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every catalogue row, missing genres replaced by the unknown label."""
     return cleaning.fill_constant(read_films(spark, tables_dir), {"genres": UNKNOWN_GENRE})
 
 
 def value_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per release year, the missing year included."""
     return cleaning.value_frequencies(read_films(spark, tables_dir), "year", "year_count")
 
 
@@ -143,46 +149,56 @@ def column_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows before and after cleaning and how many cleaning removed."""
     return cleaning.clean_audit(read_films(spark, tables_dir))
 
 
 def missing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per column of the raw catalogue: type, missing values and their share."""
     return profiling.missing_profile(read_films(spark, tables_dir))
 
 
 def numeric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, sample stddev, min and max of each numeric column of the cleaned catalogue."""
     return profiling.numeric_summary(cleaned_films(spark, tables_dir), NUMERIC_FIELDS)
 
 
 def preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The first rows by movie_id (then vote count, NULLs first), six displayed columns."""
     films = read_films(spark, tables_dir)
     return profiling.preview(films, ["movie_id", "title", "year", "rating_score", "rating_count", "genres"],
                              [F.asc("movie_id"), F.asc_nulls_first("rating_count")], n)
 
 
 def duplicate_film_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Film ids on two or more rows, with the row count and the number of distinct versions."""
     return profiling.duplicate_keys(read_films(spark, tables_dir).select(*FILM_COLUMNS), "movie_id")
 
 
 # Text ------------------------------------------------------------------------------
 
 def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of every whitespace token of the summaries."""
     return words.word_counts(read_films(spark, tables_dir))
 
 
 def top_words(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The most frequent summary tokens, ties by token."""
     return words.top_words(read_films(spark, tables_dir), n=n)
 
 
 def top_words_per_tag(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Per genre tag of the cleaned catalogue, its most frequent summary tokens."""
     return words.top_words_per_tag(cleaned_films(spark, tables_dir), k=k)
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Frequent summary tokens with estimated counts, from per-task Misra-Gries summaries."""
     return words.approx_top_words(read_films(spark, tables_dir), n=n)
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct summary tokens per script (han, other) and overall."""
     return words.approx_distinct_words(read_films(spark, tables_dir))
 
 
@@ -196,6 +212,22 @@ def approx_median_rating_by_tag(spark: SparkSession, tables_dir: str, accuracy:
                     F.col("_q")[1].alias("p90_score")))
 
 
+# Learned fills ---------------------------------------------------------------------
+
+def rating_score_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted scores for unscored films and held-out test films."""
+    from cinestat.operators import models
+
+    return models.score_model(read_films(spark, tables_dir))
+
+
+def genre_tagger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted first genre tag for untagged films and held-out test films."""
+    from cinestat.operators import models
+
+    return models.genre_tagger(read_films(spark, tables_dir))
+
+
 # Expected results as SQL (DuckDB dialect) over a view ``films`` ------------------------------
 
 _CLEANED = """
@@ -425,22 +457,6 @@ SELECT word, count(*) AS word_count FROM toks WHERE word <> '' GROUP BY word
 
 TOP_WORDS_SQL = WORD_COUNTS_SQL + " ORDER BY word_count DESC, word LIMIT 10"
 
-
-# Learned fills ---------------------------------------------------------------------
-
-def rating_score_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted scores for unscored films and held-out test films."""
-    from cinestat.operators import models
-
-    return models.score_model(read_films(spark, tables_dir))
-
-
-def genre_tagger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted first genre tag for untagged films and held-out test films."""
-    from cinestat.operators import models
-
-    return models.genre_tagger(read_films(spark, tables_dir))
-
 EXPLODE_TAGS_SQL = """
 SELECT movie_id, title, rating_score, rating_count, unnest(string_split(genres, '/')) AS genre_single
 FROM films

@@ -106,6 +106,7 @@ def crawl_score_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def crawl_batch_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per crawl drop and field: rows, missing values and invalid values."""
     return ops.batch_profile(read_crawl_rows(spark, tables_dir))
 
 

@@ -18,18 +18,22 @@ def visit_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def visits_by_path_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per base path (query string cut) and status."""
     return ops.requests_by_path_status(read_visits(spark, tables_dir))
 
 
 def hourly_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counted visits (/api/count, 200, store answered) per event-time hour."""
     return ops.hourly_counted_visits(read_visits(spark, tables_dir))
 
 
 def store_failure_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour: calls that touched the counter store, failures and their share."""
     return ops.store_failure_rate(read_visits(spark, tables_dir))
 
 
 def store_outage_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of failed store calls each under a minute apart: start, end, size."""
     return ops.store_outages(read_visits(spark, tables_dir))
 
 
@@ -39,22 +43,27 @@ def outage_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clients sending the most requests, ties by client."""
     return ops.top_clients(read_visits(spark, tables_dir))
 
 
 def latency_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pod: requests, mean, exact nearest-rank p95 and max latency."""
     return ops.latency_summary(read_visits(spark, tables_dir))
 
 
 def approx_distinct_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct clients per event-time day."""
     return ops.approx_distinct_clients(read_visits(spark, tables_dir))
 
 
 def approx_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 latency per base path."""
     return ops.approx_latency_quantiles(read_visits(spark, tables_dir))
 
 
 def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event-time hour: deliveries, deliveries over 10 min and 1 h late, worst delay."""
     return ops.late_arrival_profile(read_visits(spark, tables_dir))
 
 
