@@ -81,28 +81,64 @@ MINUTE_SCHEMA = StructType([
 
 
 class OutageSink:
-    """Keeps per-minute failure summaries and rewrites the outage list after each batch."""
+    """Keeps per-minute failure summaries, rewrites the outage list after each batch,
+    and appends outages to a closed feed once they can no longer grow.
+
+    An outage counts as closed when its last failed call lies more than the
+    gap plus ``lateness`` before the newest failed call seen: a later call could
+    only extend it by arriving that late. The closed feed is append-only, one
+    folder per batch, each outage once; the full list stays the exact answer,
+    late rows included.
+    """
 
-    def __init__(self, out: str, gap_seconds: int = OUTAGE_GAP_SECONDS):
+    def __init__(self, out: str, gap_seconds: int = OUTAGE_GAP_SECONDS, lateness_seconds: int = 3600):
         self.minutes = UpdateLog(f"{out}/failure_minutes", ["minute"], MINUTE_SCHEMA)
         self.out = out.rstrip("/")
         self.gap_seconds = gap_seconds
+        self.lateness_seconds = lateness_seconds
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.minutes(batch, batch_id)
         spark = batch.sparkSession
         minutes = self.minutes.current(spark)
-        (outages_from_minutes(minutes, self.gap_seconds)
-         .write.mode("overwrite").parquet(f"{self.out}/outages/_batch={batch_id}"))
+        listed = f"{self.out}/outages/_batch={batch_id}"
+        outages_from_minutes(minutes, self.gap_seconds).write.mode("overwrite").parquet(listed)
+        outages = spark.read.parquet(listed)
+        newest = outages.agg(F.max("end_ts").alias("_newest"))
+        settle = (self.gap_seconds + self.lateness_seconds) * 1_000_000
+        closed = (outages.crossJoin(newest)
+                  .filter(F.timestamp_diff("MICROSECOND", F.col("end_ts"), F.col("_newest")) > settle)
+                  .drop("_newest"))
+        earlier = self._closed_before(spark, batch_id)
+        if earlier is not None:
+            closed = closed.join(earlier.select("start_ts", "end_ts"), ["start_ts", "end_ts"], "left_anti")
+        closed.write.mode("overwrite").parquet(f"{self.out}/closed/_batch={batch_id}")
+
+    def _closed_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        try:
+            return spark.read.parquet(f"{self.out}/closed").filter(F.col("_batch") < batch_id)
+        except Exception:
+            return None
 
     def current(self, spark: SparkSession) -> DataFrame:
+        """The full outage list after the newest batch."""
         try:
             log = spark.read.parquet(f"{self.out}/outages")
         except Exception:
-            return spark.createDataFrame([], "start_ts timestamp_ntz, end_ts timestamp_ntz, failed_calls long")
+            return spark.createDataFrame([], OUTAGE_SCHEMA)
         newest = log.agg(F.max("_batch").alias("_m"))
         return log.join(newest, log["_batch"] == newest["_m"]).select("start_ts", "end_ts", "failed_calls")
 
+    def closed(self, spark: SparkSession) -> DataFrame:
+        """Every outage emitted to the closed feed so far."""
+        try:
+            return spark.read.parquet(f"{self.out}/closed").drop("_batch")
+        except Exception:
+            return spark.createDataFrame([], OUTAGE_SCHEMA)
+
+
+OUTAGE_SCHEMA = "start_ts timestamp_ntz, end_ts timestamp_ntz, failed_calls long"
+
 
 def store_outages(visits: DataFrame, out: str, checkpoint: str) -> OutageSink:
     """Outages of the counter store, refreshed as failed calls arrive, late ones included.

@@ -78,7 +78,10 @@ def test_stream_dedup_emits_each_request_once(spark, landed_visits):
 def test_stream_outages_equal_batch_outages(spark, landed_visits):
     visits, parts = landed_visits
     _, sink = _resume(spark, parts, VISITS_SCHEMA, lambda s, w: visit_streams.store_outages(s, w, w + "/ck"))
-    assert _rows(sink.current(spark)) == _rows(visit_ops.store_outages(visits.drop("_day")))
+    final = _rows(sink.current(spark))
+    assert final == _rows(visit_ops.store_outages(visits.drop("_day")))
+    closed = _rows(sink.closed(spark))
+    assert closed and len(closed) == len(set(closed)) and set(closed) <= set(final)
 
 
 def test_crawl_clean_resumes_without_duplicates(spark):
