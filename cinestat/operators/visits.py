@@ -104,11 +104,16 @@ def outage_impact(df: DataFrame, gap_seconds: int = OUTAGE_GAP_SECONDS) -> DataF
                     F.count(F.lit(1)).alias("failed_calls"),
                     F.count_if(base_path("path") == COUNT_PATH).alias("lost_visits"),
                     F.collect_set("pod").alias("pods")))
-    return (number_outages(minutes, gap_seconds).groupBy("_outage")
-            .agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"),
-                 F.sum("failed_calls").alias("failed_calls"), F.sum("lost_visits").alias("lost_visits"),
-                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("pods")))).alias("pods"))
-            .select("start_ts", "end_ts", "failed_calls", "lost_visits", "pods"))
+    numbered = number_outages(minutes, gap_seconds)
+    totals = (numbered.groupBy("_outage")
+              .agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"),
+                   F.sum("failed_calls").alias("failed_calls"), F.sum("lost_visits").alias("lost_visits")))
+    # One set entry per backend instance, however long the outage lasts.
+    pods = (numbered.select("_outage", F.explode("pods").alias("pod")).groupBy("_outage")
+            .agg(F.array_sort(F.collect_set("pod")).alias("pods")))
+    return (totals.join(pods, "_outage", "left")
+            .select("start_ts", "end_ts", "failed_calls", "lost_visits",
+                    F.coalesce("pods", F.array().cast("array<string>")).alias("pods")))
 
 
 def top_clients(df: DataFrame, n: int = 10) -> DataFrame:
