@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -37,19 +37,28 @@ def approx_quantiles(df: DataFrame, group: Iterable[str], value: str, qs: Iterab
 
 
 def nearest_rank(df: DataFrame, group: Iterable[str], value: str, q: float, name: str,
-                 accuracy: int = 10000) -> DataFrame:
-    """Exact nearest-rank ``q`` quantile of ``value`` per group (NULL/NaN skipped)."""
+                 accuracy: int = 10000, extra: dict[str, Column] | None = None) -> DataFrame:
+    """Exact nearest-rank ``q`` quantile of ``value`` per group (NULL/NaN skipped).
+
+    ``extra`` maps column names to aggregates over all rows of each group; they
+    ride along in the first pass and come back as columns, so callers need no
+    separate pass for them.
+    Every group of ``df`` gets a row; the quantile is NULL where no value is present.
+    """
     group = list(group)
+    extra = dict(extra or {})
     slack = 2.0 / accuracy
-    present = df.select(*group, value).filter(F.col(value).isNotNull() & ~F.isnan(value))
-    bounds = present.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(value, [max(q - slack, 0.0), min(q + slack, 1.0)], accuracy).alias("_b"),
-        F.min(value).alias("_min"), F.max(value).alias("_max"),
+    v = F.when(~F.isnan(value), F.col(value))
+    bounds = df.groupBy(*group).agg(
+        F.count(v).alias("_n"),
+        F.percentile_approx(v, [max(q - slack, 0.0), min(q + slack, 1.0)], accuracy).alias("_b"),
+        F.min(v).alias("_min"), F.max(v).alias("_max"), *[c.alias(n) for n, c in extra.items()],
     ).select(*group, "_n", F.ceil(F.col("_n") * F.lit(q)).cast("long").alias("_r"),
-             F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"), "_min", "_max")
+             F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"), "_min", "_max", *extra)
+    present = df.select(*group, value).filter(F.col(value).isNotNull() & ~F.isnan(value))
+    keys = bounds.filter(F.col("_n") > 0).select(*group, "_n", "_r", "_lo", "_hi", "_min", "_max")
     # Exact counts below and up to the bracket; widen it where it misses the rank.
-    checked = (present.join(bounds, group)
+    checked = (present.join(keys, group)
                .groupBy(*group, "_n", "_r", "_lo", "_hi", "_min", "_max")
                .agg(F.count_if(F.col(value) < F.col("_lo")).alias("_below"),
                     F.count_if(F.col(value) <= F.col("_hi")).alias("_upto")))
@@ -65,5 +74,5 @@ def nearest_rank(df: DataFrame, group: Iterable[str], value: str, q: float, name
               .groupBy(*group, "_r", "_below", value).agg(F.count(F.lit(1)).alias("_k")))
     w = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = inside.withColumn("_cum", F.col("_below") + F.sum("_k").over(w))
-    hit = ranked.filter(F.col("_cum") >= F.col("_r"))
-    return hit.groupBy(*group).agg(F.min(value).alias(name))
+    hit = ranked.filter(F.col("_cum") >= F.col("_r")).groupBy(*group).agg(F.min(value).alias(name))
+    return bounds.select(*group, *extra).join(hit, group, "left").select(*group, name, *extra)

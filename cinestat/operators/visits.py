@@ -125,10 +125,12 @@ def top_clients(df: DataFrame, n: int = 10) -> DataFrame:
 def latency_summary(df: DataFrame, q: float = 0.95) -> DataFrame:
     """Per pod: requests, and mean, exact nearest-rank p95 and max latency."""
     reqs = dedup_requests(df, ["pod", "latency_ms"])
-    basic = reqs.groupBy("pod").agg(F.count(F.lit(1)).alias("requests"),
-                                     exact_mean("latency_ms").alias("mean_ms"), F.max("latency_ms").alias("max_ms"))
-    p95 = nearest_rank(reqs, ["pod"], "latency_ms", q, "p95_ms")
-    return basic.join(p95, "pod", "left").select("pod", "requests", "mean_ms", "p95_ms", "max_ms")
+    summary = nearest_rank(reqs, ["pod"], "latency_ms", q, "p95_ms", extra={
+        "requests": F.count(F.lit(1)),
+        "mean_ms": exact_mean("latency_ms"),
+        "max_ms": F.max(F.when(~F.isnan("latency_ms"), F.col("latency_ms"))),
+    })
+    return summary.select("pod", "requests", "mean_ms", "p95_ms", "max_ms")
 
 
 def approx_latency_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:

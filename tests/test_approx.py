@@ -108,9 +108,11 @@ def test_distinct_clients_within_five_percent(spark, tables):
 
 def test_nearest_rank_exact_with_ties_and_skew(spark):
     # Invented latencies: one group holds most rows and many ties.
-    rows = [("hot", float(i % 7)) for i in range(5000)] + [("cold", float(i)) for i in range(11)] + [("cold", None)]
+    rows = ([("hot", float(i % 7)) for i in range(5000)] + [("cold", float(i)) for i in range(11)]
+            + [("cold", None), ("empty", None)])
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r.g: r.p for r in visit_ops.nearest_rank(df, ["g"], "v", 0.95, "p", accuracy=100).collect()}
+    assert got["empty"] is None
     for g in ["hot", "cold"]:
         vals = sorted(v for k, v in rows if k == g and v is not None)
         assert got[g] == vals[math.ceil(0.95 * len(vals)) - 1]
