@@ -31,6 +31,7 @@ def available() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the query and write or print its result."""
     parser = argparse.ArgumentParser(prog="cinestat", description=__doc__.splitlines()[0])
     parser.add_argument("query", nargs="?")
     parser.add_argument("tables_dir", nargs="?")

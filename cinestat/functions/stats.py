@@ -16,6 +16,7 @@ EXACT_DECIMAL = "decimal(38,18)"
 
 
 def as_decimal(col: Column | str) -> Column:
+    """The column as decimal(38,18) from its shortest decimal form; NaN becomes NULL."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(~F.isnan(c), c).cast(EXACT_DECIMAL)
 

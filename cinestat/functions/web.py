@@ -31,14 +31,17 @@ def _bucket(ts: Column | str, width: str) -> Column:
 
 
 def minute_of(ts: Column | str = "ts") -> Column:
+    """Start of the event-time minute."""
     return _bucket(ts, "1 minute")
 
 
 def hour_of(ts: Column | str = "ts") -> Column:
+    """Start of the event-time hour."""
     return _bucket(ts, "1 hour")
 
 
 def day_of(ts: Column | str = "ts") -> Column:
+    """Start of the event-time day."""
     return _bucket(ts, "1 day")
 
 

@@ -44,6 +44,7 @@ def map_na_tokens(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
 
 
 def field_present(raw: Column) -> Column:
+    """True when a raw field is not NULL and, trimmed, neither empty nor a missing token."""
     return raw.isNotNull() & ~strip_ws(raw).isin(*NA_TOKENS)
 
 

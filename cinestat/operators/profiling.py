@@ -17,6 +17,7 @@ from cinestat.functions.missing import is_missing
 
 
 def row_count(df: DataFrame, name: str = "rows") -> DataFrame:
+    """One row: the number of rows."""
     return df.agg(F.count(F.lit(1)).alias(name))
 
 
@@ -45,6 +46,7 @@ def missing_profile(df: DataFrame) -> DataFrame:
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
+    """Names of the numeric columns, in table order."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
 
 

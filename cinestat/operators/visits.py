@@ -33,17 +33,20 @@ def dedup_requests(df: DataFrame, columns: Iterable[str] | None = None) -> DataF
 
 
 def requests_by_path_status(df: DataFrame) -> DataFrame:
+    """Requests per base path and status, copies counted once."""
     reqs = dedup_requests(df, ["path", "status"])
     return (reqs.groupBy(base_path("path").alias("base_path"), "status")
             .agg(F.count(F.lit(1)).alias("requests")))
 
 
 def hourly_counted_visits(df: DataFrame) -> DataFrame:
+    """Counted visits per event-time hour, copies counted once."""
     reqs = dedup_requests(df, ["ts", "path", "status", "store_ok"]).filter(counted_visit())
     return reqs.groupBy(hour_of("ts").alias("hour_start")).agg(F.count(F.lit(1)).alias("visits"))
 
 
 def store_failure_rate(df: DataFrame) -> DataFrame:
+    """Per hour: store calls, failures and failure share, copies counted once."""
     reqs = dedup_requests(df, ["ts", "store_ok"]).filter(F.col("store_ok").isNotNull())
     return (reqs.groupBy(hour_of("ts").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("store_calls"), F.count_if(~F.col("store_ok")).alias("failures"))
@@ -117,6 +120,7 @@ def outage_impact(df: DataFrame, gap_seconds: int = OUTAGE_GAP_SECONDS) -> DataF
 
 
 def top_clients(df: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` clients with the most requests, ties by client; NULL clients left out."""
     reqs = dedup_requests(df, ["client"]).filter(F.col("client").isNotNull())
     counts = reqs.groupBy("client").agg(F.count(F.lit(1)).alias("requests"))
     return top_n(counts, [F.desc("requests"), F.asc("client")], n)
@@ -134,6 +138,7 @@ def latency_summary(df: DataFrame, q: float = 0.95) -> DataFrame:
 
 
 def approx_latency_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate p50, p90 and p99 latency per base path over unique requests."""
     reqs = dedup_requests(df, ["path", "latency_ms"]).withColumn("base_path", base_path("path"))
     return approx_quantiles(reqs, ["base_path"], "latency_ms", [0.5, 0.9, 0.99],
                             ["p50_ms", "p90_ms", "p99_ms"], accuracy, count_name="latencies")

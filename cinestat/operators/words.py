@@ -20,6 +20,7 @@ from cinestat.operators.ranking import top_per_group, top_n
 
 
 def explode_tokens(df: DataFrame, column: str = "summary", out: str = "word") -> DataFrame:
+    """One row per whitespace token of ``column``."""
     return df.select(F.explode(tokens(column)).alias(out))
 
 

@@ -59,10 +59,12 @@ SCHEMAS = {FILMS: FILMS_SCHEMA, CRAWL_ROWS: CRAWL_SCHEMA, VISITS: VISITS_SCHEMA}
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Location of a table in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table of the folder, read with its explicit schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 

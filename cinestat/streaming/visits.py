@@ -38,6 +38,7 @@ def dedup_to_table(visits: DataFrame, out_path: str, checkpoint: str) -> None:
 
 
 def running_visit_count(visits: DataFrame, out: str, checkpoint: str) -> UpdateLog:
+    """Running total of counted visits, one row, refreshed every batch."""
     counted = unique_requests(visits).filter(counted_visit())
     log = UpdateLog(f"{out}/visit_count", [], COUNT_SCHEMA)
     run_available(counted.groupBy().agg(F.count(F.lit(1)).alias("visits")), checkpoint, "update", sink=log)
@@ -45,6 +46,7 @@ def running_visit_count(visits: DataFrame, out: str, checkpoint: str) -> UpdateL
 
 
 def running_count_by_path(visits: DataFrame, out: str, checkpoint: str) -> UpdateLog:
+    """Running requests per base path, copies counted once."""
     reqs = unique_requests(visits)
     counts = reqs.groupBy(base_path("path").alias("base_path")).agg(F.count(F.lit(1)).alias("requests"))
     log = UpdateLog(f"{out}/by_path", ["base_path"], PATH_SCHEMA)
