@@ -106,11 +106,9 @@ class OutageSink:
         listed = f"{self.out}/outages/_batch={batch_id}"
         outages_from_minutes(minutes, self.gap_seconds).write.mode("overwrite").parquet(listed)
         outages = spark.read.parquet(listed)
-        newest = outages.agg(F.max("end_ts").alias("_newest"))
+        newest = outages.agg(F.max("end_ts")).scalar()
         settle = (self.gap_seconds + self.lateness_seconds) * 1_000_000
-        closed = (outages.crossJoin(newest)
-                  .filter(F.timestamp_diff("MICROSECOND", F.col("end_ts"), F.col("_newest")) > settle)
-                  .drop("_newest"))
+        closed = outages.filter(F.timestamp_diff("MICROSECOND", F.col("end_ts"), newest) > settle)
         earlier = self._closed_before(spark, batch_id)
         if earlier is not None:
             closed = closed.join(earlier.select("start_ts", "end_ts"), ["start_ts", "end_ts"], "left_anti")
