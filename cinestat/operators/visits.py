@@ -20,6 +20,7 @@ from cinestat.functions.stats import exact_mean
 from cinestat.functions.web import COUNT_PATH, base_path, counted_visit, day_of, hour_of, minute_of
 from cinestat.operators.quantiles import approx_quantiles, nearest_rank
 from cinestat.operators.ranking import top_n
+from cinestat.session import checkpoint_root
 
 OUTAGE_GAP_SECONDS = 60
 
@@ -128,7 +129,11 @@ def top_clients(df: DataFrame, n: int = 10) -> DataFrame:
 
 def latency_summary(df: DataFrame, q: float = 0.95) -> DataFrame:
     """Per pod: requests, and mean, exact nearest-rank p95 and max latency."""
-    reqs = dedup_requests(df, ["pod", "latency_ms"])
+    # The exact quantile reads the unique requests three times; a reliable
+    # checkpoint (in the shared checkpoint folder) of these three narrow columns
+    # is written once and spares two recomputations of the de-duplication.
+    checkpoint_root(df.sparkSession)
+    reqs = dedup_requests(df, ["pod", "latency_ms"]).checkpoint()
     summary = nearest_rank(reqs, ["pod"], "latency_ms", q, "p95_ms", extra={
         "requests": F.count(F.lit(1)),
         "mean_ms": exact_mean("latency_ms"),
