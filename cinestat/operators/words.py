@@ -53,45 +53,50 @@ def top_words_per_tag(df: DataFrame, text: str = "summary", tags: str = "genres"
     return ranked.select("genre_single", "word", "word_count", "word_rank")
 
 
-def heavy_hitters(words: DataFrame, capacity: int = 2000, column: str = "word") -> DataFrame:
-    """Approximate counts of the most frequent values of ``column``.
-
-    Each task summarises its rows into at most ``capacity`` counters; the
-    summaries are added up per value. An estimate is never above the true
-    count and at most N/(capacity+1) below it, N being the number of rows, so
-    any value with true count above that bound is kept.
+def heavy_hitters(df: DataFrame, column: str = "summary", capacity: int = 2000) -> DataFrame:
+    """Approximate counts of the most frequent whitespace tokens of ``column``.
+
+    Each task splits its texts with ``str.split()`` (the token rule itself)
+    and keeps a Misra-Gries summary of at most ``capacity`` counters; the
+    summaries are added up per token in one shuffle of at most ``capacity``
+    rows per task. An estimate is never above the true count and at most
+    N/(capacity+1) below it, N being the number of tokens, so any token more
+    frequent than that is kept.
     """
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Self-contained, so Python workers need nothing beyond pandas.
-        def misra_gries(counts: pd.Series) -> pd.Series:
+        from collections import Counter
+
+        def misra_gries(counts: Counter) -> Counter:
             # Keep the `capacity` largest counters, each lowered by the next
             # largest count (never below zero): an undercount of at most
             # total/(capacity+1), and still a candidate list when counts tie.
             if len(counts) <= capacity:
                 return counts
-            top = counts.nlargest(capacity + 1)
-            return top.iloc[:capacity] - top.iloc[-1]
+            top = counts.most_common(capacity + 1)
+            cut = top[-1][1]
+            return Counter({word: n - cut for word, n in top[:capacity]})
 
-        counts: pd.Series | None = None
+        counts: Counter = Counter()
         for batch in batches:
-            part = batch[column].value_counts(sort=False)
-            counts = part if counts is None else counts.add(part, fill_value=0)
+            for text in batch[column]:
+                if text is not None:
+                    counts.update(text.split())
             if len(counts) > 8 * capacity:
                 counts = misra_gries(counts)
-        if counts is not None and len(counts):
-            counts = misra_gries(counts)
-            yield pd.DataFrame({column: counts.index.astype(object), "_n": counts.values.astype("int64")})
+        counts = misra_gries(counts)
+        if counts:
+            yield pd.DataFrame({"word": list(counts.keys()), "_n": list(counts.values())}).astype({"_n": "int64"})
 
-    summaries = words.select(column).mapInPandas(summarise, f"{column} string, _n long")
-    return summaries.groupBy(column).agg(F.sum("_n").alias("word_count"))
+    summaries = df.select(column).mapInPandas(summarise, "word string, _n long")
+    return summaries.groupBy("word").agg(F.sum("_n").alias("word_count"))
 
 
 def approx_top_words(df: DataFrame, column: str = "summary", n: int = 10,
                      capacity: int = 2000) -> DataFrame:
     """``n`` frequent tokens with estimated counts, from mergeable summaries."""
-    estimates = heavy_hitters(explode_tokens(df, column), capacity)
-    return top_n(estimates, [F.desc("word_count"), F.asc("word")], n)
+    return top_n(heavy_hitters(df, column, capacity), [F.desc("word_count"), F.asc("word")], n)
 
 
 HAN_CHARACTER = r"[\x{4E00}-\x{9FFF}]"
