@@ -7,6 +7,7 @@ read back from storage.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,10 +36,20 @@ def analysis_results(cleaned: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def write_results(spark: SparkSession, results: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Write each result to ``out_dir/<name>`` (overwrite); rows per written table."""
-    for name, df in results.items():
+def write_results(spark: SparkSession, results: dict[str, DataFrame], out_dir: str,
+                  parallel: int = 4) -> DataFrame:
+    """Write each result to ``out_dir/<name>`` (overwrite); rows per written table.
+
+    The results are independent, so up to ``parallel`` writes are submitted at
+    once from separate threads; Spark schedules their tasks side by side, which
+    keeps executors busy while any one small job waits on its final stage.
+    """
+    def write(item: tuple[str, DataFrame]) -> None:
+        name, df = item
         df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(write, results.items()))
     counts = [spark.read.parquet(f"{out_dir}/{name}").agg(F.count(F.lit(1)).alias("rows_written"))
               .select(F.lit(name).alias("result"), "rows_written") for name in results]
     return reduce(DataFrame.unionByName, counts)
