@@ -120,6 +120,36 @@ def outage_impact(df: DataFrame, gap_seconds: int = OUTAGE_GAP_SECONDS) -> DataF
                     F.coalesce("pods", F.array().cast("array<string>")).alias("pods")))
 
 
+SESSION_GAP_SECONDS = 1800
+
+
+def client_sessions(df: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Per client: requests, sessions (runs with gaps under ``gap_seconds``), longest session.
+
+    Requests are first summarised per client and ``gap_seconds`` bucket; two
+    requests in one bucket are closer than the gap, so a bucket lies inside one
+    session. Chaining then orders only these summaries per client: at most one
+    row per bucket of the log's span, so a client sending a tenth of all
+    requests (the liveness prober) still gives a small window partition.
+    """
+    reqs = dedup_requests(df, ["client", "ts"]).filter(F.col("client").isNotNull())
+    buckets = (reqs.groupBy("client", F.window("ts", f"{gap_seconds} seconds").start.alias("_bucket"))
+               .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
+                    F.count(F.lit(1)).alias("_requests")))
+    order = Window.partitionBy("client").orderBy("start_ts")
+    gap = F.timestamp_diff("MICROSECOND", F.lag("end_ts").over(order), F.col("start_ts"))
+    starts = buckets.withColumn(
+        "_new", F.when(gap.isNull() | (gap >= F.lit(gap_seconds * 1_000_000)), 1).otherwise(0))
+    numbered = starts.withColumn("_session", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    sessions = (numbered.groupBy("client", "_session")
+                .agg(F.min("start_ts").alias("_first"), F.max("end_ts").alias("_last"),
+                     F.sum("_requests").alias("_requests")))
+    span_s = F.timestamp_diff("MICROSECOND", F.col("_first"), F.col("_last")) / F.lit(1_000_000.0)
+    return (sessions.groupBy("client")
+            .agg(F.sum("_requests").alias("requests"), F.count(F.lit(1)).alias("sessions"),
+                 F.max(span_s).alias("longest_session_s")))
+
+
 def top_clients(df: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` clients with the most requests, ties by client; NULL clients left out."""
     reqs = dedup_requests(df, ["client"]).filter(F.col("client").isNotNull())

@@ -42,6 +42,11 @@ def outage_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.outage_impact(read_visits(spark, tables_dir))
 
 
+def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client: requests, sessions split by 30 minutes of silence, longest session in seconds."""
+    return ops.client_sessions(read_visits(spark, tables_dir))
+
+
 def top_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clients sending the most requests, ties by client."""
     return ops.top_clients(read_visits(spark, tables_dir))
@@ -117,6 +122,24 @@ SELECT min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS failed_calls,
 FROM islands GROUP BY outage
 """
 
+CLIENT_SESSIONS_SQL = _REQUESTS + """
+, flagged AS (
+  SELECT client, ts,
+         CASE WHEN lag(ts) OVER (PARTITION BY client ORDER BY ts) IS NULL
+                OR ts - lag(ts) OVER (PARTITION BY client ORDER BY ts) >= INTERVAL 30 MINUTE
+              THEN 1 ELSE 0 END AS new
+  FROM req WHERE client IS NOT NULL
+), numbered AS (
+  SELECT client, ts, sum(new) OVER (PARTITION BY client ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session
+  FROM flagged
+), sessions AS (
+  SELECT client, session, count(*) AS n, (epoch_us(max(ts)) - epoch_us(min(ts))) / 1000000.0 AS span
+  FROM numbered GROUP BY client, session
+)
+SELECT client, sum(n) AS requests, count(*) AS sessions, max(span) AS longest_session_s
+FROM sessions GROUP BY client
+"""
+
 TOP_CLIENTS_SQL = _REQUESTS + """
 SELECT client, count(*) AS requests FROM req WHERE client IS NOT NULL
 GROUP BY client ORDER BY requests DESC, client LIMIT 10
