@@ -48,10 +48,10 @@ def _resume(spark, parts, schema, run):
     half = len(parts) // 2
     for i, part in enumerate(parts[:half]):
         spark.read.parquet(part).drop("_day", "_drop").write.mode("append").parquet(src)
-    first = run(file_stream(spark, src, schema), work)
+    first = run(file_stream(spark, src, schema, max_files_per_trigger=1), work)
     for part in parts[half:]:
         spark.read.parquet(part).drop("_day", "_drop").write.mode("append").parquet(src)
-    return first, run(file_stream(spark, src, schema), work)
+    return first, run(file_stream(spark, src, schema, max_files_per_trigger=1), work)
 
 
 def test_visit_count_resumes_without_double_counting(spark, landed_visits):
