@@ -57,3 +57,14 @@ def test_line_scan_gives_one_record_per_physical_line(spark):
     assert scanned.columns == FILM_COLUMNS
     assert scanned.count() == lines
     assert lines > films.count()
+
+
+def test_inferred_and_token_mapped_reads(spark):
+    folder = new_work_dir(spark, "dialect")
+    with open(os.path.join(folder, "dialect.csv"), "w", encoding="utf-8") as fh:
+        fh.write(DIALECT)
+    inferred = read_csv(spark, folder, infer=True)
+    assert [f.dataType.simpleString() for f in inferred.schema.fields] == ["int", "string", "int"]
+    mapped = read_csv(spark, folder, "k int, txt string, n int", na_tokens=NA_TOKENS)
+    got = {r.k: r.txt for r in mapped.collect()}
+    assert got[6] is None and got[4] is None and got[1] == "one\ntwo"
