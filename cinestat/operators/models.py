@@ -38,6 +38,19 @@ TYPICAL_YEAR = 2005
 TYPICAL_MINUTES = 100
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Training rows over at least as many partitions as the session runs tasks at once.
+
+    Model fitting passes over the rows once per pipeline stage; a small input
+    stored in one file would otherwise run every pass in a single task. An
+    input that is already split is left as it is.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def _is_test(movie_id: Column) -> Column:
     return (movie_id % TEST_MODULUS) == 0
 
@@ -75,7 +88,7 @@ def score_model(films: DataFrame, reg_param: float = 0.01) -> DataFrame:
                                    "f_minutes_na", "v_genres", "v_regions"], outputCol="features"),
         LinearRegression(labelCol="rating_score", regParam=reg_param),
     ])
-    train = train.persist()
+    train = _spread(train).persist()
     try:
         model = pipeline.fit(train)
     finally:
@@ -128,7 +141,7 @@ def genre_tagger(films: DataFrame, selected_features: int = 4000, smoothing: flo
         .setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(selected_features),
         NaiveBayes(smoothing=smoothing, modelType="multinomial"),
     ])
-    train = train.persist()
+    train = _spread(train).persist()
     try:
         model = pipeline.fit(train)
     finally:
