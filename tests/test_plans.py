@@ -16,9 +16,10 @@ def tables():
     return data_dir("sf0.01")
 
 
-def test_top_per_tag_limits_each_group_before_the_shuffle(spark, tables):
-    text = plan(catalog.top_per_tag(spark, tables))
-    assert "WindowGroupLimit" in text
+@pytest.mark.parametrize("query", [catalog.top_per_tag, catalog.top_rated_per_year, catalog.top_words_per_tag])
+def test_per_group_top_k_limits_each_group_before_the_shuffle(spark, tables, query):
+    text = plan(query(spark, tables))
+    assert "WindowGroupLimit" in text and ", Partial" in text
 
 
 def test_top_rated_uses_top_n_not_a_full_sort(spark, tables):
