@@ -179,13 +179,15 @@ def approx_latency_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
                             ["p50_ms", "p90_ms", "p99_ms"], accuracy, count_name="latencies")
 
 
-def approx_distinct_clients(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct clients per day (HyperLogLog++; copies need no removal).
+def approx_distinct_clients(df: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct clients per event-time day (HyperLogLog; copies need no removal).
 
-    NULL clients are not counted; a day whose rows all lack a client shows 0.
+    An Apache DataSketches HLL sketch of 2^lg_k buckets (about 0.8% relative
+    standard error at the default) per day. NULL clients are not counted; a
+    day whose rows all lack a client shows 0.
     """
     return (df.groupBy(day_of("ts").alias("day_start"))
-            .agg(F.approx_count_distinct("client", rsd).alias("clients")))
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("client", lg_k)), F.lit(0)).alias("clients")))
 
 
 def late_arrival_profile(df: DataFrame) -> DataFrame:

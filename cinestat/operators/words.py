@@ -102,17 +102,20 @@ def approx_top_words(df: DataFrame, column: str = "summary", n: int = 10,
 HAN_CHARACTER = r"[\x{4E00}-\x{9FFF}]"
 
 
-def approx_distinct_words(df: DataFrame, column: str = "summary", rsd: float = 0.01) -> DataFrame:
+def approx_distinct_words(df: DataFrame, column: str = "summary", lg_k: int = 16) -> DataFrame:
     """Estimated distinct tokens per script ('han' or 'other') and overall ('all').
 
-    HyperLogLog++ with relative standard deviation ``rsd``; one aggregate with
-    a rollup gives the per-script rows and the total together. The sketch of
-    ``rsd=0.01`` has 16,384 registers (about 0.8% standard error); smaller
-    ``rsd`` grows the aggregation buffer fourfold per halving and slows every row.
+    One HyperLogLog sketch (Apache DataSketches, 2^lg_k buckets, about 0.4%
+    relative standard error at the default) per script in a single grouped
+    aggregate; the two sketches are then merged for the total, so the tokens
+    are read once. Scripts split the tokens, so the merged sketch counts every
+    token once.
     """
-    words = explode_tokens(df, column).withColumn(
-        "script", F.when(F.col("word").rlike(HAN_CHARACTER), F.lit("han")).otherwise(F.lit("other")))
-    rolled = words.rollup("script").agg(
-        F.approx_count_distinct("word", rsd).alias("distinct_words"), F.grouping("script").alias("_g"))
-    return rolled.select(F.when(F.col("_g") == 1, F.lit("all")).otherwise(F.col("script")).alias("script"),
-                         "distinct_words")
+    script = F.when(F.col("word").rlike(HAN_CHARACTER), F.lit("han")).otherwise(F.lit("other"))
+    per_script = (explode_tokens(df, column).withColumn("script", script)
+                  .groupBy("script").agg(F.hll_sketch_agg("word", lg_k).alias("_sketch")))
+    combined = per_script.agg(F.collect_list(F.struct("script", "_sketch")).alias("_parts"),
+                              F.hll_union_agg("_sketch").alias("_all"))
+    everything = F.concat("_parts", F.array(F.struct(F.lit("all").alias("script"), F.col("_all").alias("_sketch"))))
+    return (combined.select(F.inline(everything))
+            .select("script", F.hll_sketch_estimate("_sketch").alias("distinct_words")))
