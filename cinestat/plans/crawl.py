@@ -7,6 +7,10 @@ read back from storage.
 
 from __future__ import annotations
 
+import os
+import posixpath
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,12 +39,12 @@ def load_crawl_drops(raw: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame
             spark.read.parquet(f"{out_dir}/quarantine"))
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
-    """``path`` as its file system names it, scheme and authority included, no trailing '/'."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(hadoop_path).toString().rstrip("/")
+def _qualified(path: str) -> str:
+    """``path`` with its scheme, as an absolute, normalised location without a trailing '/'."""
+    parsed = urlparse(path)
+    if parsed.scheme in ("", "file"):
+        return "file://" + os.path.normpath(os.path.abspath(parsed.path if parsed.scheme else path))
+    return f"{parsed.scheme}://{parsed.netloc}{posixpath.normpath(parsed.path or '/')}".rstrip("/")
 
 
 def merge_crawl_into_catalogue(catalogue: DataFrame, typed: DataFrame, out_path: str,
@@ -53,10 +57,9 @@ def merge_crawl_into_catalogue(catalogue: DataFrame, typed: DataFrame, out_path:
     table is read while the new one is written. Rerunning with the same drops
     rewrites the same rows.
     """
-    spark = catalogue.sparkSession
-    target = _qualified(spark, out_path)
+    target = _qualified(out_path)
     for source in catalogue.inputFiles():
-        source = _qualified(spark, source)
+        source = _qualified(source)
         if source == target or source.startswith(target + "/"):
             raise ValueError(f"{out_path} holds the catalogue being read; write the merge elsewhere")
     ops.merge_latest(catalogue, typed, quarantined).write.mode("overwrite").parquet(out_path)
