@@ -1,6 +1,7 @@
 """Command line: run one query over a tables folder and write or show its result.
 
     python -m cinestat tag_stats /data/tables --out /results/tag_stats
+    python -m cinestat stream_visit_count /landing --work /shared/streams/visits
     spark-submit --py-files cinestat.zip cinestat/__main__.py top_per_tag /data/tables
 
 Without ``--out`` the first rows are printed. ``--list`` prints the query names.
@@ -37,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("--out", help="write the result here as Parquet (replacing it)")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --out")
+    parser.add_argument("--work", help="checkpoint and sink folder of a stream; reuse it to resume")
     parser.add_argument("--list", action="store_true", help="print the query names")
     args = parser.parse_args(argv)
     queries = available()
@@ -46,7 +48,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.query not in queries or not args.tables_dir:
         parser.error(f"unknown query or missing tables folder: {args.query}")
     spark = SparkSession.builder.appName(f"cinestat-{args.query}").getOrCreate()
-    result = queries[args.query](spark, args.tables_dir)
+    fn = queries[args.query]
+    if args.work and "work_dir" in fn.__code__.co_varnames:
+        result = fn(spark, args.tables_dir, work_dir=args.work)
+    else:
+        result = fn(spark, args.tables_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -146,3 +146,13 @@ def test_visits_per_minute_resume_equals_batch(spark, landed_visits):
                .select("visit_id", "ts").distinct())
     expected = on_time.groupBy(minute_of("ts").alias("window_start")).agg(F.count(F.lit(1)).alias("visits"))
     assert _rows(log.current(spark)) == _rows(expected)
+
+
+def test_stream_job_resumes_from_its_work_folder(spark):
+    from cinestat.plans import streams
+
+    folder = data_dir("sf0.001")
+    work = new_work_dir(spark, "resume-job")
+    first = streams.stream_visit_count(spark, folder, work_dir=work).first().visits
+    again = streams.stream_visit_count(spark, folder, work_dir=work).first().visits
+    assert first == again > 0
