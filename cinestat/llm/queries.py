@@ -8,10 +8,13 @@ Results hold counts and SHA-256 digests in place of long texts, so that runs can
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinestat.llm import decontaminate, dedup
+from cinestat.llm import bpe, decontaminate, dedup, quality, toxicity
+from cinestat.llm.training import fold, labelled
 from cinestat.sources.tables import table_path
 
 
@@ -33,3 +36,42 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: the size of its word set, its group of near copies, and whether it stays."""
     groups = dedup.near_duplicates(_table(spark, tables_dir, "documents"))
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def _judged(scores: DataFrame, folds: int, held_out: int) -> DataFrame:
+    return scores.select(
+        "doc_id", (fold("doc_id", folds) == held_out).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"), *[c for c in scores.columns if c not in ("doc_id", "score")])
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how likely it is toxic, with its offending sentences. One fold of four is held out of training."""
+    docs = _table(spark, tables_dir, "documents")
+    labels = _table(spark, tables_dir, "labels").where(fold("doc_id", 4) != 2)
+    return _judged(toxicity.score(docs, toxicity.fit(labelled(docs, labels, "toxic"))), 4, 2)
+
+
+def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how likely it is of good quality. One fold of five is held out of training."""
+    docs = _table(spark, tables_dir, "documents")
+    labels = _table(spark, tables_dir, "labels").where(fold("doc_id", 5) != 0)
+    return _judged(quality.score(docs, quality.fit(labelled(docs, labels, "quality"))), 5, 0)
+
+
+#: Rank file of the vocabulary for many languages, in the folder that TOKENIZER_DIR names.
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+
+
+def _ranks(tokenizer_dir: str | None) -> bytes:
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as file:
+        return file.read()
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: its number of tokens, and digests of the token ids and of the text decoded from them."""
+    ranks = _ranks(tokenizer_dir)
+    encoded = bpe.encode(_table(spark, tables_dir, "documents").select("doc_id", "text"), ranks).drop("text")
+    decoded = bpe.decode(encoded, ranks)
+    return decoded.select(
+        "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -43,6 +43,7 @@ class Words:
     hashes: np.ndarray  # uint64
     starts: np.ndarray  # byte offsets within the text
     bounds: np.ndarray
+    stems: np.ndarray  # hashes of the words' first bytes, a row for each length; 0 for shorter words
 
     def text_index(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
@@ -73,8 +74,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _spans(data: bytes, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and hash of each word of one piece of bytes."""
+def _spans(data: bytes, table: np.ndarray, stems: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Start of each word of one piece of bytes, and the hashes of the word and its stems."""
     normal = table[np.frombuffer(data, np.uint8)]
     inside = np.zeros(len(normal) + 2, bool)
     inside[1:-1] = normal != 0
@@ -83,19 +84,26 @@ def _spans(data: bytes, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.n
     up, down = _POWERS.upto(len(normal) + 1)
     sums = np.zeros(len(normal) + 1, np.uint64)
     np.cumsum(normal * up[: len(normal)], out=sums[1:])
-    return starts, ends, mix((sums[ends] - sums[starts]) * down[starts])
+    hashes = [mix((sums[ends] - sums[starts]) * down[starts])]
+    for size in stems:
+        first = mix((sums[np.minimum(starts + size, ends)] - sums[starts]) * down[starts])
+        hashes.append(np.where(ends - starts >= size, first, np.uint64(0)))
+    return starts, np.stack(hashes)
 
 
-def words(texts: list[bytes], table: np.ndarray) -> Words:
-    """All words of the texts. A text of many slices is cut at white space and put together again."""
+def words(texts: list[bytes], table: np.ndarray, stems: tuple[int, ...] = ()) -> Words:
+    """All words of the texts, with hashes of their first bytes for each length in ``stems``.
+
+    A text of many slices is cut at white space and put together again.
+    """
     if len(texts) == 1 and len(texts[0]) > 2 * SLICE_BYTES:
-        found = [(at + s, h) for at, piece in _pieces(texts[0]) for s, _, h in [_spans(piece, table)]]
-        starts, hashes = (np.concatenate(x) for x in zip(*found))
-        return Words(hashes, starts, np.array([0, len(hashes)]))
-    starts, _, hashes = _spans(b"\n".join(texts), table)
+        found = [(at + starts, hashes) for at, piece in _pieces(texts[0]) for starts, hashes in [_spans(piece, table, stems)]]
+        hashes = np.concatenate([x[1] for x in found], axis=1)
+        return Words(hashes[0], np.concatenate([x[0] for x in found]), np.array([0, hashes.shape[1]]), hashes[1:])
+    starts, hashes = _spans(b"\n".join(texts), table, stems)
     begins = np.cumsum([0] + [len(x) + 1 for x in texts])
     bounds = np.searchsorted(starts, begins)
-    return Words(hashes, starts - np.repeat(begins[:-1], np.diff(bounds)), bounds)
+    return Words(hashes[0], starts - np.repeat(begins[:-1], np.diff(bounds)), bounds, hashes[1:])
 
 
 def _pieces(text: bytes) -> Iterator[tuple[int, bytes]]:
@@ -134,10 +142,14 @@ def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(np.concatenate([runs[whole], rest])), np.concatenate([owner[: len(runs)][whole], short])
 
 
-def sliced(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Arrow batches in slices of about SLICE_BYTES of text, with the texts as bytes; null is empty."""
+def sliced(batches: Iterator[pa.RecordBatch], column: str = "text", lower: bool = False) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Arrow batches in slices of about SLICE_BYTES of text, with the texts as bytes; null is empty.
+
+    With ``lower``, letters of all scripts are in lower case.
+    """
     for batch in batches:
-        texts = batch.column(column).cast(pa.binary())
+        texts = batch.column(column)
+        texts = (pc.utf8_lower(texts) if lower else texts).cast(pa.binary())
         sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
         at = 0
         while at < batch.num_rows:
