@@ -10,8 +10,9 @@ threshold, and documents that links connect form a group.
    further step can lower a place: after one or two for most.
 2. Documents with equal sets fold into one class. Only one document of each goes on.
 3. Classes that agree in a band of the signature share a bucket. Each bucket compares all its
-   classes with its smallest one, on full sets. So a bucket of n near copies costs n comparisons.
-4. Buckets that still hold classes of different groups compare those across groups, and only those.
+   classes with its most central one, on full sets. So n near copies cost n comparisons.
+4. Classes that share a bucket but no group yet are compared if one of their rarest shingles is
+   the same, which holds for all that can be linked.
 5. Links join classes into groups (``components``).
 
 With bands of 5 places in 25 bands, a link at similarity 0.85 is missed with probability 4e-7.
@@ -101,14 +102,48 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch.column("doc_id"), _lists(np.concatenate(sets).view(np.int64), [len(s) for s in sets])], names=["doc_id", "shingles"])
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def _sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The full sets of the documents that ``ids`` names."""
+    return docs.join(ids, "doc_id", "left_semi").mapInArrow(_full_sets, "doc_id long, shingles array<long>").checkpoint()
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
-    pairs = pairs.checkpoint()
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = docs.join(ids, "doc_id", "left_semi").mapInArrow(_full_sets, "doc_id long, shingles array<long>").checkpoint()
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
+    return both.where(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b").checkpoint()
+
+
+def _to_centres(members: DataFrame, percent: int) -> DataFrame:
+    """Each bucket's documents paired with the one that meets most others in all its buckets."""
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
+    crowd = members.join(sizes, "bucket").groupBy("doc_id").agg(F.sum("size").alias("met"))
+    central = members.join(crowd, "doc_id").groupBy("bucket").agg(F.max_by("doc_id", "met").alias("centre"), F.max_by("n", "met").alias("m"))
+    alike = f"doc_id <> centre AND 100 * least(n, m) >= {percent} * greatest(n, m)"
+    return members.join(central, "bucket").where(alike).select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct().checkpoint()
+
+
+def _across(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of ``members`` (doc_id, n, component) in different groups that may still be linked.
+
+    Put each set's shingles in one common order, rarest first. Sets of the similarity asked for
+    then share one among their first few (n less what they must share, plus one), and enough must
+    follow the first one that they share. Small changes to a text make new, rare shingles, so this
+    leaves few pairs even among thousands of variants.
+    """
+    items = sets.join(members, "doc_id").select("doc_id", "n", "component", F.explode("shingles").alias("shingle"))
+    common = items.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
+    ranked = items.join(common, "shingle").groupBy("doc_id", "n", "component").agg(F.sort_array(F.collect_list(F.struct("df", "shingle"))).alias("known"))
+    # Shingles of no other set come first in the order; they fill their places without being kept.
+    room = F.expr(f"n - CAST(ceil({percent} * n / 100.0) AS INT) + 1 - (n - size(known))").cast("int")
+    first = ranked.where(room > 0).select("doc_id", "n", "component", F.expr("size(known)").alias("k"), F.posexplode(F.slice("known.shingle", 1, room)).alias("at", "shingle"))
+    # What follows a shingle in the order, itself included, limits what two sets share from there on.
+    first = first.select("doc_id", "n", "component", "shingle", F.expr("k - at").alias("left")).checkpoint()
+    mixed = first.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
+    left = first.join(mixed, "shingle")
+    right = left.select("shingle", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"), F.col("left").alias("right"))
+    alike = f"doc_id > b AND component <> other AND {100 + percent} * least(left, right) >= {percent} * (n + m)"
+    return left.join(right, "shingle").where(alike).select(F.col("doc_id").alias("a"), "b").distinct().checkpoint()
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -122,23 +157,20 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     sketches = docs.mapInArrow(_sketch, "doc_id long, n_shingles long, set1 long, set2 long, bands array<long>").checkpoint()
     filled = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = filled.groupBy("set1", "set2").agg(F.min("doc_id").alias("class")).checkpoint()
-    members = filled.join(classes.select(F.col("class").alias("doc_id")), "doc_id", "left_semi")
-    members = members.select("doc_id", F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket"))
-
-    buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    shared = members.join(buckets, "bucket").select("bucket", "doc_id", "n", "first").checkpoint()
-    sizes = shared.where("doc_id = first").select("bucket", F.col("n").alias("m"))
-    alike = f"100 * least(n, m) >= {percent} * greatest(n, m)"
-    to_first = shared.where("doc_id > first").join(sizes, "bucket").where(alike).select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
-    links = _linked(to_first, known, percent).checkpoint()
-
-    groups = components(links).checkpoint()
-    grouped = shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    banded = filled.join(classes.select(F.col("class").alias("doc_id")), "doc_id", "left_semi")
+    banded = banded.select("doc_id", F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket"))
+    shared = banded.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("bucket")
+    members = banded.join(shared, "bucket").checkpoint()
+
+    pairs = _to_centres(members, percent)
+    links = _confirmed(pairs, _sets(known, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()), percent)
+    groups = components(links).toDF("doc_id", "component").checkpoint()
+
+    grouped = members.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     mixed = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-    left = grouped.join(mixed, "bucket").select("bucket", "doc_id", "n", "component", "first").checkpoint()
-    right = left.where("doc_id > first").select("bucket", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-    across = left.where("doc_id > first").join(right, "bucket").where(f"doc_id > b AND component <> other AND {alike}")
-    more = _linked(across.select(F.col("doc_id").alias("a"), "b").distinct(), known, percent)
+    rest = grouped.join(mixed, "bucket").select("doc_id", "n", "component").distinct().checkpoint()
+    sets = _sets(known, rest.select("doc_id"))
+    more = _confirmed(_across(rest, sets, percent), sets, percent)
 
     groups = components(links.union(more)).toDF("class", "component")
     named = classes.join(groups, "class", "left").select("set1", "set2", F.coalesce("component", "class").alias("component")).checkpoint()
