@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinestat.llm import bpe, decontaminate, dedup, quality, toxicity
+from cinestat.llm import bpe, decontaminate, dedup, html, neighbours, pii, quality, secrets, toxicity
 from cinestat.llm.training import fold, labelled
 from cinestat.sources.tables import table_path
 
@@ -62,16 +62,45 @@ def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
-def _ranks(tokenizer_dir: str | None) -> bytes:
+def ranks(tokenizer_dir: str | None = None) -> bytes:
+    """The rank file's content, from the given folder or the one that TOKENIZER_DIR names."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as file:
         return file.read()
 
 
 def token_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: its number of tokens, and digests of the token ids and of the text decoded from them."""
-    ranks = _ranks(tokenizer_dir)
-    encoded = bpe.encode(_table(spark, tables_dir, "documents").select("doc_id", "text"), ranks).drop("text")
-    decoded = bpe.decode(encoded, ranks)
+    table = ranks(tokenizer_dir)
+    encoded = bpe.encode(_table(spark, tables_dir, "documents").select("doc_id", "text"), table).drop("text")
+    decoded = bpe.decode(encoded, table)
     return decoded.select(
         "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every string that might be a credential, with its document, how likely it is one, and a digest of it."""
+    found = secrets.scan(_table(spark, tables_dir, "documents"), secrets.fit(secrets.published_formats(spark)))
+    return found.select("doc_id", F.length("value").alias("n_chars"), F.sha2("value", 256).alias("value_sha256"), "probability", "is_secret")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: the main text of its HTML, without menus, adverts and the like."""
+    return html.extract(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _listed(spans: str) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how many strict finds of each kind, a digest of them, and all spans."""
+    found = pii.find_personal_data(_table(spark, tables_dir, "documents")).withColumn("base", F.filter("spans", lambda s: s["base"]))
+    counts = [F.expr(f"size(filter(base, s -> s.kind = '{kind}'))").cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2(_listed("base"), 256).alias("base_sha256"), _listed("spans").alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, by Euclidean distance."""
+    rows = _table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return neighbours.nearest(rows, F.col("vec_id") % 100 == 0)

@@ -151,3 +151,13 @@ def score(docs: DataFrame, model: Model, threshold: float = 0.3) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.score(texts)), pa.array(offending, pa.list_(pa.string()))], names=["doc_id", "score", "offending"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scored, "doc_id long, score double, offending array<string>")
+
+
+def keep_harmless(docs: DataFrame, model: Model, threshold: float = 0.3) -> DataFrame:
+    """The documents, all columns unchanged, that score below the threshold."""
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in sliced(batches, lower=True):
+            yield batch.filter(pa.array(model.score(texts) < threshold))
+
+    return docs.mapInArrow(kept, docs.schema)
