@@ -17,7 +17,7 @@ import base64
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: White space and what follows it up to the next. Control characters 1C-1F are no white space here.
 _PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 #: A task forgets its pieces when it knows more than this.
-_MOST_PIECES = 400_000
+_MOST_PIECES = 200_000
 
 
 def _characters() -> dict[int, str]:
@@ -50,17 +50,24 @@ class Codec:
         rank = {base64.b64decode(token): int(i) for token, i in map(bytes.split, ranks.splitlines()) if token}
         letters = _characters()
         spelled = {token: "".join(letters[b] for b in token) for token in rank}
-        merges = sorted(
-            (i, rank[token[:cut]], rank[token[cut:]], spelled[token[:cut]], spelled[token[cut:]])
-            for token, i in rank.items() for cut in range(1, len(token)) if token[:cut] in rank and token[cut:] in rank)
-        self.library = Tokenizer(models.BPE({spelled[t]: i for t, i in rank.items()}, [m[3:] for m in merges], ignore_merges=True))
-        self.library.pre_tokenizer = pre_tokenizers.Sequence(
-            [pre_tokenizers.Split(Regex(SPLIT), "isolated"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.rank, self.spelled = rank, spelled
         self.bytes_of = [b""] * (max(rank.values(), default=-1) + 1)
         for token, i in rank.items():
             self.bytes_of[i] = token
         self.known: dict[str, bytes] = {}
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already share the cores
+        rank, spelled = self.rank, self.spelled
+        merges = sorted(
+            (i, rank[token[:cut]], rank[token[cut:]], spelled[token[:cut]], spelled[token[cut:]])
+            for token, i in rank.items() for cut in range(1, len(token)) if token[:cut] in rank and token[cut:] in rank)
+        library = Tokenizer(models.BPE({spelled[t]: i for t, i in rank.items()}, [m[3:] for m in merges], ignore_merges=True))
+        library.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.Split(Regex(SPLIT), "isolated"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        return library
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
         split = [_PIECE.findall(text) for text in texts]
@@ -84,13 +91,6 @@ class Codec:
         return (np.cumsum(begins_character) - 1)[np.cumsum(sizes) - sizes] if len(ids) else sizes
 
 
-@lru_cache(maxsize=2)
-def codec(ranks: bytes) -> Codec:
-    """One codec for each process and rank file. Tasks already share the cores, so it uses one thread."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Codec(ranks)
-
-
 def _with_column(batch: pa.RecordBatch, new: dict[str, pa.Array], names: list[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([new[name] if name in new else batch.column(i) for i, name in enumerate(names)], names=names)
 
@@ -108,7 +108,7 @@ def encode(docs: DataFrame, ranks: bytes, offsets: bool = False) -> DataFrame:
     names = filled.columns
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = codec(shared.value)
+        coder = Codec(shared.value)
         for batch, texts in sliced(batches):
             texts = [t.decode(errors="replace") for t in texts]
             ids = coder.encode(texts)
@@ -127,7 +127,7 @@ def decode(docs: DataFrame, ranks: bytes) -> DataFrame:
     names = filled.columns
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = codec(shared.value)
+        coder = Codec(shared.value)
         for batch, tokens in sliced(batches, "tokens"):
             texts = [coder.decode(np.frombuffer(t, "<u4")) for t in tokens]
             yield _with_column(batch, {"decoded": pa.array(texts, pa.binary())}, names)

@@ -219,24 +219,36 @@ def remove_overlap(docs: DataFrame, items: DataFrame, window: int = WINDOW, max_
     A document of which more than ``max_coverage`` is hit goes as a whole; from the others the hit
     passages are cut. Columns are those of ``docs``; ``n_chars``, where there is one, follows the text.
     """
-    others = [name for name in docs.columns if name != "text"]
-    plain = docs.select(F.struct(F.lit(0).alias(""), *[f"`{name}`" for name in others]).alias("row"), "text")
-    found = find_overlap(plain, items, window).where(hit_words() <= max_coverage * F.greatest("n_words", F.lit(1)))
-    schema = StructType([*plain.schema.fields])
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, spans = batch.column("text").to_pylist(), batch.column("hit_spans").to_pylist()
-            for i, edges in enumerate(spans):
-                if edges:
-                    hit = np.zeros(edges[-1], bool)
-                    for start, end in zip(edges[::2], edges[1::2]):
-                        hit[start:end] = True
-                    texts[i] = _cut(texts[i].encode(), hit).decode()
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], names=["row", "text"])
-
-    clean = found.select("row", "text", "hit_spans").mapInArrow(cut, schema)
-    restored = {name: F.col(f"row.`{name}`") for name in others} | {"text": F.col("text")}
-    if "n_chars" in others:
-        restored["n_chars"] = F.when(F.col("row.n_chars").isNotNull(), F.length("text")).cast(docs.schema["n_chars"].dataType)
-    return clean.select(*[restored[name].alias(name) for name in docs.columns])
+    names = docs.columns
+
+    def cutter(shared) -> Callable:
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            automaton = shared.value
+            for batch, texts in sliced(batches):
+                keep, new = np.ones(len(texts), bool), {}
+                for i in automaton.suspects(words(texts, ALPHANUMERIC)).tolist():
+                    hit, found = automaton.hits(split_words(texts[i]))
+                    keep[i] = hit.mean() <= max_coverage
+                    if found:
+                        new[i] = _cut(texts[i], hit).decode(errors="replace")
+                yield _replaced(batch, new, names).filter(pa.array(keep))
+
+        return cut
+
+    for automaton in _automata(items, window):
+        docs = docs.mapInArrow(cutter(docs.sparkSession.sparkContext.broadcast(automaton)), docs.schema)
+    return docs
+
+
+def _replaced(batch: pa.RecordBatch, new: dict[int, str], names: list[str]) -> pa.RecordBatch:
+    """The batch with new texts in some rows, and their lengths in ``n_chars``."""
+    if not new:
+        return batch
+    columns = dict(zip(names, batch.columns))
+    for name, change in (("text", lambda text, _: text), ("n_chars", lambda text, old: None if old is None else len(text))):
+        if name in columns:
+            values = columns[name].to_pylist()
+            for i, text in new.items():
+                values[i] = change(text, values[i])
+            columns[name] = pa.array(values, columns[name].type)
+    return pa.RecordBatch.from_arrays(list(columns.values()), names=names)
