@@ -29,3 +29,9 @@ def exact_mean(col: Column | str) -> Column:
 def rounded_mean(col: Column | str, digits: int = 2) -> Column:
     """Mean rounded half up to ``digits`` places from the exact decimal mean."""
     return F.round(F.avg(as_decimal(col)), digits).cast("double")
+
+
+def whole_mean(col: Column | str) -> Column:
+    """Mean of whole numbers of any size, as a double: their exact sum over their count."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.try_divide(F.sum(c.cast("decimal(28,0)")).cast("double"), F.count(c))

@@ -18,7 +18,8 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 WHITESPACE_RUN = WHITESPACE_CLASS + "+"
-TRIM_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+#: The same 29 characters as a string.
+WHITESPACE = "".join(map(chr, [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 
 
 def _col(col: Column | str) -> Column:
@@ -27,7 +28,7 @@ def _col(col: Column | str) -> Column:
 
 def strip_ws(col: Column | str) -> Column:
     """Remove leading and trailing whitespace of all 29 kinds."""
-    return F.regexp_replace(_col(col), TRIM_WHITESPACE, "")
+    return F.btrim(_col(col), F.lit(WHITESPACE))
 
 
 def tokens(col: Column | str) -> Column:

@@ -11,7 +11,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import IntegralType, NumericType
 
 from cinestat.functions.missing import is_missing
 
@@ -56,7 +56,7 @@ def numeric_summary(df: DataFrame, columns: Iterable[str] | None = None) -> Data
     NULL and NaN are skipped. The mean is exact on the decimal values; the
     standard deviation is NULL below two values.
     """
-    from cinestat.functions.stats import exact_mean
+    from cinestat.functions.stats import exact_mean, whole_mean
 
     names = list(columns) if columns is not None else numeric_columns(df)
     aggs = []
@@ -65,7 +65,7 @@ def numeric_summary(df: DataFrame, columns: Iterable[str] | None = None) -> Data
         v = F.when(~is_missing(F.col(name), dt), F.col(name))
         aggs += [
             F.count(v).alias(f"_c{i}"),
-            exact_mean(v).alias(f"_a{i}"),
+            (whole_mean(v) if isinstance(dt, IntegralType) else exact_mean(v)).alias(f"_a{i}"),
             F.stddev_samp(v.cast("double")).alias(f"_s{i}"),
             F.min(v).cast("double").alias(f"_lo{i}"),
             F.max(v).cast("double").alias(f"_hi{i}"),

@@ -1,12 +1,9 @@
 """Streaming jobs over the request log.
 
-Copies of a request repeat every value, ``received_at`` included, and
-``received_at`` is the time the record reached storage, so it only grows along
-the log. De-duplication keys on (visit_id, received_at) under a watermark on
-``received_at``: the state of a request is dropped once the watermark passes
-it, and any copy arriving later is older than the watermark and is discarded
-as late. State therefore stays bounded by the watermark delay, not by the
-length of the log.
+Copies of a request share its visit_id and may arrive at any time, files may
+land out of order, and every request counts. So de-duplication remembers all
+ids and has no watermark, which would drop late rows. The ids are kept in the
+state store; with RocksDB they lie on disk, 8 bytes each plus overhead.
 """
 
 from __future__ import annotations
@@ -17,19 +14,14 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from cinestat.functions.web import base_path, counted_visit, instant_to_ntz, ntz_to_instant
 from cinestat.operators.visits import OUTAGE_GAP_SECONDS, outages_from_minutes
-from cinestat.sources.tables import VISITS_SCHEMA
-from cinestat.streaming.runtime import UpdateLog, run_available
+from cinestat.streaming.runtime import UpdateLog, read_if_present, run_available
 
-DEDUP_DELAY = "1 hour"
 LATE_LIMIT_SECONDS = 600
 
 
-def unique_requests(visits: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Stream of requests with redelivered copies removed."""
-    return (visits.withColumn("_arrival", ntz_to_instant("received_at"))
-            .withWatermark("_arrival", delay)
-            .dropDuplicates(["visit_id", "_arrival"])
-            .drop("_arrival"))
+def unique_requests(visits: DataFrame) -> DataFrame:
+    """Stream of requests with redelivered copies removed, however late they come."""
+    return visits.dropDuplicates(["visit_id"])
 
 
 def dedup_to_table(visits: DataFrame, out_path: str, checkpoint: str) -> None:
@@ -58,15 +50,12 @@ def visits_per_minute(visits: DataFrame, out: str, checkpoint: str,
                       late_limit_s: int = LATE_LIMIT_SECONDS) -> UpdateLog:
     """Counted visits per one-minute event-time window, dropping deliveries over the limit late.
 
-    The delay test is explicit (received_at at most ``late_limit_s`` after ts);
-    the event-time watermark of the same size lets Spark retire old windows and
-    de-duplication state.
+    The delay test compares each row's own times (received_at at most
+    ``late_limit_s`` after ts), so the order in which files land does not matter.
     """
     delay_us = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_at"))
-    on_time = (visits.filter(delay_us <= late_limit_s * 1_000_000)
+    on_time = (unique_requests(visits.filter(delay_us <= late_limit_s * 1_000_000))
                .withColumn("_event", ntz_to_instant("ts"))
-               .withWatermark("_event", f"{late_limit_s} seconds")
-               .dropDuplicates(["visit_id", "_event"])
                .filter(counted_visit()))
     counts = (on_time.groupBy(F.window("_event", "1 minute").alias("w"))
               .agg(F.count(F.lit(1)).alias("visits"))
@@ -115,26 +104,21 @@ class OutageSink:
         closed.write.mode("overwrite").parquet(f"{self.out}/closed/_batch={batch_id}")
 
     def _closed_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        try:
-            return spark.read.parquet(f"{self.out}/closed").filter(F.col("_batch") < batch_id)
-        except Exception:
-            return None
+        closed = read_if_present(spark, f"{self.out}/closed")
+        return None if closed is None else closed.filter(F.col("_batch") < batch_id)
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The full outage list after the newest batch."""
-        try:
-            log = spark.read.parquet(f"{self.out}/outages")
-        except Exception:
+        log = read_if_present(spark, f"{self.out}/outages")
+        if log is None:
             return spark.createDataFrame([], OUTAGE_SCHEMA)
         newest = log.agg(F.max("_batch").alias("_m"))
         return log.join(newest, log["_batch"] == newest["_m"]).select("start_ts", "end_ts", "failed_calls")
 
     def closed(self, spark: SparkSession) -> DataFrame:
         """Every outage emitted to the closed feed so far."""
-        try:
-            return spark.read.parquet(f"{self.out}/closed").drop("_batch")
-        except Exception:
-            return spark.createDataFrame([], OUTAGE_SCHEMA)
+        closed = read_if_present(spark, f"{self.out}/closed")
+        return spark.createDataFrame([], OUTAGE_SCHEMA) if closed is None else closed.drop("_batch")
 
 
 OUTAGE_SCHEMA = "start_ts timestamp_ntz, end_ts timestamp_ntz, failed_calls long"
@@ -161,4 +145,3 @@ COUNT_SCHEMA = StructType([StructField("visits", LongType())])
 PATH_SCHEMA = StructType([StructField("base_path", StringType()), StructField("requests", LongType())])
 MINUTE_COUNT_SCHEMA = StructType([StructField("window_start", TimestampNTZType()),
                                   StructField("visits", LongType())])
-VISITS_OUT_SCHEMA = VISITS_SCHEMA

@@ -5,6 +5,8 @@ a first run sees only the early files, a second run with the same checkpoint
 sees the rest, and the final result must equal the batch result over all rows.
 """
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -156,3 +158,27 @@ def test_stream_job_resumes_from_its_work_folder(spark):
     first = streams.stream_visit_count(spark, folder, work_dir=work).first().visits
     again = streams.stream_visit_count(spark, folder, work_dir=work).first().visits
     assert first == again > 0
+
+
+def test_rows_that_land_batches_late_still_count(spark, tmp_path):
+    """Files in any order, a stop in between: the stream equals the batch result."""
+    from cinestat.plans import streams
+    from cinestat.plans import visits as batch_queries
+
+    log = spark.read.parquet(os.path.join(data_dir("sf0.001"), "visits.parquet")).orderBy("received_at")
+    parts = [log.filter(F.pmod(F.col("visit_id"), F.lit(4)) == i) for i in range(2)]
+    parts = [log.filter("visit_id % 4 > 1").orderBy(F.desc("received_at")), *parts]
+    tables, work = str(tmp_path / "tables"), str(tmp_path / "work")
+    for part in parts:  # each lands after the one before was processed
+        part.coalesce(1).write.mode("append").parquet(f"{tables}/visits.parquet")
+        found = streams.stream_visit_count_by_path(spark, tables, work)
+    expected = log.select("visit_id", F.split("path", r"\?")[0].alias("base_path")).distinct().groupBy("base_path").count()
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+    assert streams.stream_visit_dedup(spark, tables).count() == batch_queries.visit_dedup(spark, tables).count()
+
+
+def test_numeric_summary_of_large_ids(spark):
+    from cinestat.operators.profiling import numeric_summary
+
+    rows = spark.range(300_000).select((F.col("id") + 900_000_000_000_000_000).alias("movie_id"))
+    assert numeric_summary(rows).first()["mean"] == pytest.approx(900_000_000_000_149_999.5)
