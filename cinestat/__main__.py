@@ -1,6 +1,7 @@
 """Command line: run one query over a tables folder and write or show its result.
 
     python -m cinestat tag_stats /data/tables --out /results/tag_stats
+    python -m cinestat catalog_report /data/films.csv --work /results/report
     python -m cinestat stream_visit_count /landing --work /shared/streams/visits
     spark-submit --py-files cinestat.zip cinestat/__main__.py top_per_tag /data/tables
 
@@ -36,9 +37,9 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="cinestat", description=__doc__.splitlines()[0])
     parser.add_argument("query", nargs="?")
     parser.add_argument("tables_dir", nargs="?")
-    parser.add_argument("--out", help="write the result here as Parquet (replacing it)")
+    parser.add_argument("--out", help="write the result to this new folder as Parquet")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --out")
-    parser.add_argument("--work", help="checkpoint and sink folder of a stream; reuse it to resume")
+    parser.add_argument("--work", help="folder of a stream or job; reuse it to resume the stream or replace the job's results")
     parser.add_argument("--list", action="store_true", help="print the query names")
     args = parser.parse_args(argv)
     queries = available()
@@ -54,7 +55,7 @@ def main(argv: list[str] | None = None) -> int:
     else:
         result = fn(spark, args.tables_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.rows, truncate=False)
     return 0

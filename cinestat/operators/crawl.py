@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinestat.functions.missing import NA_TOKENS, null_if_token
+from cinestat.functions.missing import null_if_token, present_text
 from cinestat.functions.text import strip_ws
 from cinestat.sources.tables import FILM_COLUMNS, FILMS_SCHEMA
 
@@ -43,17 +43,12 @@ def map_na_tokens(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return df.select(*[null_if_token(F.col(c)).alias(c) if c in names else F.col(c) for c in df.columns])
 
 
-def field_present(raw: Column) -> Column:
-    """True when a raw field is not NULL and, trimmed, neither empty nor a missing token."""
-    return raw.isNotNull() & ~strip_ws(raw).isin(*NA_TOKENS)
-
-
 def field_checks(df: DataFrame) -> DataFrame:
     """Adds, per field f, ``f__present`` and (numeric fields) ``f__typed`` and ``f__invalid``."""
     out = df
     for name in FILM_COLUMNS:
         raw = F.col(name)
-        out = out.withColumn(f"{name}__present", field_present(raw))
+        out = out.withColumn(f"{name}__present", present_text(raw))
     for name, (pattern, target) in NUMERIC_RULES.items():
         text = strip_ws(F.col(name))
         typed = F.when(F.col(f"{name}__present") & text.rlike(pattern), text.try_cast(target))
@@ -102,14 +97,6 @@ def quarantine_rows(raw: DataFrame) -> DataFrame:
             .filter(F.size("bad_columns") > 0))
 
 
-def split_valid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed rows, quarantined rows) from one definition of the checks."""
-    checked = field_checks(raw)
-    quarantined = (checked.select("line_id", "batch_id", bad_columns(checked).alias("bad_columns"))
-                   .filter(F.size("bad_columns") > 0))
-    return typed_rows(checked), quarantined
-
-
 def batch_profile(raw: DataFrame) -> DataFrame:
     """Per drop and field: rows, missing values and invalid values.
 
@@ -147,15 +134,14 @@ def merge_latest(catalogue: DataFrame, typed: DataFrame, quarantined: DataFrame
     """Upsert: films without crawl rows stay as they are, crawled films take the latest crawl.
 
     With ``quarantined`` (rows keyed by line_id), those crawl rows are left
-    out before the latest row per film is chosen. An anti join keeps the
-    untouched catalogue rows (repeats included); Spark picks the join strategy
-    from runtime sizes, and AQE splits a skewed key.
+    out before the latest row per film is chosen. An anti join with the plain
+    crawled ids keeps the untouched catalogue rows (repeats included): without
+    an aggregate below the join, AQE can split a film that holds many rows.
     """
     if quarantined is not None:
         typed = typed.join(quarantined.select("line_id"), "line_id", "left_anti")
-    latest = latest_per_film(typed).select(*FILM_COLUMNS)
-    untouched = catalogue.select(*FILM_COLUMNS).join(latest.select("movie_id"), "movie_id", "left_anti")
-    return untouched.unionByName(latest)
+    untouched = catalogue.select(*FILM_COLUMNS).join(typed.select("movie_id"), "movie_id", "left_anti")
+    return untouched.unionByName(latest_per_film(typed).select(*FILM_COLUMNS))
 
 
 def score_changes(typed: DataFrame) -> DataFrame:

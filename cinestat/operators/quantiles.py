@@ -10,6 +10,10 @@ ceil(q n) in ascending order) without sorting a whole group in one task:
 3. only the values inside the bracket, about 4 n/accuracy of them, are counted
    per distinct value and ranked.
 
+The brackets, one row per group, are written out between the steps. Spark then knows their size
+before it plans the joins and, while they are small, sends them to the rows; so the rows of a group
+are never gathered, however few groups there are.
+
 If the bracket ever misses (it cannot unless the sketch breaks its bound),
 the query widens it to the whole group and stays exact.
 """
@@ -21,6 +25,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinestat.session import new_work_dir
+
 
 def approx_quantiles(df: DataFrame, group: Iterable[str], value: str, qs: Iterable[float],
                      names: Iterable[str], accuracy: int = 10000, count_name: str | None = None) -> DataFrame:
@@ -49,27 +55,33 @@ def nearest_rank(df: DataFrame, group: Iterable[str], value: str, q: float, name
     extra = dict(extra or {})
     slack = 2.0 / accuracy
     v = F.when(~F.isnan(value), F.col(value))
-    bounds = df.groupBy(*group).agg(
+    spark, work = df.sparkSession, new_work_dir(df.sparkSession, "quantile")
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
+    bounds = stored(df.groupBy(*group).agg(
         F.count(v).alias("_n"),
         F.percentile_approx(v, [max(q - slack, 0.0), min(q + slack, 1.0)], accuracy).alias("_b"),
         F.min(v).alias("_min"), F.max(v).alias("_max"), *[c.alias(n) for n, c in extra.items()],
     ).select(*group, "_n", F.ceil(F.col("_n") * F.lit(q)).cast("long").alias("_r"),
-             F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"), "_min", "_max", *extra)
+             F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"), "_min", "_max", *extra), "bounds")
     present = df.select(*group, value).filter(F.col(value).isNotNull() & ~F.isnan(value))
-    keys = bounds.filter(F.col("_n") > 0).select(*group, "_n", "_r", "_lo", "_hi", "_min", "_max")
+    keys = bounds.filter(F.col("_n") > 0).select(*group, "_r", "_lo", "_hi", "_min", "_max")
     # Exact counts below and up to the bracket; widen it where it misses the rank.
     checked = (present.join(keys, group)
-               .groupBy(*group, "_n", "_r", "_lo", "_hi", "_min", "_max")
+               .groupBy(*group, "_r", "_lo", "_hi", "_min", "_max")
                .agg(F.count_if(F.col(value) < F.col("_lo")).alias("_below"),
                     F.count_if(F.col(value) <= F.col("_hi")).alias("_upto")))
     ok = (F.col("_below") < F.col("_r")) & (F.col("_upto") >= F.col("_r"))
-    fixed = checked.select(
+    brackets = stored(checked.select(
         *group, "_r",
         F.when(ok, F.col("_lo")).otherwise(F.col("_min")).alias("_lo"),
         F.when(ok, F.col("_hi")).otherwise(F.col("_max")).alias("_hi"),
         F.when(ok, F.col("_below")).otherwise(F.lit(0)).alias("_below"),
-    )
-    inside = (present.join(fixed, group)
+    ), "brackets")
+    inside = (present.join(brackets, group)
               .filter((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
               .groupBy(*group, "_r", "_below", value).agg(F.count(F.lit(1)).alias("_k")))
     w = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -69,11 +69,34 @@ def _rank_order():
     return [F.desc("rating_score"), F.asc("movie_id"), F.desc("rating_count")]
 
 
+def best_films(cleaned: DataFrame, n: int = 10) -> DataFrame:
+    """The best-scored of the cleaned films with more than 10,000 votes."""
+    return ranking.top_n(cleaned, _rank_order(), n, where=F.col("rating_count") > TOP_RATED_MIN_VOTES,
+                         columns=["title", "rating_score", "year", "rating_count", "genres"])
+
+
+def best_films_per_tag(cleaned: DataFrame, k: int = 3) -> DataFrame:
+    """Per genre tag, the best-scored of the cleaned films with more than 5,000 votes, by tag and rank."""
+    films = cleaned.select("movie_id", "title", "rating_score", "rating_count", "year", "genres")
+    tagged = tags.explode_tags(films.filter(F.col("rating_count") > TOP_PER_TAG_MIN_VOTES))
+    ranked = ranking.top_per_group(tagged, ["genre_single"], _rank_order(), k, rank_name="rank_in_genre")
+    return (ranked.select("genre_single", "title", "rating_score", "year", "rank_in_genre")
+            .orderBy("genre_single", "rank_in_genre"))
+
+
+def analysis_results(cleaned: DataFrame) -> dict[str, DataFrame]:
+    """Q1 to Q4 over a cleaned catalogue, each as its own lazy DataFrame."""
+    return {
+        "tag_stats": tags.tag_stats(cleaned, exclude=[UNKNOWN_GENRE]),
+        "top_rated": best_films(cleaned),
+        "year_trend": trends.period_trend(cleaned, "year", TREND_SINCE),
+        "top_per_tag": best_films_per_tag(cleaned),
+    }
+
+
 def top_rated(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The best-scored cleaned films with more than 10,000 votes."""
-    films = cleaned_films(spark, tables_dir)
-    return ranking.top_n(films, _rank_order(), n, where=F.col("rating_count") > TOP_RATED_MIN_VOTES,
-                         columns=["title", "rating_score", "year", "rating_count", "genres"])
+    return best_films(cleaned_films(spark, tables_dir), n)
 
 
 def year_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,12 +106,7 @@ def year_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_per_tag(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Within each genre tag, the best-scored films with more than 5,000 votes."""
-    films = cleaned_films(spark, tables_dir).select("movie_id", "title", "rating_score", "rating_count",
-                                                    "year", "genres")
-    tagged = tags.explode_tags(films.filter(F.col("rating_count") > TOP_PER_TAG_MIN_VOTES))
-    ranked = ranking.top_per_group(tagged, ["genre_single"], _rank_order(), k, rank_name="rank_in_genre")
-    return (ranked.select("genre_single", "title", "rating_score", "year", "rank_in_genre")
-            .orderBy("genre_single", "rank_in_genre"))
+    return best_films_per_tag(cleaned_films(spark, tables_dir), k)
 
 
 def top_rated_per_year(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:

@@ -7,16 +7,13 @@ read back from storage.
 
 from __future__ import annotations
 
-import os
-import posixpath
-from urllib.parse import urlparse
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinestat.functions.text import WHITESPACE_CLASS
 from cinestat.operators import crawl as ops
 from cinestat.session import new_work_dir
+from cinestat.sources.runs import announce, new_run
 from cinestat.sources.tables import FILM_COLUMNS, read_crawl_rows, read_films
 
 
@@ -30,40 +27,30 @@ def load_crawl_drops(raw: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame
     spark = raw.sparkSession
     checked = ops.field_checks(raw)
     typed = ops.typed_rows(checked, [ops.bad_columns(checked).alias("_bad")])
-    typed.write.mode("overwrite").parquet(f"{out_dir}/typed")
+    typed.write.parquet(f"{out_dir}/typed")
     written = spark.read.parquet(f"{out_dir}/typed")
     (written.filter(F.size("_bad") > 0)
      .select("line_id", "batch_id", F.col("_bad").alias("bad_columns"))
-     .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
+     .write.parquet(f"{out_dir}/quarantine"))
     return (spark.read.parquet(f"{out_dir}/typed").drop("_bad"),
             spark.read.parquet(f"{out_dir}/quarantine"))
 
 
-def _qualified(path: str) -> str:
-    """``path`` with its scheme, as an absolute, normalised location without a trailing '/'."""
-    parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        return "file://" + os.path.normpath(os.path.abspath(parsed.path if parsed.scheme else path))
-    return f"{parsed.scheme}://{parsed.netloc}{posixpath.normpath(parsed.path or '/')}".rstrip("/")
-
-
-def merge_crawl_into_catalogue(catalogue: DataFrame, typed: DataFrame, out_path: str,
+def merge_crawl_into_catalogue(catalogue: DataFrame, typed: DataFrame, out_dir: str,
                                quarantined: DataFrame | None = None) -> DataFrame:
-    """Write the upserted catalogue to ``out_path`` as a whole (overwrite) and return it.
+    """Write the upserted catalogue as the new current one of ``out_dir`` and return it.
 
     Every typed crawl row with a movie_id takes part, its invalid fields
     already NULL; pass ``quarantined`` to hold the quarantined rows out
-    instead. The output must not be the catalogue's own location: the old
-    table is read while the new one is written. Rerunning with the same drops
-    rewrites the same rows.
+    instead. Each merge is a run of its own (see ``cinestat.sources.runs``), so
+    ``catalogue`` may be the current catalogue of the same folder. Merging the
+    same drops again gives the same rows.
     """
-    target = _qualified(out_path)
-    for source in catalogue.inputFiles():
-        source = _qualified(source)
-        if source == target or source.startswith(target + "/"):
-            raise ValueError(f"{out_path} holds the catalogue being read; write the merge elsewhere")
-    ops.merge_latest(catalogue, typed, quarantined).write.mode("overwrite").parquet(out_path)
-    return catalogue.sparkSession.read.parquet(out_path)
+    spark, run = catalogue.sparkSession, new_run(out_dir)
+    ops.merge_latest(catalogue, typed, quarantined).write.parquet(f"{run}/films")
+    merged = spark.read.parquet(f"{run}/films")
+    announce(run, merged.agg(F.count(F.lit(1)).alias("rows_written")).select(F.lit("films").alias("result"), "rows_written"))
+    return merged
 
 
 def csv_na_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,11 +71,11 @@ def crawl_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantined
 
 
-def crawl_merge_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The catalogue after upserting the latest valid crawl record of every film."""
+def crawl_merge_latest(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The catalogue after upserting the latest crawl record with a valid id of every film."""
     typed = ops.type_crawl_rows(read_crawl_rows(spark, tables_dir))
-    out = new_work_dir(spark, "catalogue-merged")
-    return merge_crawl_into_catalogue(read_films(spark, tables_dir), typed, f"{out}/films")
+    return merge_crawl_into_catalogue(read_films(spark, tables_dir), typed,
+                                      work_dir or new_work_dir(spark, "catalogue-merged"))
 
 
 def crawl_merge_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,7 +87,7 @@ def crawl_merge_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     work = new_work_dir(spark, "catalogue-merged-valid")
     typed, quarantined = load_crawl_drops(read_crawl_rows(spark, tables_dir), f"{work}/load")
-    return merge_crawl_into_catalogue(read_films(spark, tables_dir), typed, f"{work}/films", quarantined)
+    return merge_crawl_into_catalogue(read_films(spark, tables_dir), typed, f"{work}/merged", quarantined)
 
 
 def crawl_score_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """The batch jobs of the catalogue: cleaning, analysis, and both combined.
 
-Each job writes its result tables as Parquet under an output folder, replacing
-earlier results, and returns one row per written table with its row count,
-read back from storage.
+Each job writes its result tables as Parquet and describes them in one row per table with its row
+count. Running a job again with the same output folder replaces its results (see
+``cinestat.sources.runs``); ``result_table`` reads a current one.
 """
 
 from __future__ import annotations
@@ -13,32 +13,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinestat.operators import cleaning, profiling, ranking, tags, trends
-from cinestat.operators.cleaning import UNKNOWN_GENRE
+from cinestat.operators import cleaning, profiling
 from cinestat.plans import catalog as _catalog_sql
-from cinestat.plans.catalog import TOP_PER_TAG_MIN_VOTES, TOP_RATED_MIN_VOTES, TREND_SINCE
+from cinestat.plans.catalog import analysis_results
 from cinestat.session import new_work_dir
+from cinestat.sources.runs import announce, current_run, new_run
 from cinestat.sources.tables import FILMS_SCHEMA, NUMERIC_FIELDS, read_films
 
 
-def analysis_results(cleaned: DataFrame) -> dict[str, DataFrame]:
-    """Q1 to Q4 over a cleaned catalogue, each as its own lazy DataFrame."""
-    order = [F.desc("rating_score"), F.asc("movie_id"), F.desc("rating_count")]
-    tagged = tags.explode_tags(cleaned.filter(F.col("rating_count") > TOP_PER_TAG_MIN_VOTES)
-                               .select("movie_id", "title", "rating_score", "rating_count", "year", "genres"))
-    return {
-        "tag_stats": tags.tag_stats(cleaned, exclude=[UNKNOWN_GENRE]),
-        "top_rated": ranking.top_n(cleaned, order, 10, where=F.col("rating_count") > TOP_RATED_MIN_VOTES,
-                                   columns=["title", "rating_score", "year", "rating_count", "genres"]),
-        "year_trend": trends.period_trend(cleaned, "year", TREND_SINCE),
-        "top_per_tag": ranking.top_per_group(tagged, ["genre_single"], order, 3, rank_name="rank_in_genre")
-        .select("genre_single", "title", "rating_score", "year", "rank_in_genre"),
-    }
-
-
-def write_results(spark: SparkSession, results: dict[str, DataFrame], out_dir: str,
-                  parallel: int = 4) -> DataFrame:
-    """Write each result to ``out_dir/<name>`` (overwrite); rows per written table.
+def write_results(spark: SparkSession, results: dict[str, DataFrame], run: str, parallel: int = 4) -> DataFrame:
+    """Write each result to ``<run>/<name>`` and announce the run; rows per written table.
 
     The results are independent, so up to ``parallel`` writes are submitted at
     once from separate threads; Spark schedules their tasks side by side, which
@@ -46,13 +30,32 @@ def write_results(spark: SparkSession, results: dict[str, DataFrame], out_dir: s
     """
     def write(item: tuple[str, DataFrame]) -> None:
         name, df = item
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        df.write.parquet(f"{run}/{name}")
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         list(pool.map(write, results.items()))
-    counts = [spark.read.parquet(f"{out_dir}/{name}").agg(F.count(F.lit(1)).alias("rows_written"))
+    counts = [spark.read.parquet(f"{run}/{name}").agg(F.count(F.lit(1)).alias("rows_written"))
               .select(F.lit(name).alias("result"), "rows_written") for name in results]
-    return reduce(DataFrame.unionByName, counts)
+    return announce(run, reduce(DataFrame.unionByName, counts))
+
+
+def result_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """The table ``name`` of the newest complete run in ``out_dir``."""
+    run = current_run(spark, out_dir)
+    if run is None:
+        raise FileNotFoundError(f"no job has completed in {out_dir}")
+    return spark.read.parquet(f"{run}/{name}")
+
+
+def _clean_and_profile(films: DataFrame, run: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The cleaned catalogue, written once and read back, and the results that describe the cleaning."""
+    cleaning.clean(films).write.parquet(f"{run}/films_clean")
+    cleaned = films.sparkSession.read.schema(FILMS_SCHEMA).parquet(f"{run}/films_clean")
+    return cleaned, {
+        "missing_profile": profiling.missing_profile(films),
+        "clean_audit": cleaning.clean_audit(films),
+        "numeric_summary": profiling.numeric_summary(cleaned, NUMERIC_FIELDS),
+    }
 
 
 def cleaning_job(films: DataFrame, out_dir: str) -> DataFrame:
@@ -61,19 +64,15 @@ def cleaning_job(films: DataFrame, out_dir: str) -> DataFrame:
     Writes ``missing_profile``, ``clean_audit``, ``numeric_summary`` and the
     cleaned catalogue ``films_clean``; returns the cleaned catalogue as written.
     """
-    spark = films.sparkSession
-    profiling.missing_profile(films).write.mode("overwrite").parquet(f"{out_dir}/missing_profile")
-    cleaning.clean_audit(films).write.mode("overwrite").parquet(f"{out_dir}/clean_audit")
-    cleaning.clean(films).write.mode("overwrite").parquet(f"{out_dir}/films_clean")
-    cleaned = spark.read.schema(FILMS_SCHEMA).parquet(f"{out_dir}/films_clean")
-    profiling.numeric_summary(cleaned, NUMERIC_FIELDS).write.mode("overwrite").parquet(f"{out_dir}/numeric_summary")
+    run = new_run(out_dir)
+    cleaned, described = _clean_and_profile(films, run)
+    write_results(films.sparkSession, described, run)
     return cleaned
 
 
-def analysis_job(spark: SparkSession, cleaned_path: str, out_dir: str) -> DataFrame:
-    """Read a cleaned catalogue, compute and write Q1 to Q4; rows per result."""
-    cleaned = spark.read.schema(FILMS_SCHEMA).parquet(cleaned_path)
-    return write_results(spark, analysis_results(cleaned), out_dir)
+def analysis_job(cleaned: DataFrame, out_dir: str) -> DataFrame:
+    """Compute and write Q1 to Q4 of a cleaned catalogue; rows per result."""
+    return write_results(cleaned.sparkSession, analysis_results(cleaned), new_run(out_dir))
 
 
 def combined_job(films: DataFrame, out_dir: str) -> DataFrame:
@@ -82,33 +81,26 @@ def combined_job(films: DataFrame, out_dir: str) -> DataFrame:
     The cleaned rows are written once and every later result reads that table,
     so cleaning (and its modal-year pass) runs a single time and lineage is cut.
     """
-    spark = films.sparkSession
-    cleaning.clean(films).write.mode("overwrite").parquet(f"{out_dir}/films_clean")
-    cleaned = spark.read.schema(FILMS_SCHEMA).parquet(f"{out_dir}/films_clean")
-    results = {
-        "missing_profile": profiling.missing_profile(films),
-        "clean_audit": cleaning.clean_audit(films),
-        "numeric_summary": profiling.numeric_summary(cleaned, NUMERIC_FIELDS),
-        **analysis_results(cleaned),
-    }
-    return write_results(spark, results, out_dir)
+    run = new_run(out_dir)
+    cleaned, described = _clean_and_profile(films, run)
+    return write_results(films.sparkSession, described | analysis_results(cleaned), run)
 
 
-def clean_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_films(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """The cleaning job on the catalogue; returns the cleaned rows it wrote."""
-    return cleaning_job(read_films(spark, tables_dir), new_work_dir(spark, "clean"))
+    return cleaning_job(read_films(spark, tables_dir), work_dir or new_work_dir(spark, "clean"))
 
 
-def analysis_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def analysis_report(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Cleaning job, then the analysis job on the cleaned table it wrote."""
-    work = new_work_dir(spark, "analysis")
-    cleaning_job(read_films(spark, tables_dir), work)
-    return analysis_job(spark, f"{work}/films_clean", f"{work}/results")
+    work = work_dir or new_work_dir(spark, "analysis")
+    cleaned = cleaning_job(read_films(spark, tables_dir), f"{work}/cleaning")
+    return analysis_job(cleaned, f"{work}/analysis")
 
 
-def catalog_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The combined job: seven result tables from one read of the raw catalogue."""
-    return combined_job(read_films(spark, tables_dir), new_work_dir(spark, "report"))
+def catalog_report(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The combined job: seven result tables from the raw catalogue."""
+    return combined_job(read_films(spark, tables_dir), work_dir or new_work_dir(spark, "report"))
 
 
 # Expected results as SQL (DuckDB dialect) ------------------------------------------------------

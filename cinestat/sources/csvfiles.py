@@ -43,7 +43,7 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as header CSV with quoted text and doubled inner quotes."""
     df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 

@@ -7,12 +7,15 @@ and a file with drifted types fails loudly instead of silently.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BooleanType, DoubleType, IntegerType, LongType, StringType, StructField,
     StructType, TimestampNTZType,
 )
 
+from cinestat.sources.csvfiles import read_csv
+
 FILMS_SCHEMA = StructType([
     StructField("movie_id", LongType()),
     StructField("title", StringType()),
@@ -27,7 +30,6 @@ FILMS_SCHEMA = StructType([
     StructField("duration_min", IntegerType()),
 ])
 FILM_COLUMNS = [f.name for f in FILMS_SCHEMA.fields]
-TEXT_FIELDS = ["title", "genres", "summary", "directors", "actors", "regions"]
 NUMERIC_FIELDS = ["movie_id", "year", "rating_score", "rating_count", "duration_min"]
 
 CRAWL_SCHEMA = StructType(
@@ -68,8 +70,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet. Other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def read_films(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The film catalogue: one record per crawled film page."""
+    """The film catalogue: one record per crawled film page.
+
+    ``tables_dir`` may also name a catalogue CSV file, ending in ``.csv``.
+    """
+    if tables_dir.endswith(".csv"):
+        return read_csv(spark, tables_dir, FILMS_SCHEMA)
     return read_table(spark, tables_dir, FILMS)
 
 

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from cinestat.operators import cleaning, profiling, tags, visits, words
 from cinestat.operators.cleaning import UNKNOWN_GENRE
-from cinestat.sources.tables import read_films, read_visits
+from cinestat.operators.crawl import type_crawl_rows
+from cinestat.plans import jobs
+from cinestat.plans.crawl import merge_crawl_into_catalogue
+from cinestat.plans.jobs import result_table
+from cinestat.session import new_work_dir
+from cinestat.sources.csvfiles import write_csv
+from cinestat.sources.tables import read_crawl_rows, read_films, read_visits
 from tests.conftest import data_dir
 from tests.oracle import rows_of
 
@@ -52,19 +58,33 @@ def test_dedup_keeps_one_row_per_request(spark):
     assert unique.count() == log.select("visit_id").distinct().count()
 
 
-def test_upsert_refuses_to_overwrite_its_input(spark):
-    from cinestat.operators import crawl as crawl_ops
-    from cinestat.plans.crawl import merge_crawl_into_catalogue
-    from cinestat.session import new_work_dir
-    from cinestat.sources.tables import read_crawl_rows
+def test_upsert_into_the_folder_it_reads(spark):
+    folder, out = data_dir("sf0.001"), new_work_dir(spark, "upsert")
+    typed = type_crawl_rows(read_crawl_rows(spark, folder))
+    first = merge_crawl_into_catalogue(read_films(spark, folder), typed, out)
+    again = merge_crawl_into_catalogue(result_table(spark, out, "films"), typed, out)
+    assert first.count() == again.count() and first.exceptAll(again).count() == 0
+    assert result_table(spark, out, "films").inputFiles() == again.inputFiles()
 
-    # The catalogue is first copied into the test's own folder; only that copy is targeted.
+
+def test_rerun_jobs_leave_one_set_of_results(spark):
+    folder, out = data_dir("sf0.001"), new_work_dir(spark, "rerun")
+    first = {r.result: r.rows_written for r in jobs.catalog_report(spark, folder, out).collect()}
+    again = {r.result: r.rows_written for r in jobs.catalog_report(spark, folder, out).collect()}
+    assert first == again and len(first) == 7
+    for name, rows in again.items():
+        assert result_table(spark, out, name).count() == rows
+    top = [(r.genre_single, r.rank_in_genre) for r in result_table(spark, out, "top_per_tag").collect()]
+    assert top == sorted(top)
+
+
+def test_result_of_a_folder_without_runs_is_an_error(spark):
+    with pytest.raises(FileNotFoundError):
+        result_table(spark, new_work_dir(spark, "no-runs"), "films")
+
+
+def test_jobs_read_a_catalogue_csv(spark):
     folder = data_dir("sf0.001")
-    own = new_work_dir(spark, "upsert-guard") + "/films"
-    read_films(spark, folder).write.parquet(own)
-    films = spark.read.parquet(own)
-    typed = crawl_ops.type_crawl_rows(read_crawl_rows(spark, folder))
-    for target in [own, own + "/", "file://" + own]:
-        with pytest.raises(ValueError):
-            merge_crawl_into_catalogue(films, typed, target)
-    assert spark.read.parquet(own).count() == read_films(spark, folder).count()
+    path = new_work_dir(spark, "catalogue") + "/films.csv"
+    write_csv(read_films(spark, folder), path)
+    assert jobs.catalog_report(spark, path).collect() == jobs.catalog_report(spark, folder).collect()

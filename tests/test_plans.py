@@ -2,8 +2,11 @@
 no Python in relational queries, one scan per profile, filters and columns pushed to Parquet."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from cinestat.operators.crawl import merge_latest
 from cinestat.plans import catalog, visits
+from cinestat.sources.tables import FILMS_SCHEMA
 from tests.conftest import data_dir
 
 
@@ -47,8 +50,35 @@ def test_score_filter_reaches_the_scan(spark, tables):
     assert "PushedFilters: [IsNotNull(rating_score)" in text
 
 
-def test_dedup_shuffle_is_reused_within_latency_summary(spark, tables):
+def test_latency_summary_never_gathers_the_requests_of_a_pod(spark, tables):
     df = visits.latency_summary(spark, tables)
     df.collect()
-    final = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReusedExchange" in final or final.count("Exchange hashpartitioning(visit_id") <= 1
+    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    # The requests meet the few brackets without a shuffle; only counted values are exchanged.
+    assert "BroadcastHashJoin" in final and "SortMergeJoin" not in final
+
+
+def test_upsert_splits_a_film_that_holds_many_rows(spark):
+    # Made-up rows: one film has most of the catalogue's rows and is not crawled.
+    films = spark.range(60000).select(F.when(F.col("id") % 3 > 0, 1).otherwise(F.col("id")).alias("movie_id"),
+                                      *[F.sha2(F.col("id").cast("string"), 512).cast(f.dataType).alias(f.name)
+                                        if f.dataType.simpleString() == "string" else F.lit(None).cast(f.dataType).alias(f.name)
+                                        for f in FILMS_SCHEMA.fields[1:]])
+    crawled = spark.range(2, 40000).select(F.col("id").alias("line_id"), F.lit(None).cast("timestamp_ntz").alias("crawled_at"),
+                                           F.col("id").alias("movie_id"),
+                                           *[F.lit(None).cast(f.dataType).alias(f.name) for f in FILMS_SCHEMA.fields[1:]])
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        merged = merge_latest(films.repartition(16), crawled)
+        rows = merged.collect()
+        final = merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert "skew=true" in final
+    assert sum(r.movie_id == 1 for r in rows) == 40000
