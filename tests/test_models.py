@@ -39,3 +39,16 @@ def test_genre_tagger_beats_majority(spark):
     baseline = (labels.filter(F.col("movie_id") % 5 == 0).groupBy("movie_id")
                 .agg(F.max((F.col("label") == majority).cast("int")).alias("ok")).agg(F.avg("ok")).first()[0])
     assert accuracy >= 0.40 and accuracy > baseline
+
+
+def test_every_film_that_needs_one_gets_one_answer(spark):
+    # The odd tables repeat films and ids, with and without their genres and scores.
+    films = read_films(spark, data_dir("odd")).where("movie_id IS NOT NULL").select("movie_id", "genres", "rating_score").collect()
+    scored = {f.movie_id for f in films if f.rating_score is not None and f.rating_score == f.rating_score}
+    labelled = {f.movie_id for f in films if (f.genres or "").split("/")[0]}
+    tagged = {f.movie_id for f in films if f.genres is not None}
+    ids = {f.movie_id for f in films}
+    for query, known, never in [(catalog.rating_score_model, scored, scored), (catalog.genre_tagger, labelled, tagged)]:
+        rows = query(spark, data_dir("odd")).collect()
+        expected = {(i, True) for i in known if i % 5 == 0} | {(i, False) for i in ids - never}
+        assert sorted((r.movie_id, r.is_test) for r in rows) == sorted(expected)
