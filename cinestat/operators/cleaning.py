@@ -90,3 +90,14 @@ def clean_audit(df: DataFrame, required: Iterable[str] = ("rating_score",)) -> D
     counts = df.agg(F.count(F.lit(1)).alias("rows_before"), F.count_if(keep).alias("rows_after"))
     return counts.select("rows_before", "rows_after",
                          (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"))
+
+
+def consolidate(df: DataFrame, key: str = "movie_id", newest: str = "rating_count") -> DataFrame:
+    """One row per ``key``: whole and unchanged, the one with the greatest ``newest`` (NULL is the lowest).
+
+    Rows that tie are compared by their other columns, so the choice is the same in every run. The
+    maximum is taken in each task first, so a key with many rows costs one row per task.
+    """
+    others = [c for c in df.columns if c not in (key, newest)]
+    best = df.groupBy(key).agg(F.max(F.struct(newest, *others)).alias("_row"))
+    return best.select(*[F.col(c) if c == key else F.col("_row")[c].alias(c) for c in df.columns])

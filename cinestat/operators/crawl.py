@@ -17,10 +17,11 @@ generation with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinestat.functions.missing import null_if_token, present_text
+from cinestat.functions.stats import exact_mean
 from cinestat.functions.text import strip_ws
 from cinestat.sources.tables import FILM_COLUMNS, FILMS_SCHEMA
 
@@ -152,10 +153,6 @@ def score_changes(typed: DataFrame) -> DataFrame:
     so one partition holds one film's crawls: as many rows as drops that saw
     it, however large the feed grows.
     """
-    from pyspark.sql import Window
-
-    from cinestat.functions.stats import exact_mean
-
     scored = typed.filter(F.col("movie_id").isNotNull() & F.col("rating_score").isNotNull())
     order = Window.partitionBy("movie_id").orderBy("crawled_at", "line_id")
     paired = scored.select("batch_id", "rating_score", F.lag("rating_score").over(order).alias("_prev"))
@@ -167,3 +164,21 @@ def score_changes(typed: DataFrame) -> DataFrame:
                  exact_mean(delta.cast("double")).alias("mean_change"),
                  F.max(F.abs(delta)).cast("double").alias("max_abs_change")))
 
+
+def score_periods(typed: DataFrame) -> DataFrame:
+    """Per film, the periods in which its crawled score stayed the same; the last one is open.
+
+    Of several crawls at the same time, the one with the greatest line_id counts. The windows hold
+    one film's crawls each, sorted, in order of crawl time.
+    """
+    scored = (typed.filter(F.col("movie_id").isNotNull() & F.col("rating_score").isNotNull())
+              .groupBy("movie_id", "crawled_at").agg(F.max_by("rating_score", "line_id").alias("rating_score")))
+    by_time = Window.partitionBy("movie_id").orderBy("crawled_at")
+    before = F.lag("rating_score").over(by_time)
+    starts = scored.withColumn("_new", F.when(before == F.col("rating_score"), 0).otherwise(1))
+    periods = (starts.withColumn("_period", F.sum("_new").over(by_time)).groupBy("movie_id", "_period")
+               .agg(F.first("rating_score").alias("rating_score"), F.min("crawled_at").alias("valid_from"),
+                    F.count(F.lit(1)).alias("crawls")))
+    following = Window.partitionBy("movie_id").orderBy("_period")
+    return periods.select("movie_id", "rating_score", "valid_from",
+                          F.lead("valid_from").over(following).alias("valid_to"), "crawls")

@@ -11,13 +11,14 @@ columns they need, which keeps that shuffle narrow.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinestat.functions.stats import exact_mean
-from cinestat.functions.web import COUNT_PATH, base_path, counted_visit, day_of, hour_of, minute_of
+from cinestat.functions.web import COUNT_PATH, base_path, counted_visit, day_of, hour_of, minute_of, ntz_to_instant
 from cinestat.operators.quantiles import approx_quantiles, nearest_rank
 from cinestat.operators.ranking import top_n
 from cinestat.session import checkpoint_root
@@ -199,3 +200,50 @@ def late_arrival_profile(df: DataFrame) -> DataFrame:
                  F.count_if(F.col("_d") > 600_000_000).alias("late_10m"),
                  F.count_if(F.col("_d") > 3_600_000_000).alias("late_1h"),
                  (F.max("_d") / F.lit(1_000_000.0)).alias("max_delay_s")))
+
+
+def outage_causes(df: DataFrame, pod_events: DataFrame, gap_seconds: int = OUTAGE_GAP_SECONDS,
+                  near_seconds: int = 60) -> DataFrame:
+    """Per store outage, how many failed calls came from a pod that started or stopped close to them.
+
+    Each pod event is listed under the minutes it can reach, so calls and events meet by pod and
+    minute. A semi join counts a call once, however many events are near.
+    """
+    failed = (dedup_requests(df, ["ts", "store_ok", "pod"]).filter(F.col("store_ok") == F.lit(False))
+              .withColumn("minute", minute_of("ts")))
+    reach = range(-math.ceil(near_seconds / 60), math.ceil(near_seconds / 60) + 1)
+    events = (pod_events.select(F.col("pod").alias("_pod"), F.col("ts").alias("_at")).distinct()
+              .withColumn("_minute", minute_of("_at"))
+              .withColumn("_minute", F.explode(F.array(*[F.timestamp_add("MINUTE", F.lit(i), F.col("_minute")) for i in reach]))))
+    near = F.abs(F.timestamp_diff("MICROSECOND", F.col("_at"), F.col("ts"))) <= near_seconds * 1_000_000
+    restarting = (failed.join(events, (F.col("pod") == F.col("_pod")) & (F.col("minute") == F.col("_minute")) & near, "left_semi")
+                  .groupBy("minute").agg(F.count(F.lit(1)).alias("restart_calls")))
+    minutes = (failed.groupBy("minute").agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("failed_calls"))
+               .join(restarting, "minute", "left"))
+    return (number_outages(minutes, gap_seconds).groupBy("_outage")
+            .agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("failed_calls").alias("failed_calls"),
+                 F.coalesce(F.sum("restart_calls"), F.lit(0)).alias("restart_calls"))
+            .select("start_ts", "end_ts", "failed_calls", "restart_calls",
+                    (F.col("failed_calls") == F.col("restart_calls")).alias("restart_only")))
+
+
+def dropped_by_watermark(deliveries: DataFrame, delays: dict[str, int]) -> DataFrame:
+    """Per event-time hour, deliveries (ts, received_at) that a watermark would drop, by its delay.
+
+    ``delays`` maps column names to seconds. The watermark of a delivery is the greatest ts received
+    before it, less the delay. That maximum comes from the minutes before (one row per minute of the
+    log) and from earlier deliveries of the same minute, so no window holds more than one minute.
+    """
+    times = (deliveries.groupBy("ts", "received_at").agg(F.count(F.lit(1)).alias("_n"))
+             .withColumn("_minute", minute_of("received_at"))
+             .withColumn("_us", F.unix_micros(ntz_to_instant("received_at"))))
+    earlier_minutes = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = (times.groupBy("_minute").agg(F.max("ts").alias("_last"))
+               .select("_minute", F.max("_last").over(earlier_minutes).alias("_before")))
+    same_minute = Window.partitionBy("_minute").orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
+    newest = F.greatest("_before", "_within")
+    late = (times.withColumn("_within", F.max("ts").over(same_minute)).join(minutes, "_minute", "left")
+            .withColumn("_late", F.timestamp_diff("MICROSECOND", F.col("ts"), newest)))
+    return late.groupBy(hour_of("ts").alias("hour_start")).agg(
+        F.sum("_n").alias("deliveries"),
+        *[F.sum(F.when(F.col("_late") > seconds * 1_000_000, F.col("_n")).otherwise(0)).alias(name) for name, seconds in delays.items()])

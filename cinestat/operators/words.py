@@ -119,3 +119,27 @@ def approx_distinct_words(df: DataFrame, column: str = "summary", lg_k: int = 16
     everything = F.concat("_parts", F.array(F.struct(F.lit("all").alias("script"), F.col("_all").alias("_sketch"))))
     return (combined.select(F.inline(everything))
             .select("script", F.hll_sketch_estimate("_sketch").alias("distinct_words")))
+
+
+def keywords_per_tag(df: DataFrame, exclude: str, text: str = "summary", tags: str = "genres", k: int = 10) -> DataFrame:
+    """Per tag, the ``k`` pairs of adjacent Han characters that set its texts apart from all others.
+
+    A pair's weight is the share of the tag's rows that hold it less the share of all rows. Within a
+    tag, that difference grows with (rows of tag and pair) x (all rows) - (rows of pair) x (rows of
+    tag), a whole number, which orders the pairs exactly. Rows are first counted per distinct tag
+    string and pair, so texts are never copied for each of their tags.
+    """
+    pairs = F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?=({HAN_CHARACTER}{{2}}))"), F.lit(1)))
+    row_tags = F.array_except(F.array_distinct(F.split(tags, "/")), F.array(F.lit(""), F.lit(exclude)))
+    per_string = df.select(tags, F.explode(pairs).alias("term")).groupBy(tags, "term").agg(F.count(F.lit(1)).alias("_n"))
+    per_tag = (per_string.select(F.explode(row_tags).alias("genre_single"), "term", "_n")
+               .groupBy("genre_single", "term").agg(F.sum("_n").alias("_both")))
+    with_term = per_string.groupBy("term").agg(F.sum("_n").alias("_term"))
+    with_tag = (df.groupBy(tags).agg(F.count(F.lit(1)).alias("_n")).select(F.explode(row_tags).alias("genre_single"), "_n")
+                .groupBy("genre_single").agg(F.sum("_n").alias("_tag")))
+    joined = per_tag.join(with_term, "term").join(with_tag, "genre_single").withColumn("_all", df.agg(F.count(F.lit(1))).scalar())
+    whole = lambda name: F.col(name).cast("decimal(19,0)")
+    weighed = joined.withColumn("_gain", whole("_both") * whole("_all") - whole("_term") * whole("_tag")).filter(F.col("_gain") > 0)
+    ranked = top_per_group(weighed, ["genre_single"], [F.desc("_gain"), F.asc("term")], k=k, rank_name="keyword_rank")
+    return ranked.select("genre_single", "keyword_rank", "term", (F.col("_both") / F.col("_tag")).alias("tag_share"),
+                         (F.col("_term") / F.col("_all")).alias("all_share"))

@@ -193,6 +193,11 @@ def duplicate_film_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.duplicate_keys(read_films(spark, tables_dir).select(*FILM_COLUMNS), "movie_id")
 
 
+def film_consolidate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per film: of its repeated records, the latest crawled, seen by its vote count."""
+    return cleaning.consolidate(read_films(spark, tables_dir))
+
+
 # Text ------------------------------------------------------------------------------
 
 def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,6 +215,11 @@ def top_words_per_tag(spark: SparkSession, tables_dir: str, k: int = 5) -> DataF
     return words.top_words_per_tag(cleaned_films(spark, tables_dir), k=k)
 
 
+def genre_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Per genre tag of the cleaned catalogue, the Chinese two-character terms that set its summaries apart."""
+    return words.keywords_per_tag(cleaned_films(spark, tables_dir), UNKNOWN_GENRE, k=k)
+
+
 def approx_top_words(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Frequent summary tokens with estimated counts, from per-task Misra-Gries summaries."""
     return words.approx_top_words(read_films(spark, tables_dir), n=n)
@@ -495,3 +505,23 @@ TOP_WORDS_PER_TAG_SQL = _CLEANED + r"""
 )
 SELECT * FROM ranked WHERE word_rank <= 5
 """
+
+GENRE_KEYWORDS_SQL = _CLEANED + """
+, numbered AS (
+  SELECT row_number() OVER () AS rid,
+         list_filter(list_distinct(string_split(genres, '/')), lambda t: t <> '' AND t <> '未知') AS row_tags,
+         list_distinct(list_filter(list_transform(range(1, length(coalesce(summary, ''))), lambda i: substring(summary, i, 2)),
+                                   lambda p: regexp_full_match(p, '[\\x{4E00}-\\x{9FFF}]{2}'))) AS terms
+  FROM cleaned
+), sizes AS (SELECT tag, count(*) AS tag_rows FROM (SELECT unnest(row_tags) AS tag FROM numbered) GROUP BY tag
+), everywhere AS (SELECT term, count(*) AS term_rows FROM (SELECT unnest(terms) AS term FROM numbered) GROUP BY term
+), tagged AS (SELECT unnest(row_tags) AS tag, terms FROM numbered
+), pairs AS (SELECT tag, term, count(*) AS both_rows FROM (SELECT tag, unnest(terms) AS term FROM tagged) GROUP BY tag, term
+), gains AS (
+  SELECT *, both_rows * all_rows - term_rows * tag_rows AS gain
+  FROM pairs JOIN sizes USING (tag) JOIN everywhere USING (term), (SELECT count(*) AS all_rows FROM cleaned)
+)
+SELECT tag AS genre_single, CAST(row_number() OVER (PARTITION BY tag ORDER BY gain DESC, term) AS INTEGER) AS keyword_rank,
+       term, both_rows / tag_rows AS tag_share, term_rows / all_rows AS all_share
+FROM gains WHERE gain > 0 QUALIFY keyword_rank <= 10
+"""

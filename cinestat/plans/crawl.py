@@ -95,6 +95,11 @@ def crawl_score_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.score_changes(ops.type_crawl_rows(read_crawl_rows(spark, tables_dir)))
 
 
+def film_score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per film, the periods in which its crawled score stayed the same."""
+    return ops.score_periods(ops.type_crawl_rows(read_crawl_rows(spark, tables_dir)))
+
+
 def crawl_batch_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per crawl drop and field: rows, missing values and invalid values."""
     return ops.batch_profile(read_crawl_rows(spark, tables_dir))
@@ -208,3 +213,20 @@ SELECT {', '.join(FILM_COLUMNS)} FROM films WHERE movie_id NOT IN (SELECT movie_
 UNION ALL
 SELECT {', '.join(FILM_COLUMNS)} FROM latest
 """
+
+FILM_SCORE_HISTORY_SQL = f"""
+WITH typed AS ({CRAWL_TYPED_LOAD_SQL}),
+scored AS (
+  SELECT movie_id, crawled_at, rating_score FROM typed WHERE movie_id IS NOT NULL AND rating_score IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY movie_id, crawled_at ORDER BY line_id DESC) = 1
+), marked AS (
+  SELECT *, coalesce(lag(rating_score) OVER (PARTITION BY movie_id ORDER BY crawled_at) <> rating_score, true) AS starts FROM scored
+), numbered AS (
+  SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY movie_id ORDER BY crawled_at) AS period FROM marked
+), periods AS (
+  SELECT movie_id, any_value(rating_score) AS rating_score, min(crawled_at) AS valid_from, count(*) AS crawls
+  FROM numbered GROUP BY movie_id, period
+)
+SELECT movie_id, rating_score, valid_from, lead(valid_from) OVER (PARTITION BY movie_id ORDER BY valid_from) AS valid_to, crawls
+FROM periods
+"""

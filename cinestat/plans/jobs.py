@@ -10,15 +10,18 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinestat.operators import cleaning, profiling
+from cinestat.operators.crawl import type_crawl_rows
 from cinestat.plans import catalog as _catalog_sql
+from cinestat.plans import crawl as _crawl_sql
 from cinestat.plans.catalog import analysis_results
+from cinestat.plans.crawl import merge_crawl_into_catalogue
 from cinestat.session import new_work_dir
 from cinestat.sources.runs import announce, current_run, new_run
-from cinestat.sources.tables import FILMS_SCHEMA, NUMERIC_FIELDS, read_films
+from cinestat.sources.tables import FILMS_SCHEMA, NUMERIC_FIELDS, read_crawl_rows, read_films
 
 
 def write_results(spark: SparkSession, results: dict[str, DataFrame], run: str, parallel: int = 4) -> DataFrame:
@@ -91,11 +94,47 @@ def clean_films(spark: SparkSession, tables_dir: str, work_dir: str | None = Non
     return cleaning_job(read_films(spark, tables_dir), work_dir or new_work_dir(spark, "clean"))
 
 
+def _analyse(films: DataFrame, work: str) -> DataFrame:
+    return analysis_job(cleaning_job(films, f"{work}/cleaning"), f"{work}/analysis")
+
+
 def analysis_report(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Cleaning job, then the analysis job on the cleaned table it wrote."""
+    return _analyse(read_films(spark, tables_dir), work_dir or new_work_dir(spark, "analysis"))
+
+
+def analysis_rows(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The analysis report, with the rows of its four results in one table and their places in each.
+
+    A row's place is its place in the written files. The results hold a few rows per tag and year.
+    """
     work = work_dir or new_work_dir(spark, "analysis")
-    cleaned = cleaning_job(read_films(spark, tables_dir), f"{work}/cleaning")
-    return analysis_job(cleaned, f"{work}/analysis")
+    _analyse(read_films(spark, tables_dir), work)
+    shared = {"tag": "string", "title": "string", "year": "int", "movie_count": "bigint", "score": "double"}
+    called = {"genre_list": "tag", "genre_single": "tag", "avg_rating": "score", "rating_score": "score"}
+
+    def rows(name: str) -> DataFrame:
+        table = result_table(spark, f"{work}/analysis", name)
+        found = {called.get(c, c): c for c in table.columns}
+        return table.select(F.lit(name).alias("result"), "_metadata.file_name", "_metadata.row_index",
+                            *[(F.col(found[c]) if c in found else F.lit(None)).cast(kind).alias(c) for c, kind in shared.items()])
+
+    place = F.row_number().over(Window.partitionBy("result").orderBy("file_name", "row_index"))
+    names = ["tag_stats", "top_rated", "year_trend", "top_per_tag"]
+    return reduce(DataFrame.unionByName, map(rows, names)).select("result", place.alias("row_no"), *shared)
+
+
+def report_refresh(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The analysis report before and after the crawl drops are merged in, as changes of each tag's figures."""
+    work = work_dir or new_work_dir(spark, "refresh")
+    films = read_films(spark, tables_dir)
+    _analyse(films, work)
+    old = result_table(spark, f"{work}/analysis", "tag_stats").toDF("genre_list", "old_count", "old_avg")
+    typed = type_crawl_rows(read_crawl_rows(spark, tables_dir))
+    _analyse(merge_crawl_into_catalogue(films, typed, f"{work}/catalogue"), work)
+    new = result_table(spark, f"{work}/analysis", "tag_stats").toDF("genre_list", "new_count", "new_avg")
+    return old.join(new, "genre_list", "full").select(
+        "genre_list", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("old_count", "new_count")], "old_avg", "new_avg")
 
 
 def catalog_report(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -130,3 +169,20 @@ CATALOG_REPORT_SQL = _counts_sql({
     "year_trend": _catalog_sql.YEAR_TREND_SQL,
     "top_per_tag": _catalog_sql.TOP_PER_TAG_SQL,
 })
+
+ANALYSIS_ROWS_SQL = f"""
+SELECT 'tag_stats' AS result, CAST(row_number() OVER (ORDER BY movie_count DESC, genre_list) AS INTEGER) AS row_no, genre_list AS tag,
+       CAST(NULL AS VARCHAR) AS title, CAST(NULL AS INTEGER) AS year, movie_count, avg_rating AS score FROM ({_catalog_sql.TAG_STATS_SQL})
+UNION ALL SELECT 'top_rated', row_number() OVER (), NULL, title, year, NULL, rating_score FROM ({_catalog_sql.TOP_RATED_SQL})
+UNION ALL SELECT 'year_trend', row_number() OVER (ORDER BY year), NULL, NULL, year, movie_count, avg_rating FROM ({_catalog_sql.YEAR_TREND_SQL})
+UNION ALL SELECT 'top_per_tag', row_number() OVER (ORDER BY genre_single, rank_in_genre), genre_single, title, year, NULL, rating_score
+FROM ({_catalog_sql.TOP_PER_TAG_SQL})
+"""
+
+REPORT_REFRESH_SQL = f"""
+WITH merged AS ({_crawl_sql.CRAWL_MERGE_LATEST_SQL}),
+old AS ({_catalog_sql.TAG_STATS_SQL}), new AS ({_catalog_sql.TAG_STATS_SQL.replace("SELECT * FROM films", "SELECT * FROM merged")})
+SELECT genre_list, coalesce(old.movie_count, 0) AS old_count, coalesce(new.movie_count, 0) AS new_count,
+       old.avg_rating AS old_avg, new.avg_rating AS new_avg
+FROM old FULL JOIN new USING (genre_list)
+"""

@@ -7,9 +7,11 @@ Each function takes ``(spark, tables_dir)`` and returns a lazy DataFrame; the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinestat.operators import visits as ops
-from cinestat.sources.tables import read_visits
+from cinestat.session import new_work_dir
+from cinestat.sources.tables import read_if_present, read_pod_events, read_visits
 
 
 def visit_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,6 +69,45 @@ def approx_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.approx_latency_quantiles(read_visits(spark, tables_dir))
 
 
+def outage_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store outage: failed calls, and how many came from a pod that was just restarting."""
+    return ops.outage_causes(read_visits(spark, tables_dir), read_pod_events(spark, tables_dir))
+
+
+def load_into_archive(log: DataFrame, archive: str) -> DataFrame:
+    """Append the requests of ``log`` that the archive lacks, split by event day; returns the archive.
+
+    Only days that the load has requests for are read and written, so a repeated load adds nothing
+    and other days stay as they are. One load runs at a time.
+    """
+    spark = log.sparkSession
+    requests = ops.dedup_requests(log).withColumn("visit_date", F.to_date("ts"))
+    stored = read_if_present(spark, archive)
+    if stored is not None:
+        days = [r.visit_date for r in requests.select("visit_date").distinct().collect()]  # calendar days, so few
+        known = stored.where(F.col("visit_date").isin(days) | F.col("visit_date").isNull())
+        requests = requests.join(known.select("visit_id"), "visit_id", "left_anti")
+    # Spark joins small days' partitions and splits large ones, which keeps files of even size.
+    requests.hint("rebalance", "visit_date").write.mode("append").partitionBy("visit_date").parquet(archive)
+    return spark.read.schema(requests.schema).parquet(archive)
+
+
+def archive_days(archive: DataFrame) -> DataFrame:
+    """Per event day of the archive: requests, the arrival days that brought them, and the last of those."""
+    arrived = F.to_date("received_at")
+    return archive.groupBy("visit_date").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_distinct(arrived).alias("loads"), F.max(arrived).alias("last_load"))
+
+
+def visit_archive(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The request log loaded into an archive split by event day, and what each of its days holds.
+
+    All arrival days are loaded at once; loading them one by one gives the same archive.
+    """
+    work = work_dir or new_work_dir(spark, "visit-archive")
+    return archive_days(load_into_archive(read_visits(spark, tables_dir), f"{work}/visits"))
+
+
 def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event-time hour: deliveries, deliveries over 10 min and 1 h late, worst delay."""
     return ops.late_arrival_profile(read_visits(spark, tables_dir))
@@ -166,3 +207,22 @@ SELECT date_trunc('hour', ts) AS hour_start, count(*) AS deliveries,
        max(epoch_us(received_at) - epoch_us(ts)) / 1000000.0 AS max_delay_s
 FROM visits GROUP BY 1
 """
+
+VISIT_ARCHIVE_SQL = _REQUESTS + """
+SELECT CAST(ts AS DATE) AS visit_date, count(*) AS requests, count(DISTINCT CAST(received_at AS DATE)) AS loads,
+       max(CAST(received_at AS DATE)) AS last_load
+FROM req GROUP BY 1
+"""
+
+OUTAGE_CAUSES_SQL = _REQUESTS + """
+, failed AS (
+  SELECT ts, CASE WHEN lag(ts) OVER (ORDER BY ts) IS NULL
+                    OR ts - lag(ts) OVER (ORDER BY ts) >= INTERVAL 60 SECOND THEN 1 ELSE 0 END AS new,
+         EXISTS (SELECT 1 FROM pod_events e WHERE e.pod = req.pod AND e.ts BETWEEN req.ts - INTERVAL 60 SECOND
+                                                                               AND req.ts + INTERVAL 60 SECOND) AS restart
+  FROM req WHERE store_ok = false
+), islands AS (SELECT ts, restart, sum(new) OVER (ORDER BY ts ROWS UNBOUNDED PRECEDING) AS outage FROM failed)
+SELECT min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS failed_calls, count(*) FILTER (WHERE restart) AS restart_calls,
+       count(*) = count(*) FILTER (WHERE restart) AS restart_only
+FROM islands GROUP BY outage
+"""

@@ -1,4 +1,4 @@
-"""Typed readers for the three tables the jobs consume.
+"""Typed readers for the tables the jobs consume.
 
 Each reader takes the folder that holds the tables and reads
 ``<folder>/<name>.parquet`` with an explicit schema, so no inference pass runs
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType, DoubleType, IntegerType, LongType, StringType, StructField,
     StructType, TimestampNTZType,
@@ -53,11 +54,21 @@ VISITS_SCHEMA = StructType([
 ])
 VISIT_COLUMNS = [f.name for f in VISITS_SCHEMA.fields]
 
+POD_EVENTS_SCHEMA = StructType([
+    StructField("event_id", LongType()),
+    StructField("ts", TimestampNTZType()),
+    StructField("pod", StringType()),
+    StructField("event", StringType()),
+    StructField("reason", StringType()),
+    StructField("exit_code", IntegerType()),
+])
+
 FILMS = "films"
 CRAWL_ROWS = "film_crawl_rows"
 VISITS = "visits"
+POD_EVENTS = "pod_events"
 
-SCHEMAS = {FILMS: FILMS_SCHEMA, CRAWL_ROWS: CRAWL_SCHEMA, VISITS: VISITS_SCHEMA}
+SCHEMAS = {FILMS: FILMS_SCHEMA, CRAWL_ROWS: CRAWL_SCHEMA, VISITS: VISITS_SCHEMA, POD_EVENTS: POD_EVENTS_SCHEMA}
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -83,10 +94,12 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
 def read_films(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The film catalogue: one record per crawled film page.
 
-    ``tables_dir`` may also name a catalogue CSV file, ending in ``.csv``.
+    ``tables_dir`` may also name a catalogue CSV, ending in ``.csv``. Its empty text fields are NULL.
     """
     if tables_dir.endswith(".csv"):
-        return read_csv(spark, tables_dir, FILMS_SCHEMA)
+        films = read_csv(spark, tables_dir, FILMS_SCHEMA)
+        return films.select(*[F.nullif(F.col(f.name), F.lit("")).alias(f.name) if f.dataType == StringType() else f.name
+                              for f in FILMS_SCHEMA.fields])
     return read_table(spark, tables_dir, FILMS)
 
 
@@ -98,3 +111,8 @@ def read_crawl_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The request log of the visit-counter service."""
     return read_table(spark, tables_dir, VISITS)
+
+
+def read_pod_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Starts and stops of the pods that serve the visit counter."""
+    return read_table(spark, tables_dir, POD_EVENTS)

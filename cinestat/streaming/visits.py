@@ -29,6 +29,13 @@ def dedup_to_table(visits: DataFrame, out_path: str, checkpoint: str) -> None:
     run_available(unique_requests(visits), checkpoint, "append", path=out_path)
 
 
+def delivery_times(visits: DataFrame, out_path: str, checkpoint: str) -> DataFrame:
+    """Append both times of every delivery, copies included, to a narrow table; returns the table."""
+    times = visits.select("ts", "received_at")
+    run_available(times, checkpoint, "append", path=out_path)
+    return visits.sparkSession.read.schema(times.schema).parquet(out_path)
+
+
 def running_visit_count(visits: DataFrame, out: str, checkpoint: str) -> UpdateLog:
     """Running total of counted visits, one row, refreshed every batch."""
     counted = unique_requests(visits).filter(counted_visit())

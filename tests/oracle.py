@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ["films", "film_crawl_rows", "visits"]
+TABLES = ["films", "film_crawl_rows", "visits", "pod_events"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

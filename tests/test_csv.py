@@ -12,6 +12,7 @@ DIALECT = 'k,txt,n\n1,"one\ntwo",5\n2,"say ""hi"", ok\nmore",6\n3,,7\n4,"",8\n5,
 
 def test_dialect_file_reads_six_typed_rows(spark):
     folder = new_work_dir(spark, "dialect")
+    os.makedirs(folder)
     with open(os.path.join(folder, "dialect.csv"), "w", encoding="utf-8") as fh:
         fh.write(DIALECT)
     df = read_csv(spark, folder, "k int, txt string, n int")
@@ -61,6 +62,7 @@ def test_line_scan_gives_one_record_per_physical_line(spark):
 
 def test_inferred_and_token_mapped_reads(spark):
     folder = new_work_dir(spark, "dialect")
+    os.makedirs(folder)
     with open(os.path.join(folder, "dialect.csv"), "w", encoding="utf-8") as fh:
         fh.write(DIALECT)
     inferred = read_csv(spark, folder, infer=True)

@@ -9,6 +9,7 @@ from cinestat.operators.crawl import type_crawl_rows
 from cinestat.plans import jobs
 from cinestat.plans.crawl import merge_crawl_into_catalogue
 from cinestat.plans.jobs import result_table
+from cinestat.plans.visits import archive_days, load_into_archive
 from cinestat.session import new_work_dir
 from cinestat.sources.csvfiles import write_csv
 from cinestat.sources.tables import read_crawl_rows, read_films, read_visits
@@ -78,6 +79,30 @@ def test_rerun_jobs_leave_one_set_of_results(spark):
     assert top == sorted(top)
 
 
+def test_archive_is_the_same_day_by_day_and_after_repeated_loads(spark):
+    log, out = read_visits(spark, data_dir("odd")), new_work_dir(spark, "archive")
+    day = F.to_date("received_at")
+    days = sorted(r[0] for r in log.select(day).distinct().collect())
+    for some in (days[-3:], days[:-4], days[:2], days[-4:]):  # out of order, and some days twice
+        archive = load_into_archive(log.where(day.isin(some)), out)
+    assert archive.count() == archive.select("visit_id").distinct().count() == log.select("visit_id").distinct().count()
+    at_once = load_into_archive(log, new_work_dir(spark, "archive"))
+    assert _rows(archive_days(archive)) == _rows(archive_days(at_once))
+    files = set(archive.inputFiles())
+    again = load_into_archive(log, out)
+    assert again.count() == archive.count() and files <= set(again.inputFiles())
+
+
+def test_consolidated_films_are_whole_rows_with_the_most_votes(spark):
+    films = read_films(spark, data_dir("odd"))
+    single = cleaning.consolidate(films)
+    most = films.groupBy("movie_id").agg(F.max("rating_count").alias("rating_count"))
+    assert single.columns == films.columns and single.count() == most.count()
+    assert single.exceptAll(films.distinct()).count() == 0
+    assert single.select("movie_id", "rating_count").exceptAll(most).count() == 0
+    assert cleaning.consolidate(single.union(single)).exceptAll(single).count() == 0
+
+
 def test_result_of_a_folder_without_runs_is_an_error(spark):
     with pytest.raises(FileNotFoundError):
         result_table(spark, new_work_dir(spark, "no-runs"), "films")

@@ -160,6 +160,15 @@ def test_stream_job_resumes_from_its_work_folder(spark):
     assert first == again > 0
 
 
+def test_late_deliveries_resume_equals_batch(spark, landed_visits):
+    log, parts = landed_visits
+    delays = {"dropped_10m": 600, "dropped_1h": 3600}
+    _, times = _resume(spark, parts, VISITS_SCHEMA,
+                       lambda stream, work: visit_streams.delivery_times(stream, f"{work}/times", f"{work}/checkpoint"))
+    got = visit_ops.dropped_by_watermark(times, delays)
+    assert got.exceptAll(visit_ops.dropped_by_watermark(log, delays)).count() == 0 and got.agg(F.sum("dropped_10m")).first()[0] > 0
+
+
 def test_rows_that_land_batches_late_still_count(spark, tmp_path):
     """Files in any order, a stop in between: the stream equals the batch result."""
     from cinestat.plans import streams
