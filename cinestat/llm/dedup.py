@@ -15,7 +15,8 @@ threshold, and documents that links connect form a group.
    the same, which holds for all that can be linked.
 5. Links join classes into groups (``components``).
 
-With bands of 5 places in 25 bands, a link at similarity 0.85 is missed with probability 4e-7.
+With bands of 5 places in 25 bands, a link at similarity 0.85 is missed with probability 4e-7, and
+one at 0.80 with 5e-5.
 Sets hold 64-bit hashes of word runs. Texts without words, and rows without an id, are linked with
 nothing. Rows that repeat an id are one document with the words of any one of them.
 """

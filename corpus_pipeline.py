@@ -21,8 +21,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return dedup.keep_one_each(docs)
+    """One document of each group of near copies, which share at least 80 percent of their word runs."""
+    return dedup.keep_one_each(docs, percent=80)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

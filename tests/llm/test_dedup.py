@@ -3,6 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import Row
 
+import corpus_pipeline
 from cinestat.llm.components import components
 from cinestat.llm.dedup import keep_one_each, near_duplicates, signatures, text_sets
 
@@ -53,6 +54,15 @@ def test_repeated_rows_missing_ids_and_empty_tables(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_corpus_drops_copies_that_share_four_fifths(spark):
+    base = [f"w{i}" for i in range(100)]
+    near, apart = base.copy(), base.copy()
+    near[50] = near[96] = "new"  # 87 of 105 word runs are shared
+    apart[30] = apart[50] = apart[70] = "other"  # 81 of 111
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate([base, near, apart])], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [0, 2]
+
+
 def test_signatures_estimate_similarity():
     words = [b"w%d" % i for i in range(700)]
     a, b = (signatures(text_sets([b" ".join(x)]), 250)[0] for x in (words[:600], words[100:]))
