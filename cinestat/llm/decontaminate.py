@@ -31,6 +31,7 @@ AUTOMATON_WORDS = 1_000_000
 
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _FILTER_BITS = 22
+_FOUND = {"n_words": LongType(), "hit_spans": ArrayType(LongType()), "items": ArrayType(StringType())}
 
 
 def split_words(text: bytes) -> list[bytes]:
@@ -153,12 +154,11 @@ def _automata(items: DataFrame, window: int) -> Iterator[Automaton]:
     yield Automaton(group, window)
 
 
-def _cut(text: bytes, hit: np.ndarray) -> bytes:
+def _cut(text: bytes, hit_spans: list[int]) -> bytes:
     """The text without its hit words and what stands between two of them."""
     spans = [m.span() for m in _WORD.finditer(text.lower())]
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8)))
     kept, at = [], 0
-    for first, after in edges.reshape(-1, 2):
+    for first, after in zip(hit_spans[::2], hit_spans[1::2]):
         kept.append(text[at : spans[first][0]])
         at = spans[after - 1][1]
     return b"".join([*kept, text[at:]])
@@ -172,20 +172,21 @@ def _merged(old: list[int], hit: np.ndarray) -> list[int]:
     return np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8))).tolist()
 
 
-def _marker(shared, schema: StructType) -> Callable:
+def _marker(shared, schema: StructType, prefix: str) -> Callable:
     """A task that adds to ``n_words``, ``hit_spans`` and ``items`` what one automaton finds."""
+    n_words, hit_spans, item_ids = (prefix + name for name in _FOUND)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = shared.value
         for batch, texts in sliced(batches):
             found = words(texts, ALPHANUMERIC)
-            spans, items = (batch.column(name).to_pylist() for name in ("hit_spans", "items"))
+            spans, items = (batch.column(name).to_pylist() for name in (hit_spans, item_ids))
             for i in automaton.suspects(found).tolist():
                 hit, names = automaton.hits(split_words(texts[i]))
                 if names:
                     spans[i] = _merged(spans[i], hit)
                     items[i] = sorted({*items[i], *names} - {None})
-            new = {"n_words": pa.array(np.diff(found.bounds)), "hit_spans": pa.array(spans, pa.list_(pa.int64())), "items": pa.array(items, pa.list_(pa.string()))}
+            new = {n_words: pa.array(np.diff(found.bounds)), hit_spans: pa.array(spans, pa.list_(pa.int64())), item_ids: pa.array(items, pa.list_(pa.string()))}
             yield pa.RecordBatch.from_arrays([new.get(f.name, batch.column(i)) for i, f in enumerate(schema)], names=schema.names)
 
     return mark
@@ -198,14 +199,24 @@ def find_overlap(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Dat
     words: start, end, start, end ...) and ``items`` (ids of the items whose windows occur), which
     replace columns of these names.
     """
-    marked = docs.withColumns({
-        "n_words": F.lit(0).cast("long"), "hit_spans": F.array().cast("array<bigint>"), "items": F.array().cast("array<string>"),
-    })
-    added = {"n_words": LongType(), "hit_spans": ArrayType(LongType()), "items": ArrayType(StringType())}
+    return _marked(docs, items, window)
+
+
+def _marked(docs: DataFrame, items: DataFrame, window: int, prefix: str = "", finish: Callable | None = None) -> DataFrame:
+    """The documents with what all automata find, in columns whose names begin with ``prefix``.
+
+    With ``finish``, the last automaton's task passes its batches on to it, and the columns are those of ``docs``.
+    """
+    added = {prefix + name: kind for name, kind in _FOUND.items()}
+    marked = docs.withColumns({name: (F.lit(0) if kind == LongType() else F.array()).cast(kind) for name, kind in added.items()})
     schema = StructType([StructField(f.name, added.get(f.name, f.dataType)) for f in marked.schema])
-    for automaton in _automata(items, window):
-        marked = marked.mapInArrow(_marker(docs.sparkSession.sparkContext.broadcast(automaton), schema), schema)
-    return marked
+    shared = [docs.sparkSession.sparkContext.broadcast(automaton) for automaton in _automata(items, window)]
+    *others, last = [_marker(automaton, schema, prefix) for automaton in shared]
+    for mark in others:
+        marked = marked.mapInArrow(mark, schema)
+    if finish is None:
+        return marked.mapInArrow(last, schema)
+    return marked.mapInArrow(lambda batches: finish(last(batches)), docs.schema)
 
 
 def hit_words(spans: str = "hit_spans"):
@@ -217,27 +228,22 @@ def remove_overlap(docs: DataFrame, items: DataFrame, window: int = WINDOW, max_
     """Documents without the passages they share with the items.
 
     A document of which more than ``max_coverage`` is hit goes as a whole; from the others the hit
-    passages are cut. Columns are those of ``docs``; ``n_chars``, where there is one, follows the text.
+    passages are cut. Both go by the original text and all items together, however many automata hold
+    them. Columns are those of ``docs``; ``n_chars``, where there is one, follows the text.
     """
     names = docs.columns
 
-    def cutter(shared) -> Callable:
-        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            automaton = shared.value
-            for batch, texts in sliced(batches):
-                keep, new = np.ones(len(texts), bool), {}
-                for i in automaton.suspects(words(texts, ALPHANUMERIC)).tolist():
-                    hit, found = automaton.hits(split_words(texts[i]))
-                    keep[i] = hit.mean() <= max_coverage
-                    if found:
-                        new[i] = _cut(texts[i], hit).decode(errors="replace")
-                yield _replaced(batch, new, names).filter(pa.array(keep))
-
-        return cut
-
-    for automaton in _automata(items, window):
-        docs = docs.mapInArrow(cutter(docs.sparkSession.sparkContext.broadcast(automaton)), docs.schema)
-    return docs
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in sliced(batches):
+            keep, new = np.ones(len(texts), bool), {}
+            n_words, spans = (batch.column(f"_overlap_{name}").to_pylist() for name in ("n_words", "hit_spans"))
+            for i, found in enumerate(spans):
+                if found:
+                    keep[i] = sum(found[1::2]) - sum(found[::2]) <= max_coverage * n_words[i]
+                    new[i] = _cut(texts[i], found).decode(errors="replace") if keep[i] else ""
+            yield _replaced(batch.select(names), new, names).filter(pa.array(keep))
+
+    return _marked(docs, items, window, "_overlap_", cut)
 
 
 def _replaced(batch: pa.RecordBatch, new: dict[int, str], names: list[str]) -> pa.RecordBatch:

@@ -56,7 +56,9 @@ def test_overlap_of_odd_rows(tables, monkeypatch, automaton_words):
         6: (11, [0, 11], ["a"]), 7: (12, [1, 3], []), 8: (700_011, [700_000, 700_011], ["a"])}
 
 
-def test_removal_cuts_passages_and_keeps_clean_text(tables):
+@pytest.mark.parametrize("automaton_words", [1_000_000, 1])
+def test_removal_cuts_passages_and_keeps_clean_text(tables, monkeypatch, automaton_words):
+    monkeypatch.setattr(decontaminate, "AUTOMATON_WORDS", automaton_words)
     docs, items = tables
     clean = remove_overlap(docs, items)
     assert clean.columns == docs.columns
@@ -67,6 +69,21 @@ def test_removal_cuts_passages_and_keeps_clean_text(tables):
     assert found[8].text == "w " * 700_000
 
 
+@pytest.mark.parametrize("automaton_words", [1_000_000, 1])
+def test_removal_judges_all_items_together(spark, monkeypatch, automaton_words):
+    monkeypatch.setattr(decontaminate, "AUTOMATON_WORDS", automaton_words)
+    run = lambda first, after: " ".join(f"w{i}" for i in range(first, after))
+    items = [("a", run(0, 12)), ("b", run(6, 18)), ("c", run(50, 62)), ("d", "left right")]
+    texts = [
+        "x " * 30 + run(0, 18) + " y" * 30,  # passages of two items that overlap
+        "x " * 8 + run(0, 12) + " y " + run(50, 62) + " z" * 7,  # 30 percent from each of two items
+        "x " * 30 + "left " + run(0, 12) + " right" + " y" * 30,  # the cut joins words that an item has in a row
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in remove_overlap(docs, spark.createDataFrame(items, "item_id string, text string")).collect()}
+    assert found == {0: "x " * 30 + " y" * 30, 2: "x " * 30 + "left  right" + " y" * 30}
+
+
 def test_empty_tables(tables):
     docs, items = tables
     assert find_overlap(docs.limit(0), items).count() == 0
