@@ -6,7 +6,8 @@ characters, how much of it dictionary words cover, the path it was found under,
 before it. It learns from labelled findings: pass your own, or use ``published_formats``.
 
 Everything runs as DataFrame functions. Null and empty texts have no candidates. A string that
-occurs several times in a document counts once, with the words before its first place.
+occurs several times in a document is judged at each place by the words before it, and counts once,
+with the place where it is most likely a credential.
 """
 
 from __future__ import annotations
@@ -59,14 +60,21 @@ _FEATURES = ["length", "digits", "capitals", "signs", "beyond_hex", "changes", "
 
 
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """Every string of the documents (doc_id, text, path column) that might be a credential.
+    """Every string of the documents (doc_id, text, path column) that might be a credential, at each of its places.
 
-    Returns doc_id, value, before (the 40 characters before its first place) and path.
+    Returns doc_id, value, before (the 40 characters before that place), path, and row, which tells
+    apart the rows of ``docs``. Places with the same characters before them count once.
     """
     long_runs = F.filter(F.regexp_extract_all("text", F.lit(KEY_LIKE), F.lit(0)), lambda v: v.rlike("[0-9]") & v.rlike("[A-Za-z]"))
     values = F.array_union(long_runs, F.regexp_extract_all("text", F.lit(NAMED), F.lit(1)))
-    rows = docs.select("doc_id", F.col(path).alias("path"), "text", F.explode(values).alias("value"))
-    return rows.select("doc_id", "value", F.expr("right(substring_index(text, value, 1), 40)").alias("before"), "path")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col(path).alias("path"), "text")
+    rows = rows.select("row", "doc_id", "path", "text", F.explode(values).alias("value"))
+    # What stands between the places, by splitting at the value as it is written. Only ends are needed.
+    quoted = F.concat(F.lit(r"\Q"), F.replace("value", F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    rows = rows.select("row", "doc_id", "path", "value", F.transform(F.split("text", quoted, -1), lambda part: F.right(part, F.lit(40))).alias("ends"))
+    # Values have 8 characters or more, so six ends with the values between them cover the 40 before a place.
+    before = F.expr("transform(sequence(1, size(ends) - 1), i -> right(array_join(slice(ends, greatest(i - 5, 1), least(i, 6)), value), 40))")
+    return rows.select("row", "doc_id", "value", F.explode(F.array_distinct(before)).alias("before"), "path")
 
 
 def published_formats(spark: SparkSession, rows: int = 6000) -> DataFrame:
@@ -101,12 +109,13 @@ def fit(findings: DataFrame) -> RandomForestClassificationModel:
 
 
 def scan(docs: DataFrame, model: RandomForestClassificationModel, path: str = "source") -> DataFrame:
-    """One row for each candidate of the documents: doc_id, value, before, probability, is_secret."""
+    """One row for each candidate of each document: doc_id, value, before, probability, is_secret."""
     found = candidates(docs, path)
     features = _features(F.col("value"), F.col("before"), F.col("path"))
     rows = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(found.withColumns(features))
-    judged = model.transform(rows).withColumn("score", vector_to_array("probability")[1])
-    return judged.select("doc_id", "value", "before", F.col("score").alias("probability"), (F.col("score") >= THRESHOLD).alias("is_secret"))
+    judged = model.transform(rows).select("row", "doc_id", "value", "before", vector_to_array("probability")[1].alias("score"))
+    best = judged.groupBy("row", "doc_id", "value").agg(F.max(F.struct("score", "before")).alias("best"))
+    return best.select("doc_id", "value", "best.before", F.col("best.score").alias("probability"), (F.col("best.score") >= THRESHOLD).alias("is_secret"))
 
 
 def redact(docs: DataFrame, model: RandomForestClassificationModel, path: str = "source") -> DataFrame:
