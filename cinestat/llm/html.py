@@ -2,9 +2,10 @@
 
 For every node of a page's tree, the density is its characters per tag, weighted by how little of
 them is link text: navigation has many tags and links for few characters, an article the reverse. A
-node's density sum adds up its children. The subtree with the largest sum holds the core of the
+node's density sum adds up its children. The subtree with the largest sum is the core of the
 article. The least density on the way from there to ``body`` is the threshold that the article's
-other parts have to reach: the result climbs from the core as long as the parent does.
+other parts have to reach: a walk down from ``body`` passes only elements that do, and takes from each
+the subtree with the largest sum. Inside these, blocks that are mostly links have to reach it, too.
 
 Elements that are never article text (menus, headers, footers, sidebars, notices, adverts, forms,
 scripts, styles, comments of readers) are left out beforehand, by tag, role or class name.
@@ -31,6 +32,7 @@ _LEFT_OUT_ROLES = {"navigation", "banner", "contentinfo", "complementary", "sear
 _INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s",
     "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements that end an open paragraph, as browsers have it.
 _ENDS_PARAGRAPH = {
     "address", "article", "blockquote", "center", "details", "div", "dl", "fieldset", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "hr", "main", "ol", "p",
@@ -41,13 +43,14 @@ _ENDS_ITSELF = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"
 class Node:
     """An element: its children are nodes and strings."""
 
-    __slots__ = ("tag", "parent", "children", "kept", "chars", "tags", "link_chars", "link_tags", "density", "sum")
+    __slots__ = ("tag", "parent", "children", "kept", "chars", "tags", "link_chars", "link_tags", "density", "sum", "best")
 
     def __init__(self, tag: str, parent: Node | None, kept: bool) -> None:
         self.tag, self.parent, self.kept = tag, parent, kept
         self.children: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.sum = 0.0
+        self.best = self  # of the subtree, the node with the largest density sum
 
 
 def _is_kept(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
@@ -112,8 +115,45 @@ def _measure(nodes: list[Node]) -> None:
             base = math.log(node.chars * node.link_chars / plain + of_links * node.chars + math.e) + 1  # above 1 on pages without links
             weight = (node.chars / max(node.link_chars, 1)) * (max(node.tags, 1) / max(node.link_tags, 1))
             node.density = node.chars / max(node.tags, 1) * max(math.log(weight) / math.log(base), 0.0)
-            if node.parent is not None:
+            if node.parent is not None and node.tag not in _INLINE:  # bold words are no part of their own
                 node.parent.sum += node.density
+    for node in reversed(nodes):
+        if node.kept and node.parent is not None and node.best.sum > node.parent.best.sum:
+            node.parent.best = node.best
+
+
+def _choose(body: Node) -> None:
+    """Leave out what belongs neither to the core nor to another part that is dense enough."""
+    node = body.best
+    threshold = node.density
+    while node is not body:
+        node = node.parent
+        threshold = min(threshold, node.density)
+    parts, above, walk = set(), set(), [body]
+    while walk:
+        node = walk.pop()
+        if node.kept and node.density >= threshold and node not in parts:
+            part = node.best
+            parts.add(part)
+            while part is not body and part.parent not in above:
+                part = part.parent
+                above.add(part)
+            walk += [x for x in node.children if isinstance(x, Node)]
+    walk = [(body, body in parts)]
+    while walk:
+        node, inside = walk.pop()
+        for child in node.children:
+            if isinstance(child, Node) and child.kept:
+                links = child.density < threshold and 2 * child.link_chars > child.chars
+                if child in parts:
+                    walk.append((child, True))
+                elif inside:
+                    child.kept = not links or child.tag in _INLINE or child.tag in _HEADINGS
+                    walk.append((child, True))
+                elif child in above:
+                    walk.append((child, False))
+                else:  # words right inside an element that leads to a part stay, and so do bold ones among them
+                    child.kept = child.tag in _INLINE and not links
 
 
 def _blocks(node: Node) -> Iterator[str]:
@@ -138,17 +178,9 @@ def main_text(page: str) -> str:
     tree.feed(page)
     tree.close()
     _measure(tree.nodes)
-    core = max(tree.nodes, key=lambda n: n.sum)
-    path = [core]
-    while path[-1].parent is not None and path[-1].tag != "body":
-        path.append(path[-1].parent)
-    threshold = min(n.density for n in path)
-    whole = next((n for n in path if n.tag in ("article", "main")), None)
-    if whole is None:
-        whole = core
-        while whole.parent is not None and whole.tag != "body" and whole.parent.density >= threshold:
-            whole = whole.parent
-    lines = (" ".join(block.split()) for block in "".join(_blocks(whole)).split("\0"))
+    body = next((n for n in tree.nodes if n.tag == "body"), tree.nodes[0])
+    _choose(body)
+    lines = (" ".join(block.split()) for block in "".join(_blocks(body)).split("\0"))
     return "\n".join(line for line in lines if line)
 
 
