@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinestat.session import new_work_dir
+
 NAMED = r"(?i)(?:passwords?|passwd|pwd|secret|token|credentials?|api[_-]?key|access[_-]?key|private[_-]?key)[\"']?\s*[:=]\s*[\"']?([^\s\"',;|]{8,})"
 KEY_LIKE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{16,}+={0,2}"
 #: Common words of names, paths and identifiers. What they cover of a candidate is not random.
@@ -121,10 +123,14 @@ def scan(docs: DataFrame, model: RandomForestClassificationModel, path: str = "s
 def redact(docs: DataFrame, model: RandomForestClassificationModel, path: str = "source") -> DataFrame:
     """The documents with each credential replaced by ``[SECRET]``; all rows and columns stay.
 
-    ``n_chars``, where there is one, follows the text.
+    ``n_chars``, where there is one, follows the text. Ids can be missing or repeat, so the rows are
+    written to the shared work folder with a key of their own, by which each gets its findings back.
     """
-    secrets = scan(docs, model, path).where("is_secret AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.sort_array(F.collect_set("value"), asc=False).alias("_secrets"))
-    joined = docs.join(secrets, "doc_id", "left")
+    work = new_work_dir(docs.sparkSession, "secrets")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(work)
+    rows = docs.sparkSession.read.parquet(work)
+    secrets = scan(rows.withColumn("doc_id", F.col("_row")), model, path).where("is_secret").groupBy(F.col("doc_id").alias("_row")).agg(F.sort_array(F.collect_set("value"), asc=False).alias("_secrets"))
+    joined = rows.join(secrets, "_row", "left")
     clean = F.coalesce(F.aggregate("_secrets", F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(REDACTED))), F.col("text"))
     new = {"text": clean}
     if "n_chars" in docs.columns:
