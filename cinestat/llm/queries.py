@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinestat.llm import bpe, decontaminate, dedup, html, neighbours, pii, quality, secrets, substrings, toxicity
+from cinestat.llm import bpe, decontaminate, dedup, html, neighbours, pii, quality, search, secrets, substrings, toxicity
 from cinestat.llm.training import fold, labelled
 from cinestat.sources.tables import table_path
 
@@ -110,3 +110,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its words, those in passages of 50 or more that an earlier document has, and a digest of the rest."""
     found = substrings.drop_repeats(_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that fit each benchmark item best, by the terms they share."""
+    return search.rank(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
