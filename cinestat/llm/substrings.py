@@ -9,8 +9,8 @@ of a few positions in each period, any two texts have a pair at the same distanc
 2. Each anchor that several documents have is known with its first document and its place there.
    Neighbouring anchors that lead to the same earlier document at the same distance overlap, so they
    extend to one common run. Windows inside it are repeats, without further comparison.
-3. Only windows at the ends of runs, and those of each passage's first document, are compared in
-   full, by 128-bit hashes. So a passage that ten thousand documents share costs each of them a few rows.
+3. Only windows at the ends of runs are compared in full, by 128-bit hashes, with those of each
+   passage's first document. So a passage that ten thousand documents share costs each of them a few rows.
 
 Groups are only ever reduced to their first document. No pairs within a group are made.
 """
@@ -26,9 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinestat.llm.words import SPACED, mix, sliced, words
-from cinestat.session import checkpoint_root
+from cinestat.session import new_work_dir
 
 WINDOW = 50
+#: Up to this many document ids, 16 bytes each, are sent to every executor, which then shuffles only those documents' texts.
+MOST_BROADCAST_IDS = 5_000_000
 
 #: Difference covers: every distance modulo the period lies between two of its places.
 COVERS = {
@@ -112,7 +114,10 @@ def _anchor_lists(docs: DataFrame, cover: Cover) -> DataFrame:
 
 
 def _extended(docs: DataFrame, cover: Cover) -> DataFrame:
-    """Per text: its common runs with earlier documents, and the windows that are still to be compared."""
+    """Per text: its common runs with earlier documents, and the windows that are still to be compared.
+
+    ``windows`` holds the first word of each, or -1 if it can only be what a later document repeats.
+    """
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in sliced(batches):
             split, known = words(texts, _EXACT), batch.column("known")
@@ -120,7 +125,7 @@ def _extended(docs: DataFrame, cover: Cover) -> DataFrame:
             full = [run_hashes(split.hashes, cover.window, base) for base in _BASES]
             ends, known_ends = np.cumsum(counts), known.offsets.to_numpy()
             columns = [known.values.field(name).to_numpy() for name in ("anchor", "first", "place")]
-            runs, left = [], []
+            runs, left, numbers = [], [], []
             for i, doc_id in enumerate(batch.column("doc_id").to_pylist()):
                 begin, n = split.bounds[i], split.bounds[i + 1] - split.bounds[i]
                 anchor, first, place = (c[known_ends[i] : known_ends[i + 1]] for c in columns)
@@ -130,18 +135,21 @@ def _extended(docs: DataFrame, cover: Cover) -> DataFrame:
                 match = order[match]
                 shared = np.flatnonzero(anchor[match] == own)
                 match, at, windows = match[shared], cover.place(shared), max(0, n - cover.window + 1)
-                near = _marked(windows, np.clip(at - cover.period + 1, 0, windows), np.clip(at + 1, 0, windows))
+                around = np.clip(at - cover.period + 1, 0, windows), np.clip(at + 1, 0, windows)
+                near, earlier = _marked(windows, *around), first[match] < doc_id
+                repeats = _marked(windows, around[0][earlier], around[1][earlier])
                 starts, stops = common_runs(doc_id, at, first[match], cover.place(place[match]), cover.size)
                 long = stops - starts >= cover.window
                 starts, stops = starts[long], stops[long]
                 near &= ~_marked(windows, starts, stops - cover.window + 1)
                 runs.append((starts, stops))
                 left.append(np.flatnonzero(near))
+                numbers.append(np.where(repeats[near], left[-1], -1))
             at = np.concatenate([split.bounds[i] + x for i, x in enumerate(left)]).astype(np.int64)
             sizes, open_windows = [len(x[0]) for x in runs], [len(x) for x in left]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), *(_lists(np.concatenate(x).astype(np.int32), sizes) for x in zip(*runs)),
-                 _lists(np.concatenate(left).astype(np.int32), open_windows), *(_lists(x[at].view(np.int64), open_windows) for x in full)],
+                 _lists(np.concatenate(numbers).astype(np.int32), open_windows), *(_lists(x[at].view(np.int64), open_windows) for x in full)],
                 names=["doc_id", "text_key", "run_starts", "run_ends", "windows", "hash1", "hash2"])
 
     return docs.mapInArrow(found, "doc_id long, text_key long, run_starts array<int>, run_ends array<int>, windows array<int>, hash1 array<long>, hash2 array<long>")
@@ -169,6 +177,20 @@ def _cut(docs: DataFrame, window: int) -> DataFrame:
     return docs.mapInArrow(found, "doc_id long, text string, n_words long, n_removed long")
 
 
+def _written(table: DataFrame, path: str) -> DataFrame:
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def _with_texts(docs: DataFrame, found: DataFrame, keys: list[str]) -> DataFrame:
+    """All documents with what ``found`` has on them."""
+    ids = found.select("doc_id").distinct()
+    if ids.count() > MOST_BROADCAST_IDS:
+        return docs.join(found, keys, "left")
+    named = docs.join(F.broadcast(ids), "doc_id", "left_semi").join(found, keys, "left")
+    return named.unionByName(docs.join(F.broadcast(ids), "doc_id", "left_anti"), allowMissingColumns=True)
+
+
 def drop_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents (doc_id, text) without passages that an earlier document has.
 
@@ -180,25 +202,25 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     Null texts have no words. Rows without an id are never cut and cut no others. Rows that repeat
     an id don't cut each other.
     """
-    checkpoint_root(docs.sparkSession)
-    cover = Cover(window)
+    cover, work = Cover(window), new_work_dir(docs.sparkSession, "repeats")
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
     known = docs.where("doc_id IS NOT NULL")
 
-    lists = _anchor_lists(known, cover).where("size(anchors) > 0").checkpoint()
+    lists = _anchor_lists(known, cover)
     shared = (lists.select("doc_id", F.posexplode("anchors").alias("at", "anchor"))
               .groupBy("anchor").agg(F.min("doc_id").alias("first"), F.min_by("at", "doc_id").alias("place"), F.max("doc_id").alias("last"))
               .where("first < last").drop("last"))
     of_doc = (lists.select("doc_id", F.explode("anchors").alias("anchor")).join(shared, "anchor")
               .groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "place")).alias("known")))
-    extended = _extended(known.join(of_doc, "doc_id"), cover).checkpoint()
+    of_doc = _written(of_doc, f"{work}/anchors")
+    extended = _written(_extended(_with_texts(known, of_doc, ["doc_id"]).where("known IS NOT NULL"), cover), f"{work}/runs")
 
     windows = extended.select("doc_id", "text_key", F.explode(F.arrays_zip("windows", "hash1", "hash2")).alias("w")).select("doc_id", "text_key", "w.*")
-    earliest = windows.groupBy("hash1", "hash2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    repeats = (windows.join(earliest, ["hash1", "hash2"]).where("doc_id > first")
+    earliest = windows.groupBy("hash1", "hash2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
+    repeats = (windows.where("windows >= 0").join(earliest, ["hash1", "hash2"]).where("doc_id > first")
                .groupBy("doc_id", "text_key").agg(F.collect_list("windows").alias("repeats")))
     runs = extended.select("doc_id", "text_key", "run_starts", "run_ends").distinct()
     cuts = runs.join(repeats, ["doc_id", "text_key"], "left").where("size(run_starts) > 0 OR repeats IS NOT NULL")
+    found = _with_texts(docs, _written(cuts, f"{work}/cuts"), ["doc_id", "text_key"])
     none = F.array().cast("array<int>")
-    found = docs.join(cuts, ["doc_id", "text_key"], "left")
     return _cut(found.select("doc_id", "text", *(F.coalesce(c, none).alias(c) for c in ("run_starts", "run_ends", "repeats"))), window)

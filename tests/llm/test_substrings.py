@@ -35,7 +35,7 @@ def test_covers_hold_every_distance():
 
 
 @pytest.mark.parametrize("window", [1, 4, 12, 50])
-def test_repeats_equal_a_plain_search(spark, window):
+def test_repeats_equal_a_plain_search(spark, monkeypatch, window):
     chance = random.Random(window)
     words = [chance.choice("abcdefgh") + str(chance.randrange(300)) for _ in range(400)]
     passages = [[chance.choice(words) for _ in range(chance.randrange(window, 3 * window + 5))] for _ in range(12)]
@@ -53,6 +53,8 @@ def test_repeats_equal_a_plain_search(spark, window):
     expected = plain(rows, window)
     assert sum(r[3] for r in expected) > 1000
     assert cut(spark, rows, window) == expected
+    monkeypatch.setattr(substrings, "MOST_BROADCAST_IDS", 0)
+    assert cut(spark, rows, window) == expected
 
 
 def test_odd_rows(spark):
