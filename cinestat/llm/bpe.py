@@ -17,7 +17,7 @@ import base64
 import os
 import re
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 #: White space and what follows it up to the next. Control characters 1C-1F are no white space here.
 _PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-#: A task forgets its pieces when it knows more than this.
+#: A Python worker remembers about twice as many pieces, those of the last texts among them.
 _MOST_PIECES = 200_000
 
 
@@ -47,19 +47,17 @@ class Codec:
     """Encodes and decodes texts by one rank file."""
 
     def __init__(self, ranks: bytes) -> None:
-        rank = {base64.b64decode(token): int(i) for token, i in map(bytes.split, ranks.splitlines()) if token}
-        letters = _characters()
-        spelled = {token: "".join(letters[b] for b in token) for token in rank}
-        self.rank, self.spelled = rank, spelled
-        self.bytes_of = [b""] * (max(rank.values(), default=-1) + 1)
-        for token, i in rank.items():
-            self.bytes_of[i] = token
+        rank = {int(i): base64.b64decode(token) for token, i in map(bytes.split, ranks.splitlines()) if token}
+        self.bytes_of = [rank.get(i, b"") for i in range(max(rank, default=-1) + 1)]
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     @cached_property
     def library(self) -> Tokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already share the cores
-        rank, spelled = self.rank, self.spelled
+        letters = _characters()
+        rank = {token: i for i, token in enumerate(self.bytes_of) if token}
+        spelled = {token: "".join(letters[b] for b in token) for token in rank}
         merges = sorted(
             (i, rank[token[:cut]], rank[token[cut:]], spelled[token[:cut]], spelled[token[cut:]])
             for token, i in rank.items() for cut in range(1, len(token)) if token[:cut] in rank and token[cut:] in rank)
@@ -71,10 +69,12 @@ class Codec:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
         split = [_PIECE.findall(text) for text in texts]
-        pieces = set().union(*split)
-        if len(self.known) > _MOST_PIECES:
-            self.known = {}
-        new = [p for p in pieces if p not in self.known]
+        if len(self.known) > _MOST_PIECES:  # what is still in use comes back from the older half
+            self.known, self.older = {}, self.known
+        new = [p for p in set().union(*split) if p not in self.known]
+        again = {p: self.older[p] for p in new if p in self.older}
+        self.known.update(again)
+        new = [p for p in new if p not in again]
         ids = (np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(new, add_special_tokens=False))
         self.known.update(zip(new, ids))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, found)), "<u4") for found in split]
@@ -91,6 +91,12 @@ class Codec:
         return (np.cumsum(begins_character) - 1)[np.cumsum(sizes) - sizes] if len(ids) else sizes
 
 
+@lru_cache(maxsize=1)
+def _codec(ranks: bytes) -> Codec:
+    """One codec for each Python worker, so that tasks share its tables and the pieces it knows."""
+    return Codec(ranks)
+
+
 def _with_column(batch: pa.RecordBatch, new: dict[str, pa.Array], names: list[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([new[name] if name in new else batch.column(i) for i, name in enumerate(names)], names=names)
 
@@ -108,7 +114,7 @@ def encode(docs: DataFrame, ranks: bytes, offsets: bool = False) -> DataFrame:
     names = filled.columns
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = Codec(shared.value)
+        coder = _codec(shared.value)
         for batch, texts in sliced(batches):
             texts = [t.decode(errors="replace") for t in texts]
             ids = coder.encode(texts)
@@ -127,7 +133,7 @@ def decode(docs: DataFrame, ranks: bytes) -> DataFrame:
     names = filled.columns
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = Codec(shared.value)
+        coder = _codec(shared.value)
         for batch, tokens in sliced(batches, "tokens"):
             texts = [coder.decode(np.frombuffer(t, "<u4")) for t in tokens]
             yield _with_column(batch, {"decoded": pa.array(texts, pa.binary())}, names)
