@@ -145,6 +145,24 @@ def merge_latest(catalogue: DataFrame, typed: DataFrame, quarantined: DataFrame
     return untouched.unionByName(latest_per_film(typed).select(*FILM_COLUMNS))
 
 
+def changed_entries(catalogue: DataFrame, latest: DataFrame) -> DataFrame:
+    """Films of ``latest`` that are new to the catalogue or differ from it, with the columns in which they do.
+
+    A column has changed if no catalogue row of the film holds the new value; a NaN score counts as
+    NULL. Rows are compared one by one and then combined per film, so a film with many rows costs one
+    partial row in each task.
+    """
+    columns = [c for c in FILM_COLUMNS if c != "movie_id"]
+    old = catalogue.select("movie_id", F.lit(True).alias("_known"), *[
+        (F.nanvl(c, F.lit(None).cast("double")) if c == "rating_score" else F.col(c)).alias(f"_{c}") for c in columns])
+    both = latest.join(old, "movie_id", "left")
+    kept = [F.bool_or(F.col("_known") & F.col(c).eqNullSafe(F.col(f"_{c}"))).alias(c) for c in columns]
+    films = both.groupBy("movie_id").agg(F.bool_or("_known").alias("_known"), *kept)
+    changed = F.array_compact(F.array(*[F.when(~F.coalesce(c, F.lit(False)), F.lit(c)) for c in columns]))
+    change = F.when(F.col("_known"), "changed").otherwise("new").alias("change")
+    return films.select("movie_id", change, changed.alias("changed_columns")).where(F.size("changed_columns") > 0)
+
+
 def score_changes(typed: DataFrame) -> DataFrame:
     """Per drop: films crawled again, how many changed score, and by how much.
 

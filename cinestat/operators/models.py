@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from cinestat.functions.missing import is_missing
 from cinestat.functions.text import split_on
+from cinestat.operators.sampling import hash_sample
 
 MAX_TRAINING_ROWS = 200_000
 TEST_MODULUS = 5
@@ -38,9 +39,8 @@ TYPICAL_MINUTES = 100
 
 
 def _training(rows: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` of the rows, spread over the tasks that run at once: fitting passes over them often."""
-    picked = rows.orderBy(F.xxhash64(*rows.columns)).limit(max_rows)
-    return picked.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    """About ``max_rows`` of the rows at most, spread over the tasks that run at once: fitting passes over them often."""
+    return hash_sample(rows, max_rows, *rows.columns).repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def _is_test(movie_id: Column) -> Column:

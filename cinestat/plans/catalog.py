@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinestat.operators import cleaning, profiling, ranking, tags, trends, words
+from cinestat.operators import cleaning, people, profiling, ranking, search, tags, trends, words
 from cinestat.operators.cleaning import UNKNOWN_GENRE
+from cinestat.session import new_work_dir
 from cinestat.sources.tables import FILM_COLUMNS, NUMERIC_FIELDS, read_films
 
 TOP_RATED_MIN_VOTES = 10000
@@ -198,8 +199,25 @@ def film_consolidate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.consolidate(read_films(spark, tables_dir))
 
 
+def people_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directors and actors with their number of films and how central they are to the catalogue."""
+    return people.people_rank(people.film_people(read_films(spark, tables_dir)))
+
+
 # Text ------------------------------------------------------------------------------
 
+def synopsis_search(spark: SparkSession, tables_dir: str, texts: DataFrame | None = None, work_dir: str | None = None) -> DataFrame:
+    """The ten synopses that fit each search text best; without ``texts``, the titles of the best films are searched.
+
+    The index is written to ``work_dir``, from where ``operators.search.search`` can use it again.
+    """
+    index = f"{work_dir or new_work_dir(spark, 'synopsis-index')}/index"
+    search.build_index(read_films(spark, tables_dir), index)
+    if texts is None:
+        texts = top_rated(spark, tables_dir).select(F.col("title").alias("search_text"))
+    return search.search(spark, index, texts)
+
+
 def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of every whitespace token of the summaries."""
     return words.word_counts(read_films(spark, tables_dir))
@@ -525,3 +543,27 @@ SELECT tag AS genre_single, CAST(row_number() OVER (PARTITION BY tag ORDER BY ga
        term, both_rows / tag_rows AS tag_share, term_rows / all_rows AS all_share
 FROM gains WHERE gain > 0 QUALIFY keyword_rank <= 10
 """
+
+
+def _sql_terms(text: str) -> str:
+    """A text's terms: the Han pairs, then the other runs in lower case, which Han characters separate."""
+    return (f"list_concat(list_filter([substr({text}, i, 2) FOR i IN range(1, length({text}))], lambda t: regexp_full_match(t, '[一-鿿]{{2}}')), "
+            f"[lower(t) FOR t IN regexp_extract_all(regexp_replace({text}, '[一-鿿]', ' ', 'g'), '[\\p{{L}}\\p{{Nd}}]+')])")
+
+
+SYNOPSIS_SEARCH_SQL = f"""
+WITH docs AS (SELECT *, row_number() OVER () AS doc FROM (SELECT DISTINCT movie_id, summary FROM films WHERE summary IS NOT NULL)),
+terms AS (SELECT doc, movie_id, {_sql_terms('summary')} AS terms FROM docs),
+postings AS (SELECT doc, movie_id, len(terms) AS len, unnest(terms) AS term FROM terms),
+counts AS (SELECT doc, movie_id, len, term, count(*) AS f FROM postings GROUP BY ALL),
+dfs AS (SELECT term, count(*) AS n FROM counts GROUP BY term),
+texts AS (SELECT DISTINCT title AS search_text FROM ({TOP_RATED_SQL}) WHERE title IS NOT NULL),
+wanted AS (SELECT DISTINCT search_text, unnest({_sql_terms('search_text')}) AS term FROM texts),
+scored AS (
+  SELECT search_text, movie_id, doc,
+         round(sum(ln(1 + ((SELECT count(*) FROM docs) - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * len / (SELECT avg(len(terms)) FROM terms))), 6) AS score
+  FROM wanted JOIN dfs USING (term) JOIN counts USING (term) GROUP BY search_text, movie_id, doc
+)
+SELECT search_text, CAST(row_number() OVER (PARTITION BY search_text ORDER BY score DESC, movie_id) AS INTEGER) AS hit_rank, movie_id, score
+FROM scored WHERE score > 0 QUALIFY hit_rank <= 10
+"""

@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 
 from cinestat.functions.text import WHITESPACE_CLASS
 from cinestat.operators import crawl as ops
+from cinestat.operators import drift
 from cinestat.session import new_work_dir
 from cinestat.sources.runs import announce, new_run
-from cinestat.sources.tables import FILM_COLUMNS, read_crawl_rows, read_films
+from cinestat.sources.tables import FILM_COLUMNS, read_crawl_rows, read_films, written
+
+#: Columns whose values are compared between drops.
+DRIFT_COLUMNS = ["year", "rating_score", "rating_count", "duration_min"]
 
 
 def load_crawl_drops(raw: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -105,6 +109,30 @@ def crawl_batch_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.batch_profile(read_crawl_rows(spark, tables_dir))
 
 
+def add_drop_summaries(raw: DataFrame, summaries: str) -> DataFrame:
+    """Summarise drops of raw crawl rows into a table split by drop, and return all summaries so far.
+
+    Each drop is written to its own folder, so summarising one again replaces it and reads no other.
+    """
+    spark = raw.sparkSession
+    (drift.summarise_drops(ops.type_crawl_rows(raw), DRIFT_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(summaries))
+    return spark.read.schema("column_name string, value_count long, sketch binary, batch_id long").parquet(summaries)
+
+
+def crawl_value_drift(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Per crawl drop and numeric column, how far its values lie from those of the drop before."""
+    work = work_dir or new_work_dir(spark, "drop-summaries")
+    return drift.value_drift(add_drop_summaries(read_crawl_rows(spark, tables_dir), f"{work}/drops"))
+
+
+def catalog_changes(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Films whose catalogue entry is new or changed after the crawl drops, and in which columns, as written."""
+    latest = ops.latest_per_film(ops.type_crawl_rows(read_crawl_rows(spark, tables_dir)))
+    work = work_dir or new_work_dir(spark, "catalogue-changes")
+    return written(ops.changed_entries(read_films(spark, tables_dir), latest), f"{new_run(work)}/changes")
+
+
 # Expected results as SQL (DuckDB dialect) over a view ``film_crawl_rows`` --------------------
 
 _TOKEN_LIST = ", ".join("'" + t.replace("'", "''") + "'" for t in [
@@ -230,3 +258,19 @@ scored AS (
 SELECT movie_id, rating_score, valid_from, lead(valid_from) OVER (PARTITION BY movie_id ORDER BY valid_from) AS valid_to, crawls
 FROM periods
 """
+
+CATALOG_CHANGES_SQL = f"""
+WITH typed AS ({CRAWL_TYPED_LOAD_SQL}),
+latest AS (
+  SELECT * FROM typed WHERE movie_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY crawled_at DESC, line_id DESC) = 1
+), compared AS (
+  SELECT n.movie_id, count(o.movie_id) = 0 AS new,
+         list_filter([{', '.join(
+             f"CASE WHEN NOT coalesce(bool_or(o.movie_id IS NOT NULL AND n.{c} IS NOT DISTINCT FROM "
+             + (f"CASE WHEN isnan(o.{c}) THEN NULL ELSE o.{c} END" if c == "rating_score" else f"o.{c}") + f"), false) THEN '{c}' END"
+             for c in FILM_COLUMNS if c != "movie_id")}], lambda x: x IS NOT NULL) AS changed_columns
+  FROM latest n LEFT JOIN films o ON o.movie_id = n.movie_id GROUP BY n.movie_id
+)
+SELECT movie_id, CASE WHEN new THEN 'new' ELSE 'changed' END AS change, changed_columns FROM compared WHERE len(changed_columns) > 0
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinestat.operators import clients, pods
 from cinestat.operators import visits as ops
 from cinestat.session import new_work_dir
 from cinestat.sources.tables import read_if_present, read_pod_events, read_visits
@@ -113,6 +114,26 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.late_arrival_profile(read_visits(spark, tables_dir))
 
 
+def pod_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each run of a backend pod from start to stop: its requests, failed store calls and why it ended."""
+    return pods.pod_runs(read_visits(spark, tables_dir), read_pod_events(spark, tables_dir))
+
+
+def peak_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per clock hour, the most requests in progress at once and when that was first so."""
+    return pods.peak_concurrency(read_visits(spark, tables_dir))
+
+
+def latency_shifts(spark: SparkSession, tables_dir: str, penalty: float = 3.0) -> DataFrame:
+    """When a pod's usual response time moved to another level, and from what to what."""
+    return pods.latency_shifts(read_visits(spark, tables_dir), penalty)
+
+
+def client_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pair of days, estimated clients of the first day and how many of them came back on the later one."""
+    return clients.client_retention(clients.daily_client_sketches(read_visits(spark, tables_dir)))
+
+
 # Expected results as SQL (DuckDB dialect) over a view ``visits`` -----------------------------
 
 _REQUESTS = """
@@ -226,3 +247,35 @@ SELECT min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS failed_calls, count(*
        count(*) = count(*) FILTER (WHERE restart) AS restart_only
 FROM islands GROUP BY outage
 """
+
+POD_RUNS_SQL = _REQUESTS + """
+, starts AS (SELECT DISTINCT pod, ts AS started_at FROM pod_events WHERE event = 'started')
+, calls AS (
+  SELECT req.pod, started_at, store_ok FROM req ASOF LEFT JOIN starts ON req.pod = starts.pod AND req.ts >= started_at
+), runs AS (
+  SELECT *, lead(started_at) OVER (PARTITION BY pod ORDER BY started_at NULLS FIRST) AS next_start
+  FROM (SELECT pod, started_at FROM starts UNION SELECT pod, started_at FROM calls)
+), stops AS (
+  SELECT runs.pod, started_at, e.ts, e.reason FROM runs JOIN pod_events e
+    ON e.pod = runs.pod AND e.event = 'stopped' AND (e.ts > started_at OR started_at IS NULL) AND (e.ts <= next_start OR next_start IS NULL)
+  QUALIFY row_number() OVER (PARTITION BY runs.pod, started_at ORDER BY e.ts, e.event_id) = 1
+)
+SELECT runs.pod, runs.started_at, any_value(stops.ts) AS stopped_at, any_value(stops.reason) AS reason,
+       count(calls.pod) AS requests, count(*) FILTER (WHERE NOT store_ok) AS failed_calls
+FROM runs
+LEFT JOIN stops ON stops.pod = runs.pod AND stops.started_at IS NOT DISTINCT FROM runs.started_at
+LEFT JOIN calls ON calls.pod = runs.pod AND calls.started_at IS NOT DISTINCT FROM runs.started_at
+GROUP BY runs.pod, runs.started_at
+"""
+
+PEAK_CONCURRENCY_SQL = _REQUESTS + """
+, spans AS (
+  SELECT epoch_us(ts) AS a, epoch_us(ts) + CAST(round(latency_ms * 1000) AS BIGINT) AS b
+  FROM req WHERE isfinite(latency_ms) AND round(latency_ms * 1000) > 0
+), changes AS (
+  SELECT a AS t, 1 AS change FROM spans UNION ALL SELECT b, -1 FROM spans
+  UNION ALL SELECT unnest(generate_series(a // 3600000000 + 1, (b - 1) // 3600000000)) * 3600000000, 0 FROM spans
+), running AS (SELECT t, t // 3600000000 AS hour, sum(sum(change)) OVER (ORDER BY t) AS n FROM changes GROUP BY t)
+SELECT make_timestamp(hour * 3600000000) AS hour_start, n AS peak, make_timestamp(t) AS peak_at FROM running WHERE n > 0
+QUALIFY row_number() OVER (PARTITION BY hour ORDER BY n DESC, t) = 1
+"""

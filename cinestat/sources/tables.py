@@ -91,6 +91,16 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def written(table: DataFrame, path: str) -> DataFrame:
+    """The table written to a new folder and read back.
+
+    Later steps then know its size when they are planned, and a lost executor does not cost the work
+    behind it again.
+    """
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def read_films(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The film catalogue: one record per crawled film page.
 

@@ -1,32 +1,38 @@
 """Streaming jobs over the request log.
 
 Copies of a request share its visit_id and may arrive at any time, files may
-land out of order, and every request counts. So de-duplication remembers all
-ids and has no watermark, which would drop late rows. The ids are kept in the
-state store; with RocksDB they lie on disk, 8 bytes each plus overhead.
+land out of order, and every request counts. So no watermark drops late rows.
+The ids seen lie in a table split by arrival day (``runtime.Unseen``), of which a
+batch reads only its own days, and each batch adds its summary to the result. No
+job keeps streaming state, so a log of years costs no more per batch than a new one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from cinestat.functions.web import base_path, counted_visit, instant_to_ntz, ntz_to_instant
+from cinestat.functions.web import base_path, counted_visit, minute_of
 from cinestat.operators.visits import OUTAGE_GAP_SECONDS, outages_from_minutes
-from cinestat.streaming.runtime import UpdateLog, read_if_present, run_available
+from cinestat.streaming.runtime import Unseen, UpdateLog, read_if_present, run_available
 
 LATE_LIMIT_SECONDS = 600
 
 
-def unique_requests(visits: DataFrame) -> DataFrame:
-    """Stream of requests with redelivered copies removed, however late they come."""
-    return visits.dropDuplicates(["visit_id"])
+def _each_once(visits: DataFrame, out: str, checkpoint: str, then: Callable[[DataFrame, int], None]) -> None:
+    """Pass each batch's new requests on, copies removed however late they come."""
+    run_available(visits, checkpoint, "append", sink=Unseen(f"{out}_ids", "visit_id", "received_at", then))
 
 
 def dedup_to_table(visits: DataFrame, out_path: str, checkpoint: str) -> None:
-    """Append each request once to a Parquet table (exactly-once file sink)."""
-    run_available(unique_requests(visits), checkpoint, "append", path=out_path)
+    """Append each request once to a Parquet table, one folder for each batch."""
+    def append(requests: DataFrame, batch_id: int) -> None:
+        requests.write.mode("overwrite").parquet(f"{out_path}/_batch={batch_id}")
+
+    _each_once(visits, out_path, checkpoint, append)
 
 
 def delivery_times(visits: DataFrame, out_path: str, checkpoint: str) -> DataFrame:
@@ -36,21 +42,25 @@ def delivery_times(visits: DataFrame, out_path: str, checkpoint: str) -> DataFra
     return visits.sparkSession.read.schema(times.schema).parquet(out_path)
 
 
+def _running_counts(visits: DataFrame, log: UpdateLog, checkpoint: str) -> UpdateLog:
+    """Keep the number of requests per key of ``log``, or of all, by adding each batch's counts."""
+    def add(requests: DataFrame, batch_id: int) -> None:
+        log(requests.groupBy(*log.keys).agg(F.count(F.lit(1)).alias(log.schema.names[-1])), batch_id)
+
+    _each_once(visits.select("visit_id", "received_at", *log.keys), log.path, checkpoint, add)
+    return log
+
+
 def running_visit_count(visits: DataFrame, out: str, checkpoint: str) -> UpdateLog:
     """Running total of counted visits, one row, refreshed every batch."""
-    counted = unique_requests(visits).filter(counted_visit())
-    log = UpdateLog(f"{out}/visit_count", [], COUNT_SCHEMA)
-    run_available(counted.groupBy().agg(F.count(F.lit(1)).alias("visits")), checkpoint, "update", sink=log)
-    return log
+    log = UpdateLog(f"{out}/visit_count", [], COUNT_SCHEMA, merge={"visits": F.sum})
+    return _running_counts(visits.filter(counted_visit()), log, checkpoint)
 
 
 def running_count_by_path(visits: DataFrame, out: str, checkpoint: str) -> UpdateLog:
     """Running requests per base path, copies counted once."""
-    reqs = unique_requests(visits)
-    counts = reqs.groupBy(base_path("path").alias("base_path")).agg(F.count(F.lit(1)).alias("requests"))
-    log = UpdateLog(f"{out}/by_path", ["base_path"], PATH_SCHEMA)
-    run_available(counts, checkpoint, "update", sink=log)
-    return log
+    log = UpdateLog(f"{out}/by_path", ["base_path"], PATH_SCHEMA, merge={"requests": F.sum})
+    return _running_counts(visits.withColumn("base_path", base_path("path")), log, checkpoint)
 
 
 def visits_per_minute(visits: DataFrame, out: str, checkpoint: str,
@@ -61,15 +71,9 @@ def visits_per_minute(visits: DataFrame, out: str, checkpoint: str,
     ``late_limit_s`` after ts), so the order in which files land does not matter.
     """
     delay_us = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_at"))
-    on_time = (unique_requests(visits.filter(delay_us <= late_limit_s * 1_000_000))
-               .withColumn("_event", ntz_to_instant("ts"))
-               .filter(counted_visit()))
-    counts = (on_time.groupBy(F.window("_event", "1 minute").alias("w"))
-              .agg(F.count(F.lit(1)).alias("visits"))
-              .select(instant_to_ntz(F.col("w.start")).alias("window_start"), "visits"))
-    log = UpdateLog(f"{out}/per_minute", ["window_start"], MINUTE_COUNT_SCHEMA)
-    run_available(counts, checkpoint, "update", sink=log)
-    return log
+    on_time = visits.filter((delay_us <= late_limit_s * 1_000_000) & counted_visit())
+    log = UpdateLog(f"{out}/per_minute", ["window_start"], MINUTE_COUNT_SCHEMA, merge={"visits": F.sum})
+    return _running_counts(on_time.withColumn("window_start", minute_of("ts")), log, checkpoint)
 
 
 MINUTE_SCHEMA = StructType([
@@ -90,7 +94,8 @@ class OutageSink:
     """
 
     def __init__(self, out: str, gap_seconds: int = OUTAGE_GAP_SECONDS, lateness_seconds: int = 3600):
-        self.minutes = UpdateLog(f"{out}/failure_minutes", ["minute"], MINUTE_SCHEMA)
+        self.minutes = UpdateLog(f"{out}/failure_minutes", ["minute"], MINUTE_SCHEMA,
+                                 merge={"start_ts": F.min, "end_ts": F.max, "failed_calls": F.sum})
         self.out = out.rstrip("/")
         self.gap_seconds = gap_seconds
         self.lateness_seconds = lateness_seconds
@@ -134,17 +139,18 @@ OUTAGE_SCHEMA = "start_ts timestamp_ntz, end_ts timestamp_ntz, failed_calls long
 def store_outages(visits: DataFrame, out: str, checkpoint: str) -> OutageSink:
     """Outages of the counter store, refreshed as failed calls arrive, late ones included.
 
-    Failed calls are summarised per event-time minute (state: one row per
-    minute with failures); after each batch the minutes are chained into
-    outages, so a late call that bridges two outages merges them.
+    Each batch's failed calls are summarised per minute and added to the minutes
+    known so far. These are then chained into outages, so a late call that
+    bridges two outages merges them.
     """
-    failed = unique_requests(visits).filter(F.col("store_ok") == F.lit(False))
-    minutes = (failed.groupBy(F.window("ts", "1 minute").alias("w"))
-               .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
-                    F.count(F.lit(1)).alias("failed_calls"))
-               .select(F.col("w.start").alias("minute"), "start_ts", "end_ts", "failed_calls"))
     sink = OutageSink(out)
-    run_available(minutes, checkpoint, "update", sink=sink)
+
+    def add(failed: DataFrame, batch_id: int) -> None:
+        sink(failed.groupBy(minute_of("ts").alias("minute")).agg(
+            F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("failed_calls")), batch_id)
+
+    failed = visits.filter(F.col("store_ok") == F.lit(False)).select("visit_id", "received_at", "ts")
+    _each_once(failed, f"{out}/failed_calls", checkpoint, add)
     return sink
 
 

@@ -86,6 +86,44 @@ def test_stream_outages_equal_batch_outages(spark, landed_visits):
     assert closed and len(closed) == len(set(closed)) and set(closed) <= set(final)
 
 
+def test_client_sessions_resume_and_are_delivered_once_closed(spark, landed_visits):
+    from cinestat.streaming import sessions
+
+    visits, parts = landed_visits
+    first, feed = _resume(spark, parts, VISITS_SCHEMA, lambda s, w: sessions.client_sessions(s, w, w + "/ck"))
+    final = _rows(feed.current(spark))
+    batch = visit_ops.client_sessions(visits.drop("_day")).agg(F.sum("requests"), F.sum("sessions"), F.count("client")).first()
+    assert (sum(r[3] for r in final), len(final), len({r[0] for r in final})) == tuple(batch)
+    assert len({r[:2] for r in final}) == len(final)
+    newest = visits.agg(F.max("ts")).first()[0]
+    waiting = feed.still_open(spark).collect()
+    assert waiting and all((newest - r.end_ts).total_seconds() < 1800 for r in waiting)
+
+
+def test_late_requests_join_sessions_that_were_delivered(spark, tmp_path):
+    from datetime import datetime, timedelta
+
+    from cinestat.streaming import sessions
+
+    start = datetime(2026, 3, 1, 12)
+    at = lambda *minutes: [start + timedelta(minutes=m) for m in minutes]
+    source, work = str(tmp_path / "log"), str(tmp_path / "work")
+
+    def land(first_id, client, times, copies=1):
+        rows = [(first_id + i, t, t, client) for i, t in enumerate(times)] * copies
+        spark.createDataFrame(rows, "visit_id long, ts timestamp_ntz, received_at timestamp_ntz, client string").coalesce(1).write.mode("append").parquet(source)
+        feed = sessions.client_sessions(file_stream(spark, source, VISITS_SCHEMA), work, f"{work}/checkpoint")
+        return {(r.client, r.start_ts): (r.end_ts, r.requests) for r in feed.current(spark).collect()}, feed
+
+    a, b, c, d, later = at(0, 29, 59, 95, 600)
+    assert land(1, "x", [a, b, c, d], copies=2)[0] == {("x", a): (b, 2), ("x", c): (c, 1), ("x", d): (d, 1)}  # exactly 30 minutes part sessions
+    found, feed = land(10, "y", [later])
+    assert len(found) == 4 and feed.closed.current(spark).count() == 3
+    found, feed = land(20, "x", at(45, 75))
+    assert found == {("x", a): (d, 6), ("y", later): (later, 1)}
+    assert feed.closed.current(spark).where("requests = 0").count() == 2  # the joined sessions are taken back
+
+
 def test_crawl_clean_resumes_without_duplicates(spark):
     raw = read_crawl_rows(spark, data_dir("sf0.01")).withColumn("_drop", F.col("batch_id"))
     parts = _land(raw, "_drop", new_work_dir(spark, "landed-drops"), 5)
