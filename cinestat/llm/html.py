@@ -5,7 +5,8 @@ them is link text: navigation has many tags and links for few characters, an art
 node's density sum adds up its children. The subtree with the largest sum is the core of the
 article. The least density on the way from there to ``body`` is the threshold that the article's
 other parts have to reach: a walk down from ``body`` passes only elements that do, and takes from each
-the subtree with the largest sum. Inside these, blocks that are mostly links have to reach it, too.
+the subtree with the largest sum. Inside these, menus and adverts below the threshold go, but linked
+lines and lists of sources stay.
 
 Elements that are never article text (menus, headers, footers, sidebars, notices, adverts, forms,
 scripts, styles, comments of readers) are left out beforehand, by tag, role or class name.
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -33,6 +35,9 @@ _INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s",
     "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Elements that group others, as adverts do inside an article.
+_BOXES = {"div", "section", "table", "center", "fieldset", "details"}
+_TAG_BEGINS = re.compile("<[A-Za-z/!?]")
 #: Elements that end an open paragraph, as browsers have it.
 _ENDS_PARAGRAPH = {
     "address", "article", "blockquote", "center", "details", "div", "dl", "fieldset", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "hr", "main", "ol", "p",
@@ -65,26 +70,28 @@ class _Tree(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.nodes = [Node("html", None, True)]
-        self.open = self.nodes[0]
+        self.open = [self.nodes[0]]
+        self.places: dict[str, list[int]] = defaultdict(lambda: [0])  # of the open elements of each name
 
     def _close(self, tags: set[str], until: set[str]) -> None:
-        node = self.open
-        while node.parent is not None and node.tag not in until:
-            if node.tag in tags:
-                self.open = node.parent
-                return
-            node = node.parent
+        """Close the innermost open element of these names, unless one of ``until`` lies inside it."""
+        last = max(self.places[tag][-1] for tag in tags)
+        if last > max((self.places[tag][-1] for tag in until), default=0):
+            while len(self.open) > last:
+                self.places[self.open.pop().tag].pop()
 
     def handle_starttag(self, tag: str, attributes: list) -> None:
         if tag in _ENDS_PARAGRAPH:
             self._close({"p"}, {"td", "th", "button", "object", "table"})
         if tag in _ENDS_ITSELF:
             self._close({"dt", "dd"} if tag in ("dt", "dd") else {"td", "th"} if tag in ("td", "th") else {tag}, _ENDS_ITSELF[tag])
-        node = Node(tag, self.open, self.open.kept and _is_kept(tag, attributes))
+        parent = self.open[-1]
+        node = Node(tag, parent, parent.kept and _is_kept(tag, attributes))
         self.nodes.append(node)
-        self.open.children.append(node)
+        parent.children.append(node)
         if tag not in _VOID:
-            self.open = node
+            self.places[tag].append(len(self.open))
+            self.open.append(node)
 
     def handle_startendtag(self, tag: str, attributes: list) -> None:
         self.handle_starttag(tag, attributes)  # outside foreign elements, browsers ignore the slash
@@ -93,7 +100,13 @@ class _Tree(HTMLParser):
         self._close({tag}, set() if tag not in _INLINE else {"article", "main", "body", "td", "th"})
 
     def handle_data(self, data: str) -> None:
-        self.open.children.append(data)
+        self.open[-1].children.append(data)
+
+    def read(self, page: str) -> None:
+        """Parse a page. A last tag that never ends is no text, and is cut off before the parser looks for its end."""
+        end = page.rfind(">") + 1
+        self.feed(page[:end] + _TAG_BEGINS.split(page[end:], maxsplit=1)[0])
+        self.close()
 
 
 def _measure(nodes: list[Node]) -> None:
@@ -122,6 +135,11 @@ def _measure(nodes: list[Node]) -> None:
             node.parent.best = node.best
 
 
+def _is_menu_or_advert(node: Node) -> bool:
+    """Whether a part of an article that is mostly links is a menu, by its many short links, or an advert, by its box."""
+    return node.tag in _BOXES or node.link_tags > 5 and node.link_chars < 20 * node.link_tags
+
+
 def _choose(body: Node) -> None:
     """Leave out what belongs neither to the core nor to another part that is dense enough."""
     node = body.best
@@ -148,7 +166,7 @@ def _choose(body: Node) -> None:
                 if child in parts:
                     walk.append((child, True))
                 elif inside:
-                    child.kept = not links or child.tag in _INLINE or child.tag in _HEADINGS
+                    child.kept = not links or child.tag in _INLINE or child.tag in _HEADINGS or not _is_menu_or_advert(child)
                     walk.append((child, True))
                 elif child in above:
                     walk.append((child, False))
@@ -175,8 +193,7 @@ def _blocks(node: Node) -> Iterator[str]:
 def main_text(page: str) -> str:
     """The article's text: one line for each block, with single spaces."""
     tree = _Tree()
-    tree.feed(page)
-    tree.close()
+    tree.read(page)
     _measure(tree.nodes)
     body = next((n for n in tree.nodes if n.tag == "body"), tree.nodes[0])
     _choose(body)

@@ -8,26 +8,29 @@ In many dimensions windows miss neighbours, at a rate that depends on the data.
 k-th one found bounds how far away a better one can be. So a second pass goes over all rows in the
 order of the first curve, in runs whose centre and radius are known, and compares a query only with
 runs that reach into its bound. That makes the result exact. Where vectors form clusters it skips
-most runs; where they do not, it compares the queries with all rows, in blocks.
+most runs; where they do not, it compares the queries with all rows. Blocks of queries and slices of
+rows meet in tasks, so no side passes through the driver.
 
 Vectors that are null, zero, of another length than most, or hold null or non-finite values take no part.
+Of rows that repeat an id, the one with the smallest vector counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CURVES, DIMENSIONS, BITS = 4, 8, 6
 #: Rows on either side of a query in each curve's order.
 WINDOW = 200
-#: Queries that the second pass compares at a time, and the length of its runs.
-QUERY_BLOCK, RUN = 4096, 512
+#: The second pass compares blocks of queries with slices of the rows, in runs.
+QUERY_BLOCK, SLICE, RUN = 4096, 4096, 512
 #: Vectors from which the curves take their centre and scale.
 SAMPLE = 2000
 
@@ -57,9 +60,8 @@ def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
     return key
 
 
-def _vectors(batch: pa.RecordBatch) -> np.ndarray:
-    column = batch.column("vector")
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1).astype(np.float64)
+def _vectors(rows: pa.RecordBatch | pa.Table, name: str = "vector") -> np.ndarray:
+    return np.asarray(pc.list_flatten(rows.column(name))).reshape(rows.num_rows, -1).astype(np.float64)
 
 
 def _best(query: int, own: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int) -> list[tuple[int, int, float]]:
@@ -93,12 +95,22 @@ def _window_search(k: int):
     return search
 
 
-def _run_search(shared, k: int):
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        queries, own, reach = shared.value
-        square = (own**2).sum(axis=1)
-        for batch in batches:
-            all_ids, all_rows, found = batch.column("vec_id").to_numpy(), _vectors(batch), []
+def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds each row's place in the order of the table's partitions."""
+    at = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.arange(at, at + batch.num_rows))], names=[*batch.schema.names, "place"])
+        at += batch.num_rows
+
+
+def _run_search(k: int):
+    def search(part: pa.Table, wanted: pa.Table) -> pa.Table:
+        found = []
+        if part.num_rows and wanted.num_rows:
+            part = part.sort_by("place")
+            all_ids, all_rows = part.column("vec_id").to_numpy(), _vectors(part)
+            queries, own, reach = wanted.column("query_id").to_numpy(), _vectors(wanted, "query"), wanted.column("reach").to_numpy()
+            square = (own**2).sum(axis=1)
             for at in range(0, len(all_ids), RUN):
                 ids, rows = all_ids[at : at + RUN], all_rows[at : at + RUN]
                 centre = rows.mean(axis=0)
@@ -109,7 +121,7 @@ def _run_search(shared, k: int):
                 hits = squared <= (reach[near] ** 2 + slack)[:, None]
                 for j in np.flatnonzero(hits.any(axis=1)):
                     found += _best(int(queries[near[j]]), own[near[j]], ids[hits[j]], rows[hits[j]], k)
-            yield _batch(found)
+        return pa.Table.from_batches([_batch(found)])
 
     return search
 
@@ -127,7 +139,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     spark = vectors.sparkSession
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>"), F.coalesce(is_query, F.lit(False)).alias("is_query"))
     usable = "vec_id IS NOT NULL AND vector IS NOT NULL AND NOT exists(vector, x -> x IS NULL OR isnan(x) OR abs(x) = double('Infinity')) AND exists(vector, x -> x <> 0)"
-    rows = rows.where(usable)
+    rows = rows.where(usable).groupBy("vec_id").agg(F.min(F.struct("vector", "is_query")).alias("row")).select("vec_id", "row.*").checkpoint()
     length = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     if length is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
@@ -152,13 +164,14 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
         curve = ordered.select("vec_id", "vector", "is_query", f"key{i}").repartitionByRange(f"key{i}", "vec_id").sortWithinPartitions(f"key{i}", "vec_id")
         windows = windows.union(curve.mapInArrow(_window_search(k), _FOUND))
     bounds = _top(windows.distinct(), k).where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("reach"))
-    queries = ordered.where("is_query").select("vec_id", "vector").join(bounds, "vec_id", "left").checkpoint()
-
-    found = None
-    for block in batched(queries.toLocalIterator(), QUERY_BLOCK):
-        known = np.array([q.vec_id for q in block]), np.array([q.vector for q in block]), np.array([np.inf if q.reach is None else q.reach for q in block])
-        part = ordered.select("vec_id", "vector").mapInArrow(_run_search(spark.sparkContext.broadcast(known), k), _FOUND)
-        found = part if found is None else found.union(part)
-    if found is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    queries = ordered.where("is_query").select("vec_id", F.col("vector").alias("query")).join(bounds, "vec_id", "left").select(
+        F.col("vec_id").alias("query_id"), "query", F.coalesce("reach", F.lit(float("inf"))).alias("reach")).checkpoint()
+
+    blocks = -(-queries.count() // QUERY_BLOCK) or 1
+    placed = ordered.select("vec_id", "vector").mapInArrow(_placed, "vec_id long, vector array<double>, place long")
+    placed = placed.withColumn("slice", F.expr(f"place DIV {SLICE}")).checkpoint()
+    slices = placed.agg(F.collect_set("slice")).scalar()  # one number for each few thousand rows
+    rows = placed.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))).groupBy("block", "slice")
+    wanted = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks))).withColumn("slice", F.explode(slices)).groupBy("block", "slice")
+    found = rows.cogroup(wanted).applyInArrow(_run_search(k), _FOUND)
     return _top(found, k).select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")

@@ -18,10 +18,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinestat.session import new_work_dir
+from cinestat.llm.rows import free_name, with_row_keys
 
-NAMED = r"(?i)(?:passwords?|passwd|pwd|secret|token|credentials?|api[_-]?key|access[_-]?key|private[_-]?key)[\"']?\s*[:=]\s*[\"']?([^\s\"',;|]{8,})"
-KEY_LIKE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{16,}+={0,2}"
+#: In each pattern, the first group is the 40 characters before the value and the second the value.
+_BEFORE = r"(?<=(.{40}|^.{0,39}))"
+NAMED = rf"(?is)(?:passwords?|passwd|pwd|secret|token|credentials?|api[_-]?key|access[_-]?key|private[_-]?key)[\"']?\s*[:=]\s*[\"']?{_BEFORE}([^\s\"',;|]{{8,}})"
+KEY_LIKE = rf"(?s)(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_-]{{16}}){_BEFORE}([A-Za-z0-9+/_-]{{16,}}+={{0,2}})"
+WORD = rf"(?s)(?<![^\s\"',;|])(?=[^\s\"',;|]{{8}}){_BEFORE}([^\s\"',;|]{{8,}}+)"
 #: Common words of names, paths and identifiers. What they cover of a candidate is not random.
 DICTIONARY = (
     "about access account address admin application archive article attribute author background backup button cache category change "
@@ -65,18 +68,18 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """Every string of the documents (doc_id, text, path column) that might be a credential, at each of its places.
 
     Returns doc_id, value, before (the 40 characters before that place), path, and row, which tells
-    apart the rows of ``docs``. Places with the same characters before them count once.
+    apart the rows of ``docs``. A value that both patterns find at a place is listed twice.
     """
-    long_runs = F.filter(F.regexp_extract_all("text", F.lit(KEY_LIKE), F.lit(0)), lambda v: v.rlike("[0-9]") & v.rlike("[A-Za-z]"))
-    values = F.array_union(long_runs, F.regexp_extract_all("text", F.lit(NAMED), F.lit(1)))
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col(path).alias("path"), "text")
-    rows = rows.select("row", "doc_id", "path", "text", F.explode(values).alias("value"))
-    # What stands between the places, by splitting at the value as it is written. Only ends are needed.
-    quoted = F.concat(F.lit(r"\Q"), F.replace("value", F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
-    rows = rows.select("row", "doc_id", "path", "value", F.transform(F.split("text", quoted, -1), lambda part: F.right(part, F.lit(40))).alias("ends"))
-    # Values have 8 characters or more, so six ends with the values between them cover the 40 before a place.
-    before = F.expr("transform(sequence(1, size(ends) - 1), i -> right(array_join(slice(ends, greatest(i - 5, 1), least(i, 6)), value), 40))")
-    return rows.select("row", "doc_id", "value", F.explode(F.array_distinct(before)).alias("before"), "path")
+    places = lambda pattern: F.arrays_zip(*[F.regexp_extract_all("text", F.lit(pattern), F.lit(group)).alias(name) for group, name in ((1, "before"), (2, "value"))])
+    runs = F.filter(places(KEY_LIKE), lambda p: p["value"].rlike("[0-9]") & p["value"].rlike("[A-Za-z]"))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col(path).alias("path"), "text", runs.alias("runs"), places(NAMED).alias("named"))
+    # Values of names that are no such runs can stand elsewhere without their name. Few do, so only those are looked up.
+    plain = F.array_except("named.value", "runs.value")
+    free = F.when(F.size(plain) > 0, F.array_intersect(plain, F.regexp_extract_all("text", F.lit(WORD), F.lit(2))))
+    rows = rows.withColumn("free", free)
+    again = F.when(F.size("free") > 0, F.filter(places(WORD), lambda p: F.array_contains("free", p["value"]))).otherwise(F.slice("named", 1, 0))
+    found = rows.select("row", "doc_id", "path", F.explode(F.concat("runs", "named", again)).alias("p"))
+    return found.select("row", "doc_id", "p.value", "p.before", "path")
 
 
 def published_formats(spark: SparkSession, rows: int = 6000) -> DataFrame:
@@ -123,16 +126,16 @@ def scan(docs: DataFrame, model: RandomForestClassificationModel, path: str = "s
 def redact(docs: DataFrame, model: RandomForestClassificationModel, path: str = "source") -> DataFrame:
     """The documents with each credential replaced by ``[SECRET]``; all rows and columns stay.
 
-    ``n_chars``, where there is one, follows the text. Ids can be missing or repeat, so the rows are
-    written to the shared work folder with a key of their own, by which each gets its findings back.
+    ``n_chars``, where there is one, follows the text. Ids can be missing or repeat, so rows get a key of
+    their own, by which each gets its findings back.
     """
-    work = new_work_dir(docs.sparkSession, "secrets")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(work)
-    rows = docs.sparkSession.read.parquet(work)
-    secrets = scan(rows.withColumn("doc_id", F.col("_row")), model, path).where("is_secret").groupBy(F.col("doc_id").alias("_row")).agg(F.sort_array(F.collect_set("value"), asc=False).alias("_secrets"))
-    joined = rows.join(secrets, "_row", "left")
-    clean = F.coalesce(F.aggregate("_secrets", F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(REDACTED))), F.col("text"))
+    rows, key = with_row_keys(docs)
+    values = free_name(rows, "secret_values")
+    found = scan(rows.select(F.col(key).alias("doc_id"), "text", F.col(path).alias("path")), model, "path").where("is_secret")
+    secrets = found.groupBy(F.col("doc_id").alias(key)).agg(F.sort_array(F.collect_set("value"), asc=False).alias(values))
+    joined = rows.join(secrets, key, "left")
+    clean = F.coalesce(F.aggregate(values, F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(REDACTED))), F.col("text"))
     new = {"text": clean}
     if "n_chars" in docs.columns:
-        new["n_chars"] = F.when(F.col("_secrets").isNull(), F.col("n_chars")).otherwise(F.length(clean)).cast(docs.schema["n_chars"].dataType)
+        new["n_chars"] = F.when(F.col(values).isNull(), F.col("n_chars")).otherwise(F.length(clean)).cast(docs.schema["n_chars"].dataType)
     return joined.select(*[new.get(name, F.col(f"`{name}`")).alias(name) for name in docs.columns])

@@ -210,6 +210,7 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     shared = (lists.select("doc_id", F.posexplode("anchors").alias("at", "anchor"))
               .groupBy("anchor").agg(F.min("doc_id").alias("first"), F.min_by("at", "doc_id").alias("place"), F.max("doc_id").alias("last"))
               .where("first < last").drop("last"))
+    shared = _written(shared, f"{work}/shared")  # read from a table, Spark can split a hot anchor's rows in the join
     of_doc = (lists.select("doc_id", F.explode("anchors").alias("anchor")).join(shared, "anchor")
               .groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "place")).alias("known")))
     of_doc = _written(of_doc, f"{work}/anchors")
@@ -217,6 +218,7 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     windows = extended.select("doc_id", "text_key", F.explode(F.arrays_zip("windows", "hash1", "hash2")).alias("w")).select("doc_id", "text_key", "w.*")
     earliest = windows.groupBy("hash1", "hash2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
+    earliest = _written(earliest, f"{work}/earliest")
     repeats = (windows.where("windows >= 0").join(earliest, ["hash1", "hash2"]).where("doc_id > first")
                .groupBy("doc_id", "text_key").agg(F.collect_list("windows").alias("repeats")))
     runs = extended.select("doc_id", "text_key", "run_starts", "run_ends").distinct()

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Models are fitted on at most this many labelled documents.
+from cinestat.operators.sampling import hash_sample
+
+#: Models are fitted on about this many labelled documents at most.
 MAX_TRAINING_DOCS = 20_000
 
 
@@ -15,12 +17,11 @@ def fold(column: str, folds: int) -> Column:
 
 
 def labelled(docs: DataFrame, labels: DataFrame, label: str, most: int = MAX_TRAINING_DOCS) -> DataFrame:
-    """Text and 0/1 label of at most ``most`` labelled documents, picked by a hash of their id.
+    """Text and 0/1 label of about ``most`` labelled documents at most, picked by a hash of their id.
 
     Rows without an id or label are no training rows. An id labelled twice counts with its larger label.
     """
     rows = labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
     rows = rows.groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
-    picked = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    # At most ``most`` rows of two numbers, so this side always fits into memory.
-    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "label")
+    # Ids and labels of close to ``most`` documents, so this side always fits into memory.
+    return docs.select("doc_id", "text").join(F.broadcast(hash_sample(rows, most, "doc_id")), "doc_id").select("text", "label")

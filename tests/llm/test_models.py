@@ -28,6 +28,8 @@ def test_offending_sentences_from_document_labels(spark):
     model = toxicity.fit(labelled(docs, labels, "toxic"))
     found = {r.doc_id: r for r in toxicity.score(docs, model).collect()}
     assert len(found) == 405
+    kept = toxicity.keep_harmless(docs, model)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {i for i, r in found.items() if r.score < 0.3}
     wrong = [i for i in range(300, 400) if (found[i].score >= 0.3) != (i % 4 == 0)]
     assert len(wrong) <= 2
     blamed = [s for i in range(300, 400, 4) for s in found[i].offending]

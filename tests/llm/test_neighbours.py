@@ -25,6 +25,8 @@ def test_neighbours_equal_brute_force(spark):
         expected += [(q, rank, i, scores[i]) for rank, i in enumerate(order, 1)]
     assert [tuple(r)[:3] for r in found] == [e[:3] for e in expected]
     assert np.allclose([r.score for r in found], [e[3] for e in expected], rtol=1e-12)
+    twice = nearest(vectors.union(vectors), F.col("vec_id") % 100 == 0).orderBy("query_id", "rank").collect()
+    assert twice == found
     few = nearest(vectors.where("vec_id < 4"), F.col("vec_id") == 0)
     assert few.count() == 3
     assert nearest(vectors.limit(0), F.lit(True)).count() == 0
