@@ -60,7 +60,7 @@ def learn_weights(chance: dict[str, float], patterns: list[tuple[dict[str, bool
     ``chance`` has each field's share of agreement in random pairs; ``patterns`` the compared pairs.
     """
     same = dict.fromkeys(chance, 0.9)
-    prior = min(0.5, sum(n for _, n in patterns) / 2 / max(all_pairs, 1))
+    prior = min(0.5, max(sum(n for _, n in patterns), 1) / 2 / max(all_pairs, 1))
     for _ in range(rounds + 1):
         weights = {f: (math.log(same[f] / chance[f]), math.log((1 - same[f]) / (1 - chance[f]))) for f in chance}
         odds = math.log(prior / (1 - prior))

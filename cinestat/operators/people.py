@@ -40,14 +40,14 @@ def people_rank(people: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     casts = people.groupBy("movie_id").agg(F.count(F.lit(1)).alias("cast"))
     edges = written(people.join(casts, "movie_id"), f"{work}/edges")
     counts = people.groupBy("person").agg(F.count(F.lit(1)).alias("films"))
-    n = counts.count()
-    start = F.lit(1 / max(n, 1))
+    n = max(counts.count(), 1)
+    start = F.lit(1 / n)
     ranks = written(counts.select("person", "films", start.alias("now"), start.alias("before")), f"{work}/0")
 
     spread = FOLLOW / (2 - FOLLOW)  # half the width of the eigenvalues' range, on the scale of its distance from 1
     halving = spread / (1 + math.sqrt(1 - spread**2))
     weight = 1.0
-    for i in range(1, 2 + math.ceil(math.log(2 * math.sqrt(n + 1) / tolerance) / -math.log(halving))):
+    for i in range(1, 2 + math.ceil(math.log(2 * math.sqrt(n) / tolerance) / -math.log(halving))):
         from_film = (edges.join(ranks, "person").groupBy("movie_id", "cast").agg(F.sum(F.col("now") / F.col("films")).alias("share"))
                      .select("movie_id", (F.col("share") / F.col("cast")).alias("share")))
         reached = edges.join(from_film, "movie_id").groupBy("person").agg(F.sum("share").alias("reached"))

@@ -81,10 +81,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None if nothing was written there yet. Other errors are raised."""
+def read_if_present(spark: SparkSession, path: str, base: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet. Other errors are raised.
+
+    ``base`` names the table's folder if ``path`` is a pattern for some of its partitions.
+    """
+    reader = spark.read if base is None else spark.read.option("basePath", base)
     try:
-        return spark.read.parquet(path)
+        return reader.parquet(path)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
