@@ -127,7 +127,7 @@ def _extended(docs: DataFrame, cover: Cover) -> DataFrame:
             columns = [known.values.field(name).to_numpy() for name in ("anchor", "first", "place")]
             runs, left, numbers = [], [], []
             for i, doc_id in enumerate(batch.column("doc_id").to_pylist()):
-                begin, n = split.bounds[i], split.bounds[i + 1] - split.bounds[i]
+                n = split.bounds[i + 1] - split.bounds[i]
                 anchor, first, place = (c[known_ends[i] : known_ends[i + 1]] for c in columns)
                 order = np.argsort(anchor)
                 own = hashes[ends[i] - counts[i] : ends[i]].view(np.int64)
