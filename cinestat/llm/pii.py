@@ -4,8 +4,9 @@ Strict formats are found by patterns and checks, such as the check digit of card
 stand. Beyond them, wide patterns propose further, overlapping spans: what a check has turned down,
 numbers in groups without a country code, addresses written with "at" and "dot". Boosted trees judge
 them by their format and the text around them, never by the checks themselves. They learn from two
-sources: numbers of the corpus that passed or failed a check, and made-up phrases that hold such
-addresses and numbers or only look like it. The probability from which a proposal counts is set so
+sources: all numbers of the corpus that passed or failed a check, and made-up phrases that hold such
+addresses and numbers or only look like it. Spans with equal features are one training row with their
+number as its weight, so no span has to be left out. The probability from which a proposal counts is set so
 that few of the harmless ones in held-out rows would pass.
 
 Positions are in code points, ends exclusive. Null and empty texts have no spans. Rows that repeat a
@@ -27,11 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinestat.llm.rows import free_name, with_row_keys
-from cinestat.operators.sampling import hash_sample
 
 KINDS = ["email", "ip", "card", "phone"]
-#: The trees are fitted on at most this many proposals, picked by a hash.
-MAX_TRAINING_SPANS = 20_000
 #: Of held-out proposals that failed a check, at most this share may pass the threshold.
 MOST_FALSE = 0.01
 
@@ -148,6 +146,16 @@ def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(rows, kind)], names=["doc_id", "spans"])
 
 
+def training_rows(spans: DataFrame) -> DataFrame:
+    """What the trees learn from: each distinct (features, label), and how many ``spans`` and phrases have it (times).
+
+    Strict e-mail addresses and international phone numbers tell nothing about those written otherwise.
+    """
+    known = spans.where("failed OR base AND kind IN ('ip', 'card')").select("features", F.col("base").cast("double").alias("label"))
+    phrases = spans.sparkSession.createDataFrame(training_phrases(), "features array<double>, label double")
+    return known.union(phrases).groupBy("features", "label").agg(F.count(F.lit(1)).alias("times"))
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """The spans of each document (doc_id, text).
 
@@ -156,14 +164,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_propose, f"doc_id long, spans array<{_SPAN}>").checkpoint()
     each = found.select("doc_id", F.explode("spans").alias("s")).select("doc_id", "s.*")
-    # Strict e-mail addresses and international phone numbers tell nothing about those written otherwise.
-    known = hash_sample(each.where("failed OR base AND kind IN ('ip', 'card')"), MAX_TRAINING_SPANS, "doc_id", "start", "kind")
-    phrases = docs.sparkSession.createDataFrame(training_phrases(), "features array<double>, label double")
-    rows = known.select("features", F.col("base").cast("double").alias("label")).union(phrases)
-    rows = rows.select(array_to_vector("features").alias("features"), "label", (F.pmod(F.xxhash64("features"), F.lit(4)) == 0).alias("held")).checkpoint()
-    model = GBTClassifier(maxIter=20, maxDepth=4, seed=1).fit(rows.where("NOT held"))
-    held = sorted((r.p for r in model.transform(rows.where("held AND label = 0")).select(vector_to_array("probability")[1].alias("p")).collect()), reverse=True)
-    threshold = max(0.5, held[int(MOST_FALSE * len(held))])
+    held = F.pmod(F.xxhash64("features"), F.lit(4)) == 0
+    rows = training_rows(each).select(array_to_vector("features").alias("features"), "label", "times", held.alias("held")).checkpoint()
+    model = GBTClassifier(maxIter=20, maxDepth=4, seed=1, weightCol="times").fit(rows.where("NOT held"))
+    harmless = model.transform(rows.where("held AND label = 0")).select(vector_to_array("probability")[1].alias("p"), "times")
+    threshold = max(0.5, harmless.agg(F.percentile("p", 1 - MOST_FALSE, F.col("times"))).first()[0])
     judged = model.transform(each.where("NOT base").withColumn("features", array_to_vector("features")))
     added = judged.where(vector_to_array("probability")[1] > threshold).select("doc_id", "start", "end", "kind")
     place = {kind: i for i, kind in enumerate(KINDS)}

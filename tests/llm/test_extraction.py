@@ -151,3 +151,9 @@ def test_credentials_go_from_rows_without_an_id(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     clean = secrets.redact(docs, secrets.fit(secrets.published_formats(spark)))
     assert sorted(r.text for r in clean.collect()) == sorted(['token = "[SECRET]"', rows[1][1], 'secret = "[SECRET]"', rows[3][1]])
+
+
+def test_every_checked_number_is_learnt_from(spark):
+    spans = spark.range(30_000).selectExpr("'card' AS kind", "id % 3 = 0 AS base", "id % 3 <> 0 AS failed", "array(double(id % 7)) AS features")
+    rows = {(*r.features, r.label): r.times for r in pii.training_rows(spans).collect() if len(r.features) == 1}
+    assert len(rows) == 14 and sum(rows.values()) == 30_000
