@@ -124,6 +124,18 @@ def test_late_requests_join_sessions_that_were_delivered(spark, tmp_path):
     assert feed.closed.current(spark).where("requests = 0").count() == 2  # the joined sessions are taken back
 
 
+def test_a_delivered_session_that_opens_again_stands_once(spark, tmp_path):
+    from datetime import datetime, timedelta
+
+    from cinestat.streaming import sessions
+
+    feed = sessions.SessionFeed(str(tmp_path))
+    at = lambda minutes: datetime(2026, 3, 1, 12) + timedelta(minutes=minutes)
+    for batch_id, rows in enumerate([[("x", at(0), at(0), 1), ("y", at(40), at(40), 1)], [("x", at(20), at(20), 1)]]):
+        feed(spark.createDataFrame(rows, sessions.SESSION_SCHEMA), batch_id)
+    assert _rows(feed.current(spark)) == [("x", at(0), at(20), 2), ("y", at(40), at(40), 1)]
+
+
 def test_crawl_clean_resumes_without_duplicates(spark):
     raw = read_crawl_rows(spark, data_dir("sf0.01")).withColumn("_drop", F.col("batch_id"))
     parts = _land(raw, "_drop", new_work_dir(spark, "landed-drops"), 5)
