@@ -26,11 +26,19 @@ def search_terms(text: str) -> Column:
     return F.concat(pairs, F.transform(runs, F.lower))
 
 
+def _counted(terms: str) -> Column:
+    """Each distinct term of a sorted array, and how often it has it (times). So a document is counted where it is read."""
+    ends = F.filter(F.sequence(F.lit(1), F.size(terms)), lambda i: (i == F.size(terms)) | (F.get(terms, i) != F.get(terms, i - 1)))
+    ends = F.when(F.size(terms) > 0, ends)
+    before = F.concat(F.array(F.lit(0)), ends)
+    return F.filter(F.zip_with(ends, before, lambda end, last: F.struct(F.get(terms, end - 1).alias("term"), (end - last).cast("long").alias("times"))), lambda t: t["term"].isNotNull())
+
+
 def build_index(films: DataFrame, path: str) -> None:
     """Write the index of the distinct (movie_id, summary) documents to a new folder."""
     docs = (films.where("summary IS NOT NULL").select("movie_id", "summary").distinct()
-            .select("movie_id", F.xxhash64("summary").alias("version"), search_terms("summary").alias("terms")).withColumn("length", F.size("terms")))
-    postings = docs.select("movie_id", "version", "length", F.explode("terms").alias("term")).groupBy("term", "movie_id", "version", "length").agg(F.count(F.lit(1)).alias("times"))
+            .select("movie_id", F.xxhash64("summary").alias("version"), F.sort_array(search_terms("summary")).alias("terms")).withColumn("length", F.size("terms")))
+    postings = docs.select("movie_id", "version", "length", F.inline(_counted("terms")))
     by_term = postings.repartitionByRange("term", "movie_id").sortWithinPartitions("term", "movie_id")
     postings = written(by_term, f"{path}/postings")
     written(postings.groupBy("term").agg(F.count(F.lit(1)).alias("docs")).sort("term"), f"{path}/terms")

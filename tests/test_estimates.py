@@ -99,6 +99,13 @@ def test_people_rank_solves_its_equations(spark):
     assert people.people_rank(table.limit(0)).count() == 0
 
 
+def test_people_with_one_film_share_its_value(spark):
+    pairs = [(f, p) for f in range(4) for p in (f"a{f}", f"b{f}", "both" if f < 2 else f"c{f}")]
+    found = {r.person: r.centrality for r in people.people_rank(spark.createDataFrame(pairs, "movie_id long, person string")).collect()}
+    expected = _exact_ranks(pairs)
+    assert found["a0"] == found["b0"] and all(found[p] == pytest.approx(expected[p], rel=0.002) for p in expected)
+
+
 def test_people_of_a_film_come_from_all_its_rows(spark):
     rows = [(1, "Ann / Bo", "Bo/ Cy "), (1, "Ann", None), (2, None, ""), (3, "ann/　Di", "/")]
     films = spark.createDataFrame(rows, "movie_id long, directors string, actors string")
@@ -143,3 +150,10 @@ def test_case_and_repeats_in_a_search_text_change_nothing(spark):
     assert set(found.search_text) <= {"time", "time Time TIME"}
     title = read_films(spark, data_dir("sf0.01")).where("length(title) > 3").select(F.col("title").alias("search_text")).limit(1)
     assert search(spark, f"{work}/index", title).count() <= 10  # the index is used again
+
+
+def test_terms_are_counted_within_their_document(spark):
+    from cinestat.operators import search
+
+    docs = spark.createDataFrame([(1, ["a", "a", "b"]), (2, []), (3, ["c"]), (4, None)], "id long, terms array<string>")
+    assert sorted(map(tuple, docs.select("id", F.inline(search._counted("terms"))).collect())) == [(1, "a", 2), (1, "b", 1), (3, "c", 1)]
