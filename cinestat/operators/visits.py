@@ -3,10 +3,11 @@
 Redelivered copies repeat a request with every value equal, so one row per
 ``visit_id`` is the request. Because copies are equal, de-duplication is a
 ``distinct`` over the projected columns (visit_id among them): a hash aggregate
-with map-side combine, one shuffle, no sort and no per-column ``first()``.
-Copies of one request collapse in the task that reads them, so even a request
-delivered a million times costs one row per task. Queries project only the
-columns they need, which keeps that shuffle narrow.
+with one shuffle, no sort and no per-column ``first()``. Nearly all rows are the
+only one of their request, so rows are shuffled first. Spark sizes the tasks after
+a shuffle, so each holds a bounded number of requests, however large the files are.
+Copies stream through their task, which keeps one of them. Queries project only
+the columns they need, which keeps that shuffle narrow.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ def dedup_requests(df: DataFrame, columns: Iterable[str] | None = None) -> DataF
     cols = list(columns) if columns is not None else df.columns
     if "visit_id" not in cols:
         cols = ["visit_id", *cols]
-    return df.select(*cols).distinct()
+    return df.select(*cols).repartition("visit_id").distinct()
 
 
 def requests_by_path_status(df: DataFrame) -> DataFrame:

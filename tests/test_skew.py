@@ -33,6 +33,12 @@ def test_request_delivered_thousands_of_times_counts_once(spark):
     assert unique.filter(F.col("visit_id") == 1).count() == 1
 
 
+def test_requests_are_shuffled_before_copies_are_dropped(spark, tmp_path):
+    spark.createDataFrame([(1, "a"), (1, "a")], "visit_id long, pod string").write.parquet(str(tmp_path / "log"))
+    plan = visits.dedup_requests(spark.read.parquet(str(tmp_path / "log")))._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "HashAggregate" not in plan[plan.rindex("Exchange"):]  # no task holds a whole file's requests
+
+
 def test_duplicate_versions_of_a_hot_id(spark):
     rows = [(1, f"v{i % 3}") for i in range(3000)] + [(i, "x") for i in range(2, 1000)] + [(5, "x"), (5, "y")]
     df = spark.createDataFrame(rows, "movie_id long, title string").repartition(8)
