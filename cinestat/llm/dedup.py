@@ -36,6 +36,8 @@ from cinestat.llm.words import SPACED, mix, shingles, sliced, words
 SHINGLE = 5
 BANDS, BAND_SIZE = 25, 5
 PLACES = BANDS * BAND_SIZE
+#: Up to this many document ids are sent to every executor, so that the texts need no shuffle to meet them.
+MOST_BROADCAST_IDS = 5_000_000
 #: Similarity from which documents are linked, in percent.
 PERCENT = 85
 
@@ -103,9 +105,14 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch.column("doc_id"), _lists(np.concatenate(sets).view(np.int64), [len(s) for s in sets])], names=["doc_id", "shingles"])
 
 
+def _beside_texts(ids: DataFrame) -> DataFrame:
+    """Distinct ids, ready for a join with whole documents."""
+    return F.broadcast(ids) if ids.count() <= MOST_BROADCAST_IDS else ids
+
+
 def _sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The full sets of the documents that ``ids`` names."""
-    return docs.join(ids, "doc_id", "left_semi").mapInArrow(_full_sets, "doc_id long, shingles array<long>").checkpoint()
+    return docs.join(_beside_texts(ids), "doc_id", "left_semi").mapInArrow(_full_sets, "doc_id long, shingles array<long>").checkpoint()
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -185,5 +192,5 @@ def keep_one_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     Rows without a doc_id stay. Rows that repeat a doc_id stay or go together.
     """
-    groups = near_duplicates(docs, percent).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti").select(docs.columns)
+    groups = near_duplicates(docs, percent).where("doc_id <> component_id").select("doc_id").distinct().checkpoint()
+    return docs.join(_beside_texts(groups), "doc_id", "left_anti").select(docs.columns)

@@ -5,7 +5,7 @@ from pyspark.sql import Row
 
 import corpus_pipeline
 from cinestat.llm.components import components
-from cinestat.llm.dedup import keep_one_each, near_duplicates, signatures, text_sets
+from cinestat.llm.dedup import _beside_texts, keep_one_each, near_duplicates, signatures, text_sets
 
 
 def groups_by_hand(texts, percent=85):
@@ -77,3 +77,7 @@ def test_components_of_a_long_chain(spark):
     links = list(zip(nodes[:-1], nodes[1:])) + [(100, 101), (102, 101), (103, 103)]
     found = components(spark.createDataFrame(links, "a long, b long")).collect()
     assert sorted(found) == [(i, 0) for i in range(60)] + [(100, 100), (101, 100), (102, 100)]
+
+
+def test_few_ids_are_sent_to_the_texts(spark):
+    assert "broadcast" in _beside_texts(spark.range(3))._jdf.queryExecution().analyzed().toString()
