@@ -4,8 +4,8 @@ Redelivered copies repeat a request with every value equal, so one row per
 ``visit_id`` is the request. Because copies are equal, de-duplication is a
 ``distinct`` over the projected columns (visit_id among them): a hash aggregate
 with one shuffle, no sort and no per-column ``first()``. Nearly all rows are the
-only one of their request, so rows are shuffled first. Spark sizes the tasks after
-a shuffle, so each holds a bounded number of requests, however large the files are.
+only one of their request, so rows are shuffled first. The number of tasks follows the
+number of rows, so each holds a bounded number of requests, however large the log is.
 Copies stream through their task, which keeps one of them. Queries project only
 the columns they need, which keeps that shuffle narrow.
 """
@@ -25,14 +25,27 @@ from cinestat.operators.ranking import top_n
 from cinestat.session import checkpoint_root
 
 OUTAGE_GAP_SECONDS = 60
+#: About how many rows a task holds at most while it drops copies or orders them.
+ROWS_PER_TASK = 500_000
 
 
-def dedup_requests(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
-    """One row per visit_id, keeping ``columns`` (all by default)."""
+def spread(df: DataFrame, column: str, rows: int) -> DataFrame:
+    """``df``, which has about so many rows, dealt out by a column: more rows make more tasks, not larger ones."""
+    tasks = math.ceil(rows / ROWS_PER_TASK)
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, column) if tasks > usual else df.repartition(column)
+
+
+def dedup_requests(df: DataFrame, columns: Iterable[str] | None = None, rows: int | None = None) -> DataFrame:
+    """One row per visit_id, keeping ``columns`` (all by default).
+
+    ``rows`` is about how many rows ``df`` has; without it they are counted, which Parquet files answer
+    from their footers.
+    """
     cols = list(columns) if columns is not None else df.columns
     if "visit_id" not in cols:
         cols = ["visit_id", *cols]
-    return df.select(*cols).repartition("visit_id").distinct()
+    return spread(df.select(*cols), "visit_id", df.count() if rows is None else rows).distinct()
 
 
 def requests_by_path_status(df: DataFrame) -> DataFrame:

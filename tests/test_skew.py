@@ -39,6 +39,13 @@ def test_requests_are_shuffled_before_copies_are_dropped(spark, tmp_path):
     assert "HashAggregate" in plan and "HashAggregate" not in plan[plan.rindex("Exchange"):]  # no task holds a whole file's requests
 
 
+def test_more_requests_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(visits, "ROWS_PER_TASK", 50)
+    log = spark.range(2000).selectExpr("id DIV 2 AS visit_id", "'a' AS pod")
+    sizes = visits.dedup_requests(log).groupBy(F.spark_partition_id()).count().toDF("task", "n").collect()
+    assert sum(r.n for r in sizes) == 1000 and max(r.n for r in sizes) < 60
+
+
 def test_duplicate_versions_of_a_hot_id(spark):
     rows = [(1, f"v{i % 3}") for i in range(3000)] + [(i, "x") for i in range(2, 1000)] + [(5, "x"), (5, "y")]
     df = spark.createDataFrame(rows, "movie_id long, title string").repartition(8)
