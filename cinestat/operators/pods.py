@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cinestat.functions.web import hour_of, instant_to_ntz, ntz_to_instant
 from cinestat.operators.asof import last_mark
 from cinestat.operators.quantiles import nearest_rank
-from cinestat.operators.visits import dedup_requests
+from cinestat.operators.visits import dedup_requests, spread
 from cinestat.session import checkpoint_root
 
 MINUTE, HOUR = 60_000_000, 3_600_000_000  # microseconds
@@ -25,7 +25,7 @@ def pod_runs(visits: DataFrame, events: DataFrame) -> DataFrame:
     starts = events.where("event = 'started'").select("pod", "ts").distinct()
     # Copies of a request are equal, so they find the same run and can be dropped afterwards.
     calls = last_mark(visits.select("visit_id", "pod", "ts", "store_ok"), starts, "pod", "started_at")
-    load = (dedup_requests(calls, ["pod", "started_at", "store_ok"]).groupBy("pod", "started_at")
+    load = (dedup_requests(calls, ["pod", "started_at", "store_ok"], visits.count()).groupBy("pod", "started_at")
             .agg(F.count(F.lit(1)).alias("requests"), F.count_if(~F.col("store_ok")).alias("failed_calls")))
     nothing = F.lit(0).cast("long")
     idle = starts.select("pod", F.col("ts").alias("started_at"), nothing, nothing)
@@ -47,24 +47,26 @@ def peak_concurrency(visits: DataFrame) -> DataFrame:
 
     A request is in progress from its ts until its latency has passed. Each adds one at its start and
     takes one away at its end. These changes are summed per microsecond and per minute. The only window
-    over the whole log then orders one row for each minute; the others hold one minute each.
+    over the whole log then orders one row for each minute; the others hold one minute each, and a
+    task gets a bounded number of moments, unless one minute alone has more.
     """
     checkpoint_root(visits.sparkSession)
+    rows = visits.count()
     fit = visits.where((F.col("latency_ms") > 0) & (F.col("latency_ms") < float("inf")))
     spans = fit.select("visit_id", _micros("ts").alias("_from"), F.round(F.col("latency_ms") * 1000).cast("long").alias("_took"))
-    spans = dedup_requests(spans, ["_from", "_took"]).where("_took > 0").withColumn("_to", F.col("_from") + F.col("_took"))
+    spans = dedup_requests(spans, ["_from", "_took"], rows).where("_took > 0").withColumn("_to", F.col("_from") + F.col("_took"))
 
     changes = spans.selectExpr("inline(array(named_struct('at', _from, 'change', 1), named_struct('at', _to, 'change', -1)))")
     # Hours that begin while a request is in progress need a row for their first moment.
     hours = spans.select(F.expr(f"_from DIV {HOUR} + 1").alias("_first"), F.expr(f"(_to - 1) DIV {HOUR}").alias("_last")).where("_first <= _last").distinct()
     turns = hours.select(F.explode(F.sequence("_first", "_last")).alias("at")).distinct().select(F.col("at") * HOUR, F.lit(0))
-    moments = (changes.union(turns).groupBy("at").agg(F.sum("change").alias("change"))
+    moments = (spread(changes.union(turns), "at", 2 * rows).groupBy("at").agg(F.sum("change").alias("change"))
                .withColumn("_minute", F.expr(f"at DIV {MINUTE}")).checkpoint())
 
     earlier = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
     before = moments.groupBy("_minute").agg(F.sum("change").alias("change")).select("_minute", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("_before"))
     within = Window.partitionBy("_minute").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    running = moments.withColumn("_within", F.sum("change").over(within)).join(before, "_minute").withColumn("peak", F.col("_before") + F.col("_within"))
+    running = spread(moments, "_minute", 2 * rows).withColumn("_within", F.sum("change").over(within)).join(before, "_minute").withColumn("peak", F.col("_before") + F.col("_within"))
     best = running.groupBy(F.expr(f"at DIV {HOUR} * {HOUR}").alias("_hour")).agg(F.min(F.struct((-F.col("peak")).alias("less"), "at")).alias("_top"))
     as_time = lambda micros: instant_to_ntz(F.timestamp_micros(micros))
     return (best.select(as_time(F.col("_hour")).alias("hour_start"), (-F.col("_top.less")).alias("peak"), as_time(F.col("_top.at")).alias("peak_at"))
@@ -81,7 +83,7 @@ def latency_shifts(visits: DataFrame, penalty: float = 3.0) -> DataFrame:
     """
     checkpoint_root(visits.sparkSession)
     fit = visits.where((F.col("latency_ms") > 0) & (F.col("latency_ms") < float("inf")))
-    requests = dedup_requests(fit, ["pod", "ts", "latency_ms"]).select("pod", hour_of("ts").alias("hour"), "latency_ms").checkpoint()
+    requests = dedup_requests(fit, ["pod", "ts", "latency_ms"], visits.count()).select("pod", hour_of("ts").alias("hour"), "latency_ms").checkpoint()
     medians = nearest_rank(requests, ["pod", "hour"], "latency_ms", 0.5, "median_ms").select("pod", "hour", F.ln("median_ms").alias("level"))
 
     def levels(hours: pd.DataFrame) -> pd.DataFrame:

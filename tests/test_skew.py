@@ -4,10 +4,11 @@ All rows here are invented for the test.
 """
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
-from cinestat.operators import profiling, ranking, visits, words
+from cinestat.operators import pods, profiling, ranking, visits, words
 from cinestat.sources.tables import VISITS_SCHEMA
 
 
@@ -46,6 +47,15 @@ def test_more_requests_make_more_tasks(spark, monkeypatch):
     assert sum(r.n for r in sizes) == 1000 and max(r.n for r in sizes) < 60
 
 
+def test_moments_of_a_long_log_are_ordered_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(visits, "ROWS_PER_TASK", 50)
+    log = spark.range(1000).selectExpr("id AS visit_id", "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, 0, id) AS ts", "90000D AS latency_ms")
+    peaks = pods.peak_concurrency(log)
+    assert "hashpartitioning(_minute" in (plan := peaks._jdf.queryExecution().executedPlan().toString())
+    assert re.search(r"hashpartitioning\(_minute#\d+L?, 40\)", plan)
+    assert [r.peak for r in peaks.orderBy("hour_start").collect()] == [2] * 17  # each lasts for a minute and a half
+
+
 def test_duplicate_versions_of_a_hot_id(spark):
     rows = [(1, f"v{i % 3}") for i in range(3000)] + [(i, "x") for i in range(2, 1000)] + [(5, "x"), (5, "y")]
     df = spark.createDataFrame(rows, "movie_id long, title string").repartition(8)
