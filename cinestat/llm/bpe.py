@@ -18,9 +18,11 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
@@ -92,9 +94,22 @@ class Codec:
 
 
 @lru_cache(maxsize=1)
-def _codec(ranks: bytes) -> Codec:
-    """One codec for each Python worker, so that tasks share its tables and the pieces it knows."""
-    return Codec(ranks)
+def _shared(context: SparkContext, ranks: bytes) -> Broadcast:
+    """One broadcast of a rank file, so that encoding and decoding share the codecs that depend on it."""
+    return context.broadcast(ranks)
+
+
+_CODECS: WeakKeyDictionary[Broadcast, Codec] = WeakKeyDictionary()
+
+
+def _codec(ranks: Broadcast) -> Codec:
+    """One codec for each Python worker, so that tasks share its tables and the pieces it knows.
+
+    A worker gives up a broadcast when it goes on to tasks that do not use it, and the codec with it.
+    """
+    if ranks not in _CODECS:
+        _CODECS[ranks] = Codec(ranks.value)
+    return _CODECS[ranks]
 
 
 def _with_column(batch: pa.RecordBatch, new: dict[str, pa.Array], names: list[str]) -> pa.RecordBatch:
@@ -107,14 +122,14 @@ def encode(docs: DataFrame, ranks: bytes, offsets: bool = False) -> DataFrame:
     With ``offsets`` also ``token_starts``, the character in which each token begins. Both replace
     columns of their names.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = _shared(docs.sparkSession.sparkContext, ranks)
     filled = docs.withColumn("tokens", F.lit(b""))
     if offsets:
         filled = filled.withColumn("token_starts", F.array().cast("array<bigint>"))
     names = filled.columns
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _codec(shared.value)
+        coder = _codec(shared)
         for batch, texts in sliced(batches):
             texts = [t.decode(errors="replace") for t in texts]
             ids = coder.encode(texts)
@@ -128,12 +143,12 @@ def encode(docs: DataFrame, ranks: bytes, offsets: bool = False) -> DataFrame:
 
 def decode(docs: DataFrame, ranks: bytes) -> DataFrame:
     """Adds ``decoded``, the bytes that ``tokens`` stand for; null gives none."""
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = _shared(docs.sparkSession.sparkContext, ranks)
     filled = docs.withColumn("decoded", F.lit(b""))
     names = filled.columns
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _codec(shared.value)
+        coder = _codec(shared)
         for batch, tokens in sliced(batches, "tokens"):
             texts = [coder.decode(np.frombuffer(t, "<u4")) for t in tokens]
             yield _with_column(batch, {"decoded": pa.array(texts, pa.binary())}, names)

@@ -18,7 +18,7 @@ _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 #: Texts are worked on in slices of about this many bytes, which bounds a task's memory.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 
 def byte_table(separators: bytes) -> np.ndarray:
@@ -149,11 +149,12 @@ def sliced(batches: Iterator[pa.RecordBatch], column: str = "text", lower: bool
     """
     for batch in batches:
         texts = batch.column(column)
-        texts = (pc.utf8_lower(texts) if lower else texts).cast(pa.binary())
         sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
         at = 0
         while at < batch.num_rows:
             before = sizes[at - 1] if at else 0
             end = max(at + 1, int(np.searchsorted(sizes, before + SLICE_BYTES, side="right")))
-            yield batch.slice(at, end - at), texts.slice(at, end - at).fill_null(b"").to_pylist()
+            some = texts.slice(at, end - at)
+            yield batch.slice(at, end - at), (pc.utf8_lower(some) if lower else some).cast(pa.binary()).fill_null(b"").to_pylist()
             at = end
+        pa.default_memory_pool().release_unused()

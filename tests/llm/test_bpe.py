@@ -1,13 +1,15 @@
 import base64
+import gc
 import os
 import random
+import weakref
 
 import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from cinestat.llm.bpe import SPLIT, Codec, decode, encode
+from cinestat.llm.bpe import SPLIT, Codec, _codec, decode, encode
 from cinestat.llm.queries import RANK_FILE
 
 
@@ -39,3 +41,12 @@ def test_round_trip_of_odd_rows(spark, ranks):
     starts = rows[3].token_starts
     assert starts == sorted(starts) and {4, 5} <= set(starts) and len(np.frombuffer(rows[3].tokens, "<u4")) == len(starts)
     assert decode(encode(docs.limit(0), ranks), ranks).count() == 0
+
+
+def test_codec_goes_with_its_broadcast(spark):
+    ranks = spark.sparkContext.broadcast(b"YQ== 0\nYg== 1\nYWI= 2")
+    codec = weakref.ref(_codec(ranks))
+    assert _codec(ranks) is codec() and codec().encode(["ab b"])[0].tolist()[0] == 2
+    del ranks
+    gc.collect()
+    assert codec() is None
